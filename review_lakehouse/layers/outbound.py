@@ -1,0 +1,75 @@
+"""Data that leaves the lakehouse: messages, TSV exports, JSON extracts and converted files."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from review_lakehouse.analytics.explore import top_helpful_reviews
+from review_lakehouse.functions.fields import TAB, holds_separator, join_fields
+from review_lakehouse.functions.times import MINUTE_FORMAT, Clock, format_utc, now
+from review_lakehouse.layers.bronze import read_review_export
+from review_lakehouse.operators.sampling import sample_per_group
+from review_lakehouse.operators.sizing import spread_if_small
+from review_lakehouse.schemas import BRONZE_REVIEW, REVIEW, TEXT
+from review_lakehouse.sources.delimited import read_csv, write_lines
+from review_lakehouse.sources.tables import read_table, require_row_count, write_json, write_table
+from review_lakehouse.sources.topics import Topic
+
+
+def publish_reviews(spark: SparkSession, source: str, topic: Topic) -> None:
+    """Publish stored reviews to a topic as unkeyed, tab-separated messages."""
+    topic.publish(read_table(spark, source, REVIEW), join_fields(REVIEW.names))
+
+
+def export_reviews(spark: SparkSession, source: str, target: str, rejects: str) -> DataFrame:
+    """Export stored reviews as unquoted gzip TSV, setting aside the rows that the format cannot hold.
+
+    Returns the exported lines without headers, having checked that they and the rejects add up.
+    """
+    reviews = read_table(spark, source, REVIEW)
+    unfit = holds_separator([field.name for field in REVIEW if field.dataType == TEXT])
+    write_lines(spread_if_small(reviews.filter(~unfit)).select(join_fields(REVIEW.names).alias("line")), REVIEW.names, target)
+    rejected = write_table(reviews.filter(unfit), rejects)
+
+    # No review can equal the header, which has words where a review has numbers.
+    lines = spark.read.text(target).toDF("line_text").filter(F.col("line_text") != TAB.join(REVIEW.names))
+    require_row_count(lines.count() + rejected.count(), reviews.count(), f"export to {target}")
+    return lines
+
+
+def extract_top_helpful(spark: SparkSession, source: str, target: str, count: int = 10) -> DataFrame:
+    """Extract the most helpful reviews of a TSV export, with all their fields, to a JSON folder."""
+    top = top_helpful_reviews(read_review_export(spark, source), count).persist()
+    try:
+        extract = write_json(top, target)
+        require_row_count(extract.count(), top.count(), f"extract to {target}")
+    finally:
+        top.unpersist()
+    return extract
+
+
+def extract_titles(spark: SparkSession, source: str, target: str, clock: Clock = None) -> DataFrame:
+    """Write the product title of every review in a TSV export, with the load time, to a JSON folder."""
+    stamp = format_utc(now(clock), MINUTE_FORMAT).alias("review_timestamp")
+    return write_json(read_review_export(spark, source).select("product_title", stamp), target)
+
+
+def extract_sample(spark: SparkSession, source: str, target: str, size: int = 10, seed: int = 42) -> DataFrame:
+    """Write a repeatable random sample of stored reviews per star rating to JSON, for checking by eye."""
+    sample = sample_per_group(read_table(spark, source, BRONZE_REVIEW), "star_rating", size, seed)
+    return write_json(sample, target)
+
+
+def csv_to_json(
+    spark: SparkSession, source: str, target: str, header: bool = True, sep: str = ",", replace: bool = False
+) -> DataFrame:
+    """Convert delimited files to JSON Lines, all as text. Without a header, columns are positional."""
+    rows = read_csv(spark, source, header=header, sep=sep)
+    return write_json(rows, target, "overwrite" if replace else "error")
+
+
+def csv_to_parquet(
+    spark: SparkSession, source: str, target: str, header: bool = True, sep: str = ",", replace: bool = False
+) -> DataFrame:
+    """Archive delimited files as Parquet, all as text. An existing archive is refused by default."""
+    rows = read_csv(spark, source, header=header, sep=sep)
+    return write_table(rows, target, "overwrite" if replace else "error")

@@ -1,0 +1,73 @@
+"""Made-up personal details for reviewers, so that the layers can be built without real personal data."""
+
+from collections.abc import Sequence
+from datetime import date, datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from review_lakehouse.schemas import CUSTOMER, REVIEW
+from review_lakehouse.sources.delimited import read_tsv, write_tsv
+
+# Parts from which names and places are put together. No first name is on both lists.
+FEMALE_NAMES = (
+    "Abigail Amara Beatriz Camille Daniela Eleanor Fatima Grace Hannah Ingrid Julia Keiko Laura Maya "
+    "Nadia Olivia Priya Rosa Sofia Teresa Uma Valerie Wendy Yolanda Zoe"
+).split()
+MALE_NAMES = (
+    "Aaron Andre Benjamin Carlos Daniel Edward Felix George Hassan Isaac Javier Kenji Liam Marcus "
+    "Nathan Omar Patrick Rafael Samuel Thomas Ulrich Victor Walter Xavier Zachary"
+).split()
+SURNAMES = (
+    "Abbott Alvarez Bennett Brooks Castillo Chen Dawson Diaz Ellis Fischer Foster Gomez Gupta Hayes "
+    "Hoffman Ibarra Jensen Kim Kowalski Lambert Mendoza Murphy Nakamura Nguyen Novak Okafor Ortiz Patel "
+    "Quinn Reyes Rossi Schmidt Silva Tanaka Turner Underwood Vargas Walsh Young Zimmerman"
+).split()
+PLACE_STEMS = (
+    "Alder Amber Birch Bramble Cedar Clover Elm Fern Flint Hazel Heron Juniper Lark Maple Otter Pine "
+    "Raven Stone Thistle Willow"
+).split()
+PLACE_ENDINGS = "bridge brook bury dale field ford haven mont port ton view wick".split()
+
+# Postal codes of the 50 states and the District of Columbia.
+US_STATES = (
+    "AK AL AR AZ CA CO CT DC DE FL GA HI IA ID IL IN KS KY LA MA MD ME MI MN MO MS MT NC ND NE NH NJ NM "
+    "NV NY OH OK OR PA RI SC SD TN TX UT VA VT WA WI WV WY"
+).split()
+
+DEFAULT_SEED = 42
+_OLDEST_AGE_IN_DAYS = 115 * 365
+
+
+def invent_customers(reviews: DataFrame, seed: int = DEFAULT_SEED, as_of: date | None = None) -> DataFrame:
+    """One customer per distinct reviewer, born no later than ``as_of`` (today by default).
+
+    Every detail is drawn from a hash of the seed and the id, so it does not depend on other rows.
+    """
+    as_of = as_of or datetime.now(timezone.utc).date()
+
+    def draw(detail: str, choices: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(f"{seed}/{detail}"), "customer_id"), F.lit(choices)).cast("int")
+
+    def pick(detail: str, choices: Sequence[str]) -> Column:
+        return F.get(F.split(F.lit(" ".join(choices)), " "), draw(detail, len(choices)))
+
+    gender = pick("gender", ["F", "M"])
+    first_name = F.when(gender == "F", pick("first", FEMALE_NAMES)).otherwise(pick("first", MALE_NAMES))
+    reviewers = reviews.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+    return reviewers.select(
+        "customer_id",
+        F.concat_ws(" ", first_name, pick("surname", SURNAMES)).alias("customer_name"),
+        gender.alias("gender"),
+        F.date_sub(F.lit(as_of), draw("age", _OLDEST_AGE_IN_DAYS) + 1).cast("string").alias("date_of_birth"),
+        F.concat(pick("stem", PLACE_STEMS), pick("ending", PLACE_ENDINGS)).alias("city"),
+        pick("state", US_STATES).alias("state"),
+    )
+
+
+def derive_customers(
+    spark: SparkSession, source: str, target: str, seed: int = DEFAULT_SEED, as_of: date | None = None
+) -> DataFrame:
+    """Make a gzip TSV customer export from a review export, replacing any earlier one."""
+    write_tsv(invent_customers(read_tsv(spark, source, REVIEW), seed, as_of), target)
+    return read_tsv(spark, target, CUSTOMER)

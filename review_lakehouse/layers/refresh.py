@@ -1,0 +1,57 @@
+"""Merging newer exports into the current customers and the current ratings and votes.
+
+Each merge commits a new version of its target, so a failed run leaves the old one readable. Read a
+target with :func:`review_lakehouse.sources.versions.read_current`.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from review_lakehouse.functions.fields import filled
+from review_lakehouse.layers.bronze import read_review_export
+from review_lakehouse.operators.merge import merge_by_key
+from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, CUSTOMER_ATTRIBUTES, INT, TEXT, declare
+from review_lakehouse.sources.delimited import read_tsv
+from review_lakehouse.sources.tables import read_table
+from review_lakehouse.sources.versions import VersionedTable
+
+MERGED_CUSTOMER = declare(*CUSTOMER, change_kind=TEXT)
+MERGED_REVIEW = declare(review_id=TEXT, star_rating=INT, helpful_votes=INT, total_votes=INT, change_kind=TEXT)
+
+# Votes only accumulate, so of two versions of a review the one with more votes is the newer.
+_FIGURES = ("total_votes", "helpful_votes", "star_rating")
+
+
+def upsert_customers(export: DataFrame, bronze_customers: DataFrame, target: str) -> DataFrame:
+    """Merge an export into ``target``, which starts from the bronze customers. Nobody is deleted."""
+    table = VersionedTable(export.sparkSession, target, MERGED_CUSTOMER)
+    stored = table.latest() if table.versions else bronze_customers
+    stored, export = (
+        side.filter(F.col("customer_id").isNotNull()).select(*CUSTOMER.names) for side in (stored, export)
+    )
+    table.commit(merge_by_key(stored, export, "customer_id", CUSTOMER_ATTRIBUTES))
+    return table.latest()
+
+
+def upsert_reviews(export: DataFrame, bronze_reviews: DataFrame, target: str) -> DataFrame:
+    """Merge a typed export into ``target``, which starts from each bronze review's latest version."""
+    table = VersionedTable(export.sparkSession, target, MERGED_REVIEW)
+    if table.versions:
+        stored = table.latest().select("review_id", *_FIGURES)
+    else:
+        stored = bronze_reviews.filter(filled("review_id")).select("review_id", "review_timestamp", *_FIGURES)
+    incoming = export.select("review_id", *_FIGURES).filter(filled("review_id"))
+    table.commit(merge_by_key(stored, incoming, "review_id", _FIGURES))
+    return table.latest()
+
+
+def refresh_customers(spark: SparkSession, source: str, bronze_customers: str, target: str) -> DataFrame:
+    """Merge a newer TSV customer export into the current customers, recording what changed for each."""
+    export = read_tsv(spark, source, CUSTOMER)
+    return upsert_customers(export, read_table(spark, bronze_customers, CUSTOMER), target)
+
+
+def refresh_reviews(spark: SparkSession, source: str, bronze_reviews: str, target: str) -> DataFrame:
+    """Merge a newer TSV review export into the current ratings and votes, recording what changed."""
+    export = read_review_export(spark, source)
+    return upsert_reviews(export, read_table(spark, bronze_reviews, BRONZE_REVIEW), target)

@@ -1,0 +1,80 @@
+"""Upkeep of the stored silver table: compaction by year, and recovery of reviews that it lost."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
+
+from review_lakehouse.layers.silver import silver_reviews
+from review_lakehouse.operators.joins import lookup_join
+from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, INT, SILVER_REVIEW, declare
+from review_lakehouse.sources import storage
+from review_lakehouse.sources.delimited import read_tsv
+from review_lakehouse.sources.tables import read_table, require_row_count
+
+SILVER_BY_YEAR = declare(*SILVER_REVIEW, purchase_year=INT)
+ROWS_PER_FILE = 2_000_000
+
+
+def _writer_by_year(silver: DataFrame, rows_per_file: int) -> DataFrameWriter:
+    """Rebalancing gives a small year one task and splits a large year over as many as it needs."""
+    dated = silver.withColumn("purchase_year", F.year("purchase_date")).hint("rebalance", "purchase_year")
+    return dated.write.partitionBy("purchase_year").option("maxRecordsPerFile", rows_per_file)
+
+
+def compact_silver(
+    spark: SparkSession, source: str, target: str, year: int | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Rewrite silver's small files as one folder per purchase year, and check that no row went missing.
+
+    With ``year``, only that year's folder is replaced and the files of the others are left untouched.
+    """
+    rows = read_table(spark, source, SILVER_REVIEW)
+    written = F.lit(True)
+    if year is not None:
+        first_day, last_day = (F.make_date(F.lit(year), F.lit(m), F.lit(d)) for m, d in ((1, 1), (12, 31)))
+        rows = rows.filter(F.col("purchase_date").between(first_day, last_day))
+        written = F.col("purchase_year") == year
+    writer = _writer_by_year(rows, rows_per_file).mode("overwrite")
+    writer.option("partitionOverwriteMode", "static" if year is None else "dynamic").parquet(target)
+
+    compacted = read_table(spark, target, SILVER_BY_YEAR)
+    require_row_count(compacted.filter(written).count(), rows.count(), f"compaction into {target}")
+    return compacted
+
+
+def append_recovered_reviews(
+    reviews: DataFrame, customers: DataFrame, export: DataFrame, silver: str
+) -> DataFrame:
+    """Append to silver the verified reviews whose customer is only in the newer export; return them.
+
+    Reviews that silver already holds are skipped, so a second run adds nothing. Silver may be flat or
+    compacted by year, but not the target of a stream: readers of such a folder see only the files in
+    the stream's own log.
+    """
+    spark = reviews.sparkSession
+    if storage.exists(spark, f"{silver}/_spark_metadata"):
+        raise ValueError(f"{silver} is written by a stream; compact it and backfill the compacted table")
+
+    identity = F.struct("customer_id", "review_id", "review_timestamp").alias("identity")
+    newcomers = lookup_join(export, customers.select("customer_id"), ["customer_id"], "left_anti")
+    newcomers = storage.materialize(newcomers, "late-customers")
+    stored = lookup_join(read_table(spark, silver, SILVER_REVIEW), newcomers, ["customer_id"], "left_semi")
+    present = storage.materialize(stored.select(identity).distinct(), "present-reviews")
+    candidates = silver_reviews(reviews, newcomers).select("*", identity)
+    missing = lookup_join(candidates, present, ["identity"], "left_anti").drop("identity")
+    recovered = storage.materialize(missing, "recovered-reviews")
+
+    by_year = storage.matching(spark, f"{silver}/purchase_year=*")
+    writer = _writer_by_year(recovered, ROWS_PER_FILE) if by_year else recovered.write
+    writer.mode("append").parquet(silver)
+    return recovered
+
+
+def backfill_silver(spark: SparkSession, reviews: str, customers: str, export: str, silver: str) -> DataFrame:
+    """Recover the verified reviews that silver lost because their customer came only with a later export."""
+    return append_recovered_reviews(
+        read_table(spark, reviews, BRONZE_REVIEW),
+        read_table(spark, customers, CUSTOMER),
+        read_tsv(spark, export, CUSTOMER),
+        silver,
+    )
