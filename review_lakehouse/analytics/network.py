@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from review_lakehouse.functions.fields import filled
 from review_lakehouse.functions.reviews import has_valid_rating
-from review_lakehouse.operators.bipartite import links_by
+from review_lakehouse.operators.bipartite import BipartiteGraph
 from review_lakehouse.operators.components import connected_components
 from review_lakehouse.operators.cooccurrence import top_partners
 from review_lakehouse.operators.joins import lookup_join
 from review_lakehouse.sources.storage import materialize
 
-# Iterative scores are stored this often, which bounds both the plan and the work lost with an executor.
-_ITERATIONS_PER_SAVE = 5
-
 
 def review_links(reviews: DataFrame) -> DataFrame:
     """The distinct pairs of customer and product, as a stored table."""
@@ -49,11 +46,6 @@ def product_families(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _saved_if_due(values: DataFrame, iteration: int, iterations: int) -> DataFrame:
-    due = iteration % _ITERATIONS_PER_SAVE == 0 or iteration == iterations
-    return materialize(values, "scores") if due else values
-
-
 def bias_adjusted_ratings(reviews: DataFrame, iterations: int = 10, shrinkage: float = 5.0) -> DataFrame:
     """Each product's rating after allowing for how harsh or generous its reviewers are.
 
@@ -72,12 +64,13 @@ def bias_adjusted_ratings(reviews: DataFrame, iterations: int = 10, shrinkage: f
     bias = (F.sum(residual) / (ratings + shrinkage)).alias("bias")
     figures = [ratings.alias("rating_count"), (rating_sum / ratings).alias("average_star_rating"), bias]
 
-    products = links.withColumn("bias", F.lit(0.0)).groupBy("product_id").agg(*figures)
-    with links_by(links, "product_id") as from_products, links_by(links, "customer_id") as from_customers:
-        for iteration in range(2, iterations + 1):
-            customers = from_products(products).groupBy("customer_id").agg(bias)
-            products = from_customers(customers).groupBy("product_id").agg(*figures)
-            products = _saved_if_due(products, iteration, iterations)
+    # All customer biases start at zero, so the first iteration needs no join.
+    products = materialize(links.withColumn("bias", F.lit(0.0)).groupBy("product_id").agg(*figures), "biases")
+    with BipartiteGraph(links, "customer_id", "product_id") as graph:
+        for _ in range(iterations - 1):
+            customers = graph.attach(products.select("product_id", "bias"), "product_id").groupBy("customer_id").agg(bias)
+            refitted = graph.attach(customers, "customer_id").groupBy("product_id").agg(*figures)
+            products = materialize(refitted, "biases")
     return products.withColumn("adjusted_rating", mean + F.col("bias")).drop("bias")
 
 
@@ -85,15 +78,15 @@ def product_influence(reviews: DataFrame, iterations: int = 10, damping: float =
     """PageRank of the walk from a product to one of its reviewers and on to one of their products."""
     links = review_links(reviews)
     reviewer_count = F.count("*").alias("reviewer_count")
-    products = links.groupBy("product_id").agg(reviewer_count)
+    products = materialize(links.groupBy("product_id").agg(reviewer_count), "influence")
     even_share = 1 / max(products.count(), 1)
     influence = ((1 - damping) * even_share + damping * F.sum("share")).alias("influence")
 
     products = products.withColumn("influence", F.lit(even_share))
-    with links_by(links, "product_id") as from_products, links_by(links, "customer_id") as from_customers:
-        for iteration in range(1, iterations + 1):
+    with BipartiteGraph(links, "customer_id", "product_id") as graph:
+        for _ in range(iterations):
             sent = products.select("product_id", (F.col("influence") / F.col("reviewer_count")).alias("share"))
-            returned = from_products(sent).groupBy("customer_id").agg(F.avg("share").alias("share"))
-            products = from_customers(returned).groupBy("product_id").agg(reviewer_count, influence)
-            products = _saved_if_due(products, iteration, iterations)
+            returned = graph.attach(sent, "product_id").groupBy("customer_id").agg(F.avg("share").alias("share"))
+            received = graph.attach(returned, "customer_id").groupBy("product_id").agg(reviewer_count, influence)
+            products = materialize(received, "influence")
     return products

@@ -6,11 +6,8 @@ from pyspark.sql import functions as F
 LOWEST_RATING = 1
 HIGHEST_RATING = 5
 
-# HTML tags, HTML entities, words, and the marks that end a clause.
-_TAG = r"</?[A-Za-z][^<>]*>"
-_ENTITY = r"&#?\w+;"
-_WORD = r"[\p{L}\p{N}]+(?:'\p{L}+)?"
-CLAUSE_MARKS = ".,;:!?"
+# HTML tags and entities.
+_MARKUP = r"</?[a-z][^<>]*>|&#?\w+;"
 
 
 def is_verified() -> Column:
@@ -29,8 +26,7 @@ def has_valid_rating() -> Column:
     return rating.isNotNull() & rating.between(LOWEST_RATING, HIGHEST_RATING)
 
 
-def review_tokens() -> Column:
-    """The lower-case words and clause marks of the whole headline and body, without their HTML."""
+def plain_text() -> Column:
+    """The whole headline and body as one lower-case text without HTML. Null counts as empty."""
     text = F.concat_ws(". ", *(F.coalesce(name, F.lit("")) for name in ("review_headline", "review_body")))
-    plain = F.lower(F.regexp_replace(text, f"{_TAG}|{_ENTITY}", " "))
-    return F.regexp_extract_all(plain, F.lit(f"{_WORD}|[{CLAUSE_MARKS}]"), 0)
+    return F.regexp_replace(F.lower(text), _MARKUP, " ")

@@ -60,16 +60,19 @@ def extract_sample(spark: SparkSession, source: str, target: str, size: int = 10
 
 
 def csv_to_json(
-    spark: SparkSession, source: str, target: str, header: bool = True, sep: str = ",", replace: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    header: bool = True,
+    sep: str = ",",
+    crlf: bool = False,
+    replace: bool = False,
 ) -> DataFrame:
     """Convert delimited files to JSON Lines, all as text. Without a header, columns are positional."""
-    rows = read_csv(spark, source, header=header, sep=sep)
+    rows = read_csv(spark, source, header=header, sep=sep, crlf=crlf)
     return write_json(rows, target, "overwrite" if replace else "error")
 
 
-def csv_to_parquet(
-    spark: SparkSession, source: str, target: str, header: bool = True, sep: str = ",", replace: bool = False
-) -> DataFrame:
-    """Archive delimited files as Parquet, all as text. An existing archive is refused by default."""
-    rows = read_csv(spark, source, header=header, sep=sep)
-    return write_table(rows, target, "overwrite" if replace else "error")
+def csv_to_parquet(spark: SparkSession, source: str, target: str, sep: str = ",") -> DataFrame:
+    """Archive delimited files with a header as Parquet, all as text. An existing archive is never replaced."""
+    return write_table(read_csv(spark, source, sep=sep), target, mode="error")

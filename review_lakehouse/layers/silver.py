@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from review_lakehouse.functions.reviews import is_verified
-from review_lakehouse.operators.joins import lookup_join
+from review_lakehouse.operators.joins import balanced_join
 from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, CUSTOMER_ATTRIBUTES
 from review_lakehouse.sources.tables import read_table, write_table
 from review_lakehouse.sources.versions import read_current
@@ -15,7 +15,7 @@ def enrich(reviews: DataFrame, customers: DataFrame, how: str = "inner") -> Data
     A customer who is listed twice doubles their reviews. A review without a known customer vanishes
     from an ``inner`` join and gets null attributes from a ``left`` one.
     """
-    return lookup_join(reviews, customers, ["customer_id"], how).select(*reviews.columns, *CUSTOMER_ATTRIBUTES)
+    return balanced_join(reviews, customers, ["customer_id"], how).select(*reviews.columns, *CUSTOMER_ATTRIBUTES)
 
 
 def silver_reviews(reviews: DataFrame, customers: DataFrame) -> DataFrame:

@@ -16,9 +16,11 @@ ROWS_PER_FILE = 2_000_000
 
 
 def _writer_by_year(silver: DataFrame, rows_per_file: int) -> DataFrameWriter:
-    """Rebalancing gives a small year one task and splits a large year over as many as it needs."""
-    dated = silver.withColumn("purchase_year", F.year("purchase_date")).hint("rebalance", "purchase_year")
-    return dated.write.partitionBy("purchase_year").option("maxRecordsPerFile", rows_per_file)
+    """Rebalancing by month packs small months into one task and splits a large one over many."""
+    month = F.trunc("purchase_date", "month")
+    balanced = silver.withColumn("month", month).hint("rebalance", "month").drop("month")
+    writer = balanced.withColumn("purchase_year", F.year("purchase_date")).write
+    return writer.partitionBy("purchase_year").option("maxRecordsPerFile", rows_per_file)
 
 
 def compact_silver(
@@ -56,9 +58,11 @@ def append_recovered_reviews(
         raise ValueError(f"{silver} is written by a stream; compact it and backfill the compacted table")
 
     identity = F.struct("customer_id", "review_id", "review_timestamp").alias("identity")
-    newcomers = lookup_join(export, customers.select("customer_id"), ["customer_id"], "left_anti")
+    key = ["customer_id"]
+    newcomers = lookup_join(export, customers.select(key).distinct(), key, "left_anti")
     newcomers = storage.materialize(newcomers, "late-customers")
-    stored = lookup_join(read_table(spark, silver, SILVER_REVIEW), newcomers, ["customer_id"], "left_semi")
+    stored = read_table(spark, silver, SILVER_REVIEW)
+    stored = lookup_join(stored, newcomers.select(key).distinct(), key, "left_semi")
     present = storage.materialize(stored.select(identity).distinct(), "present-reviews")
     candidates = silver_reviews(reviews, newcomers).select("*", identity)
     missing = lookup_join(candidates, present, ["identity"], "left_anti").drop("identity")

@@ -14,7 +14,7 @@ _SHRINKAGE = 10
 _FALLBACKS_PER_ROW = 10_000
 
 
-def recommend_products(reviews: DataFrame, count: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend_products(reviews: DataFrame, count: int = 10, neighbours: int = 10) -> DataFrame:
     """For each customer, the ``count`` best products that they have not reviewed, or all if there are fewer.
 
     Each reviewed product votes for its nearest ``neighbours``, by the share of its reviewers who also

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.feature import HashingTF, NGram, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +13,14 @@ from review_lakehouse.functions.reviews import (
     has_valid_rating,
     is_free_sample,
     is_verified,
-    review_tokens,
+    plain_text,
 )
-from review_lakehouse.operators.sizing import spread_if_small
+from review_lakehouse.operators.sizing import TEXT_BYTES_PER_TASK, spread_if_small
 from review_lakehouse.sources.storage import materialize
 
 MIN_VOTES_FOR_A_SHARE = 5
 
-_HASHED_TERMS = 1 << 16
-_TEXT_BYTES_PER_TASK = 64 << 10
+_HASHED_WORDS = 1 << 16
 
 
 def _fit_and_predict(
@@ -36,12 +35,10 @@ def _fit_and_predict(
 
 
 def _with_text_features(reviews: DataFrame) -> DataFrame:
-    """Hashed words and word pairs, scaled to unit length. Pairs tell "not bad" from "bad"."""
-    words = spread_if_small(reviews, _TEXT_BYTES_PER_TASK).withColumn("words", review_tokens())
-    terms = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
-    hashing = HashingTF(numFeatures=_HASHED_TERMS, binary=True, inputCol="terms", outputCol="present")
-    hashed = hashing.transform(terms.withColumn("terms", F.concat("words", "pairs")))
-    return Normalizer(inputCol="present", outputCol="features").transform(hashed)
+    """The set of a review's words, hashed and scaled to unit length. No vocabulary has to be built or sent."""
+    words = spread_if_small(reviews, TEXT_BYTES_PER_TASK).withColumn("words", F.split(plain_text(), r"\P{L}+"))
+    hashed = HashingTF(numFeatures=_HASHED_WORDS, binary=True, inputCol="words", outputCol="set").transform(words)
+    return Normalizer(inputCol="set", outputCol="features").transform(hashed)
 
 
 def predict_ratings(reviews: DataFrame, learn_before: date) -> DataFrame:
@@ -53,7 +50,7 @@ def predict_ratings(reviews: DataFrame, learn_before: date) -> DataFrame:
     reviews = reviews.select("review_id", "purchase_date", "star_rating", "review_headline", "review_body")
     teaches = ((F.col("purchase_date") < learn_before) & has_valid_rating()).eqNullSafe(True)
     training = _with_text_features(reviews.filter(teaches)).withColumn("label", F.col("star_rating"))
-    ridge = LinearRegression(solver="l-bfgs", regParam=0.1, maxIter=20, aggregationDepth=3)
+    ridge = LinearRegression(solver="l-bfgs", regParam=0.1, tol=1e-4, maxIter=50)
     predicted = _fit_and_predict(
         ridge, training, _with_text_features(reviews.filter(~teaches)), LOWEST_RATING, HIGHEST_RATING
     )

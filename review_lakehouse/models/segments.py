@@ -40,7 +40,8 @@ def segment_reviewers(reviews: DataFrame, segments: int = 5, seed: int = 42) ->
     ]
     point = array_to_vector(F.array(*scaled)).alias("features")
     points = customers.groupBy(*customers.columns[1:]).count().select(point, "count")
-    model = KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3, solver="row").fit(points)
 
     by_rating = sorted(range(len(model.clusterCenters())), key=lambda cluster: model.clusterCenters()[cluster][1])
     numbers = F.lit([by_rating.index(cluster) for cluster in range(len(by_rating))])

@@ -59,7 +59,7 @@ def suspicious_reviewers(reviews: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _latest_versions(reviews: DataFrame) -> DataFrame:
     """One narrow row per review, with a hash in place of its body."""
-    body = F.lower(F.regexp_replace("review_body", r"\s+", ""))
+    body = F.lower(F.replace("review_body", F.lit(" ")))
     narrow = reviews.filter(filled("customer_id", "review_id")).withColumns(
         {
             "body_hash": F.when(F.length("review_body") >= _SHORTEST_TELLING_BODY, F.xxhash64(body)),

@@ -5,15 +5,18 @@ measured in standard errors (Monroe, Colaresi and Quinn, "Fightin' Words", 2008)
 mostly recover what all reviews talk about; the contrast finds what is particular to unhappy ones.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.ml.feature import NGram, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from review_lakehouse.functions.reviews import CLAUSE_MARKS, has_valid_rating, review_tokens
-from review_lakehouse.operators.sizing import spread_if_small
+from review_lakehouse.functions.reviews import has_valid_rating, plain_text
+from review_lakehouse.operators.sizing import TEXT_BYTES_PER_TASK, spread_if_small
 from review_lakehouse.schemas import DOUBLE, INT, LONG, TEXT, declare
+from review_lakehouse.sources.storage import materialize
 from review_lakehouse.sources.tables import from_rows
 
 THEME_WEIGHT = declare(
@@ -28,36 +31,47 @@ THEME_WEIGHT = declare(
 
 HIGHEST_COMPLAINT_RATING = 2
 
+# A token is a word or a mark that ends a clause.
+_CLAUSE_MARK = "[.,;:!?]"
+_TOKEN = rf"\p{{L}}++(?:'\p{{L}}++)?|{_CLAUSE_MARK}"
 # Stop words that carry the meaning of a complaint, and so are kept.
 _NEGATIONS = {"cannot", "no", "nor", "not"}
+
+_LEAST_ODDS_RATIO = 3.0
 _LEAST_STANDARD_ERRORS = 3.0
 _PHRASES_PER_THEME = 20
-_TEXT_BYTES_PER_TASK = 64 << 10
+# The words of a longer review share this much weight, so that one rant cannot make a theme.
+_WORDS_PER_VOICE = 50
 
 
 def complaint_themes(reviews: DataFrame, count: int = 20) -> DataFrame:
     """Per category and theme, the share of one- and two-star reviews that mention the theme.
 
-    Themes are numbered from the most distinctive. A review may mention several themes, or none.
+    Themes are numbered from the most distinctive, and named after their strongest phrase. A review may
+    mention several themes, or none.
     """
-    is_complaint = F.col("star_rating") <= HIGHEST_COMPLAINT_RATING
-    rated = reviews.filter(has_valid_rating())
-    rated = rated.select("product_category", "star_rating", "review_headline", "review_body")
-    themes = _group_phrases(_marking_phrases(rated, is_complaint, count * _PHRASES_PER_THEME))[:count]
+    rated = reviews.filter(has_valid_rating()).select(
+        "product_category",
+        (F.col("star_rating") <= HIGHEST_COMPLAINT_RATING).alias("is_complaint"),
+        "review_headline",
+        "review_body",
+    )
+    themes = _group_phrases(_marking_phrases(rated, count * _PHRASES_PER_THEME))[:count]
     if not themes:
         return from_rows(reviews.sparkSession, [], THEME_WEIGHT)
 
     mentions = [
         F.struct(
             F.lit(number).alias("theme_no"),
-            F.lit(_label(phrases)).alias("theme"),
+            F.lit(phrases[0]).alias("theme"),
             F.lit(", ".join(phrases)).alias("phrases"),
-            F.count_if(F.arrays_overlap("terms", F.lit(phrases))).alias("mention_count"),
+            F.count_if(reduce(or_, (F.col("gist").contains(f" {phrase} ") for phrase in phrases))).alias("mention_count"),
         )
         for number, phrases in enumerate(themes, start=1)
     ]
     return (
-        _with_terms(rated.filter(is_complaint))
+        _with_content_words(rated.filter("is_complaint"))
+        .withColumn("gist", F.concat_ws(" ", F.lit(""), "words", F.lit("")))
         .groupBy("product_category")
         .agg(F.count("*").alias("complaint_count"), F.array(*mentions).alias("mentions"))
         .select("*", F.inline("mentions"))
@@ -66,50 +80,52 @@ def complaint_themes(reviews: DataFrame, count: int = 20) -> DataFrame:
     )
 
 
-def _with_terms(reviews: DataFrame) -> DataFrame:
-    """Add each review's distinct content words, and pairs of them with only stop words between."""
-    stop_words = [
-        word
-        for word in StopWordsRemover.loadDefaultStopWords("english")
-        if word not in _NEGATIONS and not word.endswith("n't")
-    ]
-    tokens = spread_if_small(reviews, _TEXT_BYTES_PER_TASK).withColumn("tokens", review_tokens())
-    remover = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=stop_words, caseSensitive=True)
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(remover.transform(tokens))
-    return paired.withColumn("terms", F.array_union("words", "pairs"))
-
-
-def _marking_phrases(rated: DataFrame, is_complaint: Column, count: int) -> list[str]:
-    """The ``count`` phrases most typical of complaints, strongest first."""
-    sides = [F.count_if(is_complaint).alias("complaints"), F.count_if(~is_complaint).alias("others")]
-    totals = rated.agg(*sides).first()
-    phrases = (
-        _with_terms(rated)
-        .select("star_rating", F.explode_outer("terms").alias("phrase"))
-        .groupBy("phrase")
-        .agg(*sides)
-        .filter(~F.col("phrase").rlike(f"[{CLAUSE_MARKS}]"))
+def _with_content_words(reviews: DataFrame) -> DataFrame:
+    """Add ``words``: the review's tokens in order, without stop words."""
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    stop_words = [word for word in english if word not in _NEGATIONS and not word.endswith("n't")]
+    tokens = F.regexp_extract_all(plain_text(), F.lit(_TOKEN), 0)
+    words = F.filter(tokens, lambda token: ~token.isin(stop_words))
+    return spread_if_small(reviews, TEXT_BYTES_PER_TASK).withColumn("words", words)
+
+
+def _marking_phrases(rated: DataFrame, count: int) -> dict[str, float]:
+    """The ``count`` words and pairs of neighbouring words most typical of complaints, by falling strength."""
+    weight = F.least(F.lit(1.0), F.try_divide(F.lit(_WORDS_PER_VOICE), F.size("words")))
+    sides = {"complaints": F.col("is_complaint"), "others": ~F.col("is_complaint")}
+    pairs = (
+        _with_content_words(rated)
+        .select("is_complaint", "words", F.posexplode_outer("words").alias("position", "word"))
+        .groupBy("word", F.get("words", F.col("position") + 1).alias("next_word"))
+        .agg(*(F.sum(F.when(belongs, weight).otherwise(0)).alias(side) for side, belongs in sides.items()))
     )
-    # The four cells of the phrase's contingency table, each with half a review added.
-    (a, b), (c, d) = ((F.col(side) + 0.5, totals[side] - F.col(side) + 0.5) for side in ("complaints", "others"))
-    strength = F.log(a * d / (b * c)) / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
-    marking = phrases.withColumn("strength", strength).filter(F.col("strength") >= _LEAST_STANDARD_ERRORS)
-    return [row.phrase for row in marking.orderBy(F.desc("strength"), "phrase").take(count)]
-
-
-def _group_phrases(phrases: Iterable[str]) -> list[list[str]]:
-    """Join each phrase to the first theme whose label shares a word with it, or else start a theme."""
+    pairs = materialize(pairs, "word-pairs")
+    sums = [F.sum(side).alias(side) for side in sides]
+    totals = pairs.agg(*sums).fillna(0).first()
+    phrase = F.explode(F.array("word", F.concat("word", F.lit(" "), "next_word")))
+    phrases = pairs.withColumn("phrase", phrase).filter(~F.col("phrase").rlike(_CLAUSE_MARK)).groupBy("phrase").agg(*sums)
+
+    # The four cells of a phrase's contingency table, each with half an occurrence added.
+    (a, b), (c, d) = ((F.col(side) + 0.5, totals[side] - F.col(side) + 0.5) for side in sides)
+    odds_ratio = a * d / (b * c)
+    strength = F.round(F.log(odds_ratio) / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d), 6)
+    marking = phrases.filter((odds_ratio >= _LEAST_ODDS_RATIO) & (strength >= _LEAST_STANDARD_ERRORS))
+    ranked = marking.orderBy(F.desc(strength), F.desc(F.length("phrase")), "phrase")
+    return dict(ranked.select("phrase", strength).take(count))
+
+
+def _group_phrases(strengths: Mapping[str, float]) -> list[list[str]]:
+    """Gather phrases, strongest first, into themes.
+
+    A phrase that shares no word with an earlier theme starts its own. Otherwise it joins that theme if it
+    is at least half as strong as the theme's first phrase; a weaker one is a chance neighbour of it.
+    """
     themes: list[list[str]] = []
-    for phrase in phrases:
+    for phrase, strength in strengths.items():
         words = set(phrase.split()) - _NEGATIONS
-        if words:
-            theme = next((theme for theme in themes if words & set(_label(theme).split())), None)
-            if theme is None:
-                themes.append([phrase])
-            else:
-                theme.append(phrase)
+        related = [theme for theme in themes if words & set(" ".join(theme).split())]
+        if words and not related:
+            themes.append([phrase])
+        elif related and strength >= strengths[related[0][0]] / 2:
+            related[0].append(phrase)
     return themes
-
-
-def _label(theme: list[str]) -> str:
-    return theme[0]

@@ -1,25 +1,49 @@
 """Passing values back and forth over a fixed set of links, as iterative scores do."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from review_lakehouse.operators.joins import HotKeys
+from review_lakehouse.operators.sizing import fits_in_broadcast
 
 
-@contextmanager
-def links_by(links: DataFrame, side: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that joins per-node values of ``side`` to every link of those nodes.
+class BipartiteGraph:
+    """Links between two kinds of node, laid out so that an iteration moves only the nodes' values.
 
-    The links are salted, partitioned and sorted once, and cached for the length of the block, so each
-    iteration moves only the values. ``links`` should be a stored table: a cached partition that is lost
-    with its executor is then rebuilt from there.
+    A layout is the links salted, partitioned and sorted by one side. It is built when first needed and
+    cached until the ``with`` block ends. ``links`` should be a stored table: a cached partition that is
+    lost with its executor is then rebuilt from there.
     """
-    hot = HotKeys.find(links, [side])
-    keys = hot.join_keys([side])
-    arranged = hot.split(links, [side]).repartition(*keys).sortWithinPartitions(*keys).persist()
-    try:
-        yield lambda values: arranged.join(hot.replicate(values, [side]).hint("merge"), keys)
-    finally:
-        arranged.unpersist()
+
+    def __init__(self, links: DataFrame, left: str, right: str) -> None:
+        self._links = links
+        self._opposite = {left: right, right: left}
+        self._layouts: dict[str, tuple[DataFrame, HotKeys]] = {}
+
+    def __enter__(self) -> "BipartiteGraph":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        for layout, _ in self._layouts.values():
+            layout.unpersist()
+
+    def attach(self, values: DataFrame, side: str) -> DataFrame:
+        """Join the values of one side's nodes to all their links, ready to be grouped by the other side.
+
+        Values small enough to broadcast meet the links where the other side wants them, which saves the
+        shuffle of that grouping. Larger ones are merged with the links of their own side.
+        """
+        if fits_in_broadcast(values):
+            layout, _ = self._layout(self._opposite[side])
+            return layout.join(values.hint("broadcast"), side)
+        layout, hot = self._layout(side)
+        return layout.join(hot.replicate(values, [side]).hint("merge"), hot.join_keys([side]))
+
+    def _layout(self, side: str) -> tuple[DataFrame, HotKeys]:
+        if side not in self._layouts:
+            hot = HotKeys.find(self._links, [side])
+            keys = hot.join_keys([side])
+            layout = hot.split(self._links, [side]).repartition(*keys).sortWithinPartitions(*keys).persist()
+            self._layouts[side] = (layout, hot)
+            # Spark knows how a cached table is partitioned only once it has been filled.
+            layout.count()
+        return self._layouts[side]

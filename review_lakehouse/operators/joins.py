@@ -48,21 +48,21 @@ class HotKeys:
         """Give each fact row its lane."""
         if not self.hashes:
             return facts
-        lane = F.when(self._is_hot(keys), F.spark_partition_id() % self.lanes).otherwise(0)
+        lane = F.when(self.is_hot(keys), F.spark_partition_id() % self.lanes).otherwise(0)
         return facts.withColumn(_LANE, lane)
 
     def replicate(self, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Copy each dimension row to all the lanes of its key."""
         if not self.hashes:
             return dimension
-        last_lane = F.when(self._is_hot(keys), self.lanes - 1).otherwise(0)
+        last_lane = F.when(self.is_hot(keys), self.lanes - 1).otherwise(0)
         return dimension.withColumn(_LANE, F.explode(F.sequence(F.lit(0), last_lane)))
 
     def join(self, facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         joined = self.split(facts, keys).join(self.replicate(dimension, keys), self.join_keys(keys), how)
         return joined.drop(_LANE)
 
-    def _is_hot(self, keys: Sequence[str]) -> Column:
+    def is_hot(self, keys: Sequence[str]) -> Column:
         return F.xxhash64(*keys).isin(*self.hashes)
 
 
@@ -88,3 +88,20 @@ def lookup_join(
     if facts.isStreaming or fits_in_broadcast(dimension):
         return facts.join(dimension, list(keys), how)
     return HotKeys.find(facts if keys_from is None else keys_from, keys).join(facts, dimension, keys, how)
+
+
+def balanced_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ``inner`` or ``left`` :func:`lookup_join` in which the other side may have hot keys too.
+
+    For those keys the sides swap roles. They are known to have a match, so an inner join serves them
+    whatever ``how`` is.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a balanced join cannot be a {how} join")
+    if not (facts.isStreaming or fits_in_broadcast(other)):
+        repeated = HotKeys.find(other.dropna(subset=list(keys)), keys)
+        if repeated.hashes:
+            swapped = repeated.is_hot(keys)
+            usual = lookup_join(facts.filter(~swapped), other.filter(~swapped), keys, how)
+            return usual.unionByName(repeated.join(other.filter(swapped), facts.filter(swapped), keys))
+    return lookup_join(facts, other, keys, how)

@@ -51,7 +51,7 @@ def number_rows(frame: DataFrame, order: Order, keep: Sequence[str]) -> DataFram
 
 
 def with_earlier_max(
-    frame: DataFrame, keys: Sequence[str], position: str, value: str, block_bits: int = 16
+    frame: DataFrame, keys: Sequence[str], position: str, value: str, block_bits: int = 14
 ) -> DataFrame:
     """Add ``earlier_max``: the greatest ``value`` at a lower ``position`` in the same group.
 

@@ -7,7 +7,10 @@ Materialize anything else before asking.
 from pyspark.sql import DataFrame
 
 _MEBIBYTE = 1 << 20
-_LARGEST_SPREAD_INPUT = 256 * _MEBIBYTE
+_LARGEST_SPREAD_INPUT = 96 * _MEBIBYTE
+
+# Splitting text into words is costly enough to be worth a task for this little input.
+TEXT_BYTES_PER_TASK = _MEBIBYTE // 8
 
 
 def estimated_bytes(frame: DataFrame) -> int:

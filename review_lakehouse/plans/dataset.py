@@ -96,9 +96,8 @@ class Dataset:
 
     def _restore(self, table: str, schema: StructType) -> str:
         # The lines are not regrouped by their original files: one of those may hold most of the rows,
-        # and would then be written, and later unzipped, by a single task. The original headers turn into
-        # blank lines, so an export of headers alone still gives a file.
+        # and would then be written, and later unzipped, by a single task.
         folder = self.lake.exchange(table)
-        line = F.when(F.col("line_no") == 1, "").otherwise(F.col("line_text"))
-        write_lines(spread_if_small(self.table(table)).select(line.alias("line_text")), schema.names, folder)
+        lines = self.table(table).filter(F.col("line_no") != 1)
+        write_lines(spread_if_small(lines).select("line_text"), schema.names, folder)
         return folder

@@ -8,9 +8,8 @@ from review_lakehouse.layers.lake import run_batch
 from review_lakehouse.plans import sql
 from review_lakehouse.plans.dataset import Dataset
 from review_lakehouse.schemas import REVIEW
-from review_lakehouse.sources.catalog import describe_columns
 from review_lakehouse.sources.delimited import read_tsv
-from review_lakehouse.sources.inference import read_tsv_inferred
+from review_lakehouse.sources.inference import describe_inferred
 
 
 def scan_tsv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ CAST_NUMERIC_COLUMNS_SQL = f"SELECT star_rating, helpful_votes, total_votes FROM
 
 def infer_review_file_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each column of the review export with the type inferred from all its values, and their number."""
-    return describe_columns(read_tsv_inferred(spark, Dataset(spark, sf_dir).review_files())).drop("row_count")
+    return describe_inferred(spark, Dataset(spark, sf_dir).review_files())
 
 
 INFER_REVIEW_FILE_SCHEMA_SQL = f"WITH export AS MATERIALIZED {sql.EXPORTED_TEXT}" + " UNION ALL ".join(

@@ -17,6 +17,7 @@ from review_lakehouse.sources.topics import DEFAULT_BATCH_RECORDS, FolderTopic,
 from review_lakehouse.sources.versions import VersionedTable
 from review_lakehouse.streaming import ingest, monitors
 from review_lakehouse.streaming.replay import paced_topic
+from review_lakehouse.streaming.sinks import await_all
 
 _BACKLOG_BATCHES = 10
 
@@ -118,8 +119,7 @@ def topic_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     bronze, quarantine = data.lake.bronze("reviews"), data.lake.bronze("quarantine")
     checkpoint = data.lake.checkpoint("screened")
-    for query in ingest.start_screened_bronze(spark, data.topic(), bronze, quarantine, checkpoint, drain=True):
-        query.awaitTermination()
+    await_all(ingest.start_screened_bronze(spark, data.topic(), bronze, quarantine, checkpoint, drain=True))
     return read_table(spark, quarantine, ingest.QUARANTINED_RECORD).select("msg_partition", "msg_offset", "reason")
 
 

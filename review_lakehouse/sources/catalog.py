@@ -33,12 +33,25 @@ def declare_table(spark: SparkSession, name: str, schema: StructType, location:
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    spark.catalog.createTable(name, storage.qualified(spark, location), "parquet", schema)
-    if storage.matching(spark, f"{location}/*=*"):
+    partitions = ", ".join(map(quoted, _partition_columns(spark, location)))
+    layout = f"PARTITIONED BY ({partitions})" if partitions else ""
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {layout} LOCATION :location",
+        {"name": name, "location": storage.qualified(spark, location)},
+    )
+    if partitions:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
+def _partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The names in the ``name=value`` folders under a table's location, outermost first."""
+    children = storage.matching(spark, f"{folder}/*=*")
+    if not children:
+        return []
+    return [children[0].rpartition("/")[2].partition("=")[0], *_partition_columns(spark, children[0])]
+
+
 def table_definition(spark: SparkSession, name: str) -> str:
     """The ``CREATE TABLE`` statement of a table."""
     return spark.sql("SHOW CREATE TABLE IDENTIFIER(:name)", {"name": name}).first()[0]

@@ -16,6 +16,9 @@ from review_lakehouse.schemas import as_text
 # RFC 4180 quoting, with outer spaces kept.
 _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Spark's "no quoting" really makes NUL the quote. A carriage return ends a line, so no field holds one.
+_NEVER_IN_A_LINE = "\r"
+
 # monotonically_increasing_id holds a row's position within its task in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
@@ -27,7 +30,7 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None) -
     are skipped, empty and missing fields are null, and extra fields are ignored.
     """
     reader = spark.read if schema is None else spark.read.schema(as_text(schema))
-    return reader.csv(path, sep=TAB, header=True, quote="", mode="PERMISSIVE")
+    return reader.csv(path, sep=TAB, header=True, quote=_NEVER_IN_A_LINE, mode="PERMISSIVE")
 
 
 def parse_tsv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -44,13 +47,14 @@ def parse_tsv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 def write_lines(lines: DataFrame, header: Sequence[str], path: str) -> None:
     """Write a one-column frame verbatim as gzip files under a header, replacing earlier output.
 
-    The header is put before each task's first line, which takes neither a shuffle nor a sort.
+    The header is put before each task's first line, which takes neither a shuffle nor a sort. Spark
+    writes a file for the first task even if it has no rows, so that task is given the header alone.
     """
-    line = F.col(lines.columns[0])
+    header_only = lines.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string").alias("line"))
     opens_file = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK) == 0
-    text = F.when(opens_file, F.concat(F.lit(TAB.join(header) + "\n"), line)).otherwise(line)
+    text = F.concat_ws("\n", F.when(opens_file, TAB.join(header)), "line")
     options = {"maxRecordsPerFile": 0, "zlib.compress.level": "BEST_SPEED"}
-    lines.select(text).write.mode("overwrite").options(**options).text(path, compression="gzip")
+    header_only.union(lines).select(text).write.mode("overwrite").options(**options).text(path, "gzip")
 
 
 def write_tsv(frame: DataFrame, path: str) -> None:
@@ -60,15 +64,14 @@ def write_tsv(frame: DataFrame, path: str) -> None:
     write_lines(frame.select(line.alias("line_text")), frame.columns, path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, header: bool = True, sep: str = ","
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, *, header: bool = True, sep: str = ",", crlf: bool = False) -> DataFrame:
     """Read quoted, delimited files as text, whatever their extension. Values may span lines.
 
-    Columns are named by ``schema``, or else by the header, or else ``_c0``, ``_c1`` and so on.
+    A header names the columns and shows how lines end. Without one, the columns are ``_c0``, ``_c1`` and
+    so on, and lines end in a line feed unless ``crlf`` is set: the first line break might lie in a value.
     """
-    reader = spark.read if schema is None else spark.read.schema(as_text(schema))
-    return reader.options(**_CSV_OPTIONS).csv(path, sep=sep, header=header, multiLine=True)
+    line_end = None if header else "\r\n" if crlf else "\n"
+    return spark.read.options(**_CSV_OPTIONS).csv(path, sep=sep, header=header, multiLine=True, lineSep=line_end)
 
 
 def write_csv(frame: DataFrame, path: str, *, header: bool = True, mode: str = "overwrite") -> None:

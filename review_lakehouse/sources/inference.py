@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from review_lakehouse.functions.casts import convert, is_decimal
 from review_lakehouse.schemas import DOUBLE, INT, LONG, TEXT, declare
-from review_lakehouse.sources.catalog import quoted
+from review_lakehouse.sources.catalog import describe_columns, quoted
 from review_lakehouse.sources.delimited import read_tsv
 
 # Each type holds every value of those before it.
@@ -43,3 +43,8 @@ def read_tsv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return text.select(
         *(convert(text[quoted(field.name)], field.dataType).alias(field.name) for field in infer_schema(text))
     )
+
+
+def describe_inferred(spark: SparkSession, source: str) -> DataFrame:
+    """List the columns of a TSV export with their inferred types and their numbers of values."""
+    return describe_columns(read_tsv_inferred(spark, source)).drop("row_count")

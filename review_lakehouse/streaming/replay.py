@@ -1,6 +1,7 @@
 """Replaying stored history through the streams, in the batches and order in which it first arrived."""
 
 import math
+import re
 import time
 from collections.abc import Callable, Iterable
 
@@ -8,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from review_lakehouse.operators.ranking import number_rows
 from review_lakehouse.sources import storage
 from review_lakehouse.sources.topics import DEFAULT_BATCH_RECORDS, FolderTopic
 
+# A delivery may lie in a single file; small row groups let several tasks read it.
+_ROW_GROUP_BYTES = 8 << 20
 _MOST_SEGMENT_RECORDS = 500_000
 _FEWEST_SEGMENT_RECORDS = 10_000
 
@@ -26,7 +28,8 @@ class Deliveries:
     def __init__(self, rows: DataFrame) -> None:
         self._spark = rows.sparkSession
         self._folder = storage.scratch_path(self._spark, "deliveries")
-        rows.withColumn("delivery", F.col("delivery_no")).write.partitionBy("delivery").parquet(self._held)
+        writer = rows.withColumn("delivery", F.col("delivery_no")).write.partitionBy("delivery")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._held)
         folders = storage.matching(self._spark, f"{self._held}/delivery=*")
         self.waiting = sorted(int(folder.rpartition("=")[2]) for folder in folders)
         self.source = f"{self._folder}/released/*"
@@ -59,25 +62,23 @@ def paced_topic(records: DataFrame, name: str, max_records: int = DEFAULT_BATCH_
     """A copy of one topic's backlog that streams in offset order, at most ``max_records`` at a time.
 
     A file stream can only be capped in files, and takes them by modification time. The records are
-    therefore cut into equal segments, several to a micro-batch so that each batch runs in parallel, and
-    the segment files are dated in order. A broker needs none of this: it caps by offsets.
+    therefore sorted and cut into segments, several to a micro-batch so that each batch runs in parallel,
+    and the segment files are dated in order. A broker needs none of this: it caps by offsets.
     """
     if max_records < 1:
         raise ValueError("max_records must be positive")
     spark = records.sparkSession
     parallel_files = min(spark.sparkContext.defaultParallelism, max_records // _FEWEST_SEGMENT_RECORDS)
     files_per_batch = max(parallel_files, math.ceil(max_records / _MOST_SEGMENT_RECORDS))
-    segment = F.expr(f"(place - 1) DIV {max_records // files_per_batch}")
 
     folder = storage.scratch_path(spark, "paced-topic")
-    numbered = number_rows(records, ["msg_partition", "msg_offset"], records.columns)
-    segments = numbered.withColumn("segment", segment).drop("place").repartition("segment")
-    segments.write.partitionBy("segment").option("maxRecordsPerFile", 0).parquet(f"{folder}/cut")
+    writer = records.orderBy("msg_partition", "msg_offset").write
+    writer.option("maxRecordsPerFile", max_records // files_per_batch).parquet(f"{folder}/cut")
 
-    def segment_number(file: str) -> int:
-        return int(file.split("/")[-2].removeprefix("segment="))
+    def task_and_sequence(file: str) -> list[int]:
+        return [int(number) for number in re.search(r"/part-(\d+)-[^/]*-c(\d+)\.[^/]*$", file).groups()]
 
-    files = sorted(storage.matching(spark, f"{folder}/cut/segment=*/part-*"), key=segment_number)
+    files = sorted(storage.matching(spark, f"{folder}/cut/part-*"), key=task_and_sequence)
     first_ms = int(time.time() * 1_000) - len(files)
     for number, file in enumerate(files):
         storage.move(spark, file, f"{folder}/log/{number:012d}.parquet", modified_ms=first_ms + number)

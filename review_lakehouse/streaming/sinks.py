@@ -1,18 +1,28 @@
-"""The two ways in which a stream is written here."""
+"""Starting streams and waiting for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from review_lakehouse.session import default_settings
+from review_lakehouse.sources import storage
 
-# State lives in RocksDB, off the heap, and each micro-batch uploads only what it changed.
+# State lives in RocksDB, off the heap, and each micro-batch uploads only what it changed. Counting the
+# stored rows would cost a read before every write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a mounted file system a plain rename is atomic, and the default starts several processes for each.
+MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -31,9 +41,22 @@ def start_batches(
     return _start(rows, rows.writeStream.foreachBatch(handle), checkpoint, drain)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all the queries have finished. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def _start(rows: DataFrame, writer: DataStreamWriter, checkpoint: str, drain: bool) -> StreamingQuery:
     if drain:
         writer = writer.trigger(availableNow=True)
+    spark = rows.sparkSession
+    mounted = storage.qualified(spark, checkpoint).startswith("file:")
     # A query copies the session's settings when it starts.
-    with default_settings(rows.sparkSession, STATE_SETTINGS):
+    with default_settings(spark, STATE_SETTINGS | (MOUNTED_CHECKPOINT_SETTINGS if mounted else {})):
         return writer.option("checkpointLocation", checkpoint).start()
