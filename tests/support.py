@@ -1,5 +1,6 @@
 """Helpers for comparing results and for building small tables."""
 
+import gzip
 import math
 import os
 from datetime import date, datetime, timedelta, timezone
@@ -7,11 +8,95 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from review_lakehouse.plans.dataset import TABLES
-
-START = datetime(2024, 3, 4, 12, tzinfo=timezone.utc)
+from review_lakehouse.schemas import REVIEW
+from review_lakehouse.sources.tables import from_rows
+
+
+def at(seconds: float) -> datetime:
+    return datetime(2024, 3, 4, 12, tzinfo=timezone.utc) + timedelta(seconds=seconds)
+
+
+def review(**changes) -> dict:
+    """A sound, verified review. Like the customers and messages below, it is made up for the tests."""
+    return {
+        "marketplace": "US",
+        "customer_id": "c1",
+        "review_id": "r1",
+        "product_id": "p1",
+        "product_parent": "parent1",
+        "product_title": "Paper Kite",
+        "product_category": "Toys",
+        "star_rating": 5,
+        "helpful_votes": 1,
+        "total_votes": 2,
+        "vine": "N",
+        "verified_purchase": "Y",
+        "review_headline": "Flies well",
+        "review_body": "Went up at the first try.",
+        "purchase_date": date(2022, 6, 1),
+        "review_timestamp": at(0),
+        "delivery_no": 1,
+    } | changes
+
+
+def customer(**changes) -> dict:
+    return {
+        "customer_id": "c1",
+        "customer_name": "Test Person",
+        "gender": "F",
+        "date_of_birth": "1990-01-01",
+        "city": "Testville",
+        "state": "OH",
+    } | changes
+
+
+def line(**changes) -> str:
+    fields = review(**changes)
+    return "\t".join("" if fields[name] is None else str(fields[name]) for name in REVIEW.names)
+
+
+def record(offset: int, value: str | bytes | None, **changes) -> dict:
+    return {
+        "msg_value": value.encode() if isinstance(value, str) else value,
+        "topic": "reviews",
+        "msg_partition": 0,
+        "msg_offset": offset,
+        "msg_timestamp": at(0),
+        "timestamp_type": 0,
+    } | changes
+
+
+def frame(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFrame:
+    return from_rows(spark, [[row.get(name) for name in schema.names] for row in rows], schema)
+
+
+def append(spark: SparkSession, folder: str, schema: StructType, rows: list[dict]) -> str:
+    """Add one Parquet file to a folder."""
+    frame(spark, schema, rows).coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def write_export(folder: str, schema: StructType, lines: list[str], name: str = "export.tsv.gz") -> str:
+    Path(folder).mkdir(exist_ok=True)
+    text = "".join(f"{text}\n" for text in ["\t".join(schema.names), *lines])
+    Path(folder, name).write_bytes(gzip.compress(text.encode()))
+    return folder
+
+
+def data_files(folder: str) -> dict[str, int]:
+    """The data files under a folder, with their modification times."""
+    return {str(file): file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
+
+
+def plan_of(result: DataFrame, run: bool = False) -> str:
+    """The physical plan; with ``run``, as adaptive execution left it."""
+    if run:
+        result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def data_folder(name: str) -> str:
