@@ -68,7 +68,8 @@ def bias_adjusted_ratings(reviews: DataFrame, iterations: int = 10, shrinkage: f
     products = materialize(links.withColumn("bias", F.lit(0.0)).groupBy("product_id").agg(*figures), "biases")
     with BipartiteGraph(links, "customer_id", "product_id") as graph:
         for _ in range(iterations - 1):
-            customers = graph.attach(products.select("product_id", "bias"), "product_id").groupBy("customer_id").agg(bias)
+            known = products.select("product_id", "bias")
+            customers = graph.attach(known, "product_id").groupBy("customer_id").agg(bias)
             refitted = graph.attach(customers, "customer_id").groupBy("product_id").agg(*figures)
             products = materialize(refitted, "biases")
     return products.withColumn("adjusted_rating", mean + F.col("bias")).drop("bias")

@@ -10,7 +10,7 @@ from review_lakehouse.functions.casts import convert
 from review_lakehouse.functions.fields import filled
 from review_lakehouse.functions.reviews import HIGHEST_RATING, LOWEST_RATING, has_valid_rating, is_verified
 from review_lakehouse.functions.times import utc_date
-from review_lakehouse.operators.ranking import top_per_group, with_earlier_max
+from review_lakehouse.operators.ranking import top_per_group, with_earlier
 from review_lakehouse.schemas import REVIEW, TEXT
 
 BRONZE_CHECK_FIELDS = ("product_title", "star_rating", "review_timestamp")
@@ -109,7 +109,7 @@ def audit_partitions(records: DataFrame) -> DataFrame:
     sized = records.select(*partition, "msg_offset", "msg_timestamp", F.octet_length("msg_value").alias("bytes"))
     first, last, count = F.min("msg_offset"), F.max("msg_offset"), F.count("*")
     return (
-        with_earlier_max(sized, partition, "msg_offset", "msg_timestamp")
+        with_earlier(sized, "max", "msg_timestamp", partition, "msg_offset")
         .groupBy(*partition)
         .agg(
             count.alias("record_count"),
@@ -118,6 +118,6 @@ def audit_partitions(records: DataFrame) -> DataFrame:
             (last - first - (count - 1)).alias("missing_offsets"),
             F.count_if(F.col("bytes").isNull()).alias("null_values"),
             F.coalesce(F.sum("bytes"), F.lit(0)).alias("value_bytes"),
-            F.count_if(F.col("msg_timestamp") < F.col("earlier_max")).alias("out_of_order"),
+            F.count_if(F.col("msg_timestamp") < F.col("earlier")).alias("out_of_order"),
         )
     )

@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, each built in one scan."""
+"""Estimates from small summaries, each built in one scan."""
 
 import math
 from collections.abc import Sequence
@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from review_lakehouse.operators.ranking import with_earlier
+from review_lakehouse.sources.storage import materialize
+
 # 2 ** 14 HyperLogLog registers: at most 16 KB per summary, and a standard error of 0.8%.
 _REGISTER_BITS = 14
-_RANK_ACCURACY = 10_000
 _TRACKED_VALUES = 10_000
 _MERGE_TASKS = 256
 
@@ -31,16 +33,24 @@ def distinct_reviewers(sketches: DataFrame) -> DataFrame:
 
 
 def vote_quantiles(reviews: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Percentiles of helpful votes per category, each within 0.01% of its true rank."""
-    quantiles = F.percentile_approx("helpful_votes", [number / 100 for number in percentiles], _RANK_ACCURACY)
-    categories = (
-        reviews.filter(F.col("helpful_votes").isNotNull())
-        .groupBy("product_category")
-        .agg(F.count("*").alias("review_count"), quantiles.alias("quantiles"))
+    """Percentiles of helpful votes per category: the lowest value with that share of reviews at or below it.
+
+    The summary here is a histogram. Votes take few distinct values, so it is smaller than a quantile
+    sketch, merges on all cores rather than in one task per category, and has no error.
+    """
+    voted = reviews.filter(F.col("helpful_votes").isNotNull())
+    histogram = materialize(voted.groupBy("product_category", "helpful_votes").count(), "histogram")
+    totals = histogram.groupBy(F.col("product_category").alias("category")).agg(F.sum("count").alias("review_count"))
+    bars = with_earlier(histogram, "sum", "count", ["product_category"], "helpful_votes")
+    bars = bars.join(totals, F.col("product_category").eqNullSafe(F.col("category")))
+
+    below = F.coalesce("earlier", F.lit(0))
+    rank = F.greatest(F.ceil(F.col("review_count") * F.col("percentile_no") / 100), F.lit(1))
+    return (
+        bars.withColumn("percentile_no", F.explode(F.lit(list(percentiles))))
+        .filter(rank.between(below + 1, below + F.col("count")))
+        .select("product_category", "percentile_no", "review_count", F.col("helpful_votes").alias("approx_votes"))
     )
-    pairs = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "quantiles"))
-    listed = categories.select("*", pairs.alias("percentile_no", "approx_votes"))
-    return listed.select("product_category", "percentile_no", "review_count", "approx_votes")
 
 
 def frequent_values(

@@ -53,7 +53,8 @@ JOBS: dict[str, Callable] = {
     "refresh-reviews": refresh.refresh_reviews,
     "compact-silver": upkeep.compact_silver,
     "backfill-silver": upkeep.backfill_silver,
-    "publish": outbound.publish_reviews,
+    "publish-reviews": outbound.publish_reviews,
+    "publish-rows": outbound.publish_rows,
     "inspect-topic": topics.list_records,
     "export-reviews": outbound.export_reviews,
     "extract-top-helpful": outbound.extract_top_helpful,

@@ -14,8 +14,16 @@ def utf8_text(name: str) -> Column:
 
 
 def split_fields(line: Column, count: int) -> Column:
-    """The first ``count`` fields of a line, empty ones included. Any surplus is one further element."""
-    return F.split(line, TAB, count + 1)
+    """The first ``count`` fields of a line, empty ones included. Any surplus is one further element.
+
+    This is a generator of one array, to be selected as a column of its own. Filters on the fields cannot
+    be pushed below a generator; if they were, each would split the line again.
+    """
+    return F.explode_outer(F.array(F.split(line, TAB, count + 1)))
+
+
+def field_count(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(TAB))) + 1
 
 
 def join_fields(names: Sequence[str]) -> Column:

@@ -58,7 +58,4 @@ def diagnose_messages(records: DataFrame) -> DataFrame:
         .when(unreadable(INT), "bad_integer")
         .when(unreadable(DATE), "bad_date")
     )
-    # A filter on the reason cannot be pushed below a generator, so it does not split each value anew
-    # for every field that it looks at.
-    split = records.withColumn("fields", F.explode_outer(F.array(_message_fields())))
-    return split.select(*records.columns, reason.alias("reason"))
+    return records.withColumn("fields", _message_fields()).select(*records.columns, reason.alias("reason"))

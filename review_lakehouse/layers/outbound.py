@@ -20,6 +20,11 @@ def publish_reviews(spark: SparkSession, source: str, topic: Topic) -> None:
     topic.publish(read_table(spark, source, REVIEW), join_fields(REVIEW.names))
 
 
+def publish_rows(spark: SparkSession, source: str, topic: Topic, value: str, key: str | None = None) -> None:
+    """Publish the rows of any stored table. Value and key are SQL expressions; equal keys share a partition."""
+    topic.publish(spark.read.parquet(source), F.expr(value), None if key is None else F.expr(key))
+
+
 def export_reviews(spark: SparkSession, source: str, target: str, rejects: str) -> DataFrame:
     """Export stored reviews as unquoted gzip TSV, setting aside the rows that the format cannot hold.
 
@@ -27,7 +32,7 @@ def export_reviews(spark: SparkSession, source: str, target: str, rejects: str)
     """
     reviews = read_table(spark, source, REVIEW)
     unfit = holds_separator([field.name for field in REVIEW if field.dataType == TEXT])
-    write_lines(spread_if_small(reviews.filter(~unfit)).select(join_fields(REVIEW.names).alias("line")), REVIEW.names, target)
+    write_lines(spread_if_small(reviews.filter(~unfit)).select(join_fields(REVIEW.names)), REVIEW.names, target)
     rejected = write_table(reviews.filter(unfit), rejects)
 
     # No review can equal the header, which has words where a review has numbers.

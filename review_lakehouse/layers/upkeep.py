@@ -30,6 +30,7 @@ def compact_silver(
 
     With ``year``, only that year's folder is replaced and the files of the others are left untouched.
     """
+    storage.require_apart(spark, source, target)
     rows = read_table(spark, source, SILVER_REVIEW)
     written = F.lit(True)
     if year is not None:

@@ -51,7 +51,8 @@ def suspicious_reviewers(reviews: DataFrame, customers: DataFrame) -> DataFrame:
     evidence = {sign: weight * F.col(f"{sign}_count") / doubted for sign, weight in SIGN_WEIGHTS.items()}
     evidence["shared_identity"] = SHARED_IDENTITY_WEIGHT * F.col("shared_identity").cast("double")
     innocence = reduce(mul, (1 - part for part in evidence.values()))
-    strongest = F.greatest(*(F.struct(part.alias("part"), F.lit(sign).alias("sign")) for sign, part in evidence.items()))
+    named = [F.struct(part.alias("part"), F.lit(sign).alias("sign")) for sign, part in evidence.items()]
+    strongest = F.greatest(*named)
     return accounts.withColumns(
         {"suspicion_score": 1 - innocence, "main_sign": F.when(strongest["part"] > 0, strongest["sign"])}
     )

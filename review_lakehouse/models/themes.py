@@ -10,7 +10,7 @@ from functools import reduce
 from operator import or_
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_lakehouse.functions.reviews import has_valid_rating, plain_text
@@ -60,12 +60,15 @@ def complaint_themes(reviews: DataFrame, count: int = 20) -> DataFrame:
     if not themes:
         return from_rows(reviews.sparkSession, [], THEME_WEIGHT)
 
+    def mentions_any(phrases: list[str]) -> Column:
+        return reduce(or_, (F.col("gist").contains(f" {phrase} ") for phrase in phrases))
+
     mentions = [
         F.struct(
             F.lit(number).alias("theme_no"),
             F.lit(phrases[0]).alias("theme"),
             F.lit(", ".join(phrases)).alias("phrases"),
-            F.count_if(reduce(or_, (F.col("gist").contains(f" {phrase} ") for phrase in phrases))).alias("mention_count"),
+            F.count_if(mentions_any(phrases)).alias("mention_count"),
         )
         for number, phrases in enumerate(themes, start=1)
     ]
@@ -103,7 +106,8 @@ def _marking_phrases(rated: DataFrame, count: int) -> dict[str, float]:
     sums = [F.sum(side).alias(side) for side in sides]
     totals = pairs.agg(*sums).fillna(0).first()
     phrase = F.explode(F.array("word", F.concat("word", F.lit(" "), "next_word")))
-    phrases = pairs.withColumn("phrase", phrase).filter(~F.col("phrase").rlike(_CLAUSE_MARK)).groupBy("phrase").agg(*sums)
+    within_clauses = pairs.withColumn("phrase", phrase).filter(~F.col("phrase").rlike(_CLAUSE_MARK))
+    phrases = within_clauses.groupBy("phrase").agg(*sums)
 
     # The four cells of a phrase's contingency table, each with half an occurrence added.
     (a, b), (c, d) = ((F.col(side) + 0.5, totals[side] - F.col(side) + 0.5) for side in sides)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,23 +51,30 @@ def number_rows(frame: DataFrame, order: Order, keep: Sequence[str]) -> DataFram
     return shifted.select((F.col("position") + F.col("shift")).alias("place"), *keep)
 
 
-def with_earlier_max(
-    frame: DataFrame, keys: Sequence[str], position: str, value: str, block_bits: int = 14
+def with_earlier(
+    frame: DataFrame,
+    aggregate: Literal["max", "sum"],
+    value: str,
+    keys: Sequence[str],
+    position: str,
+    block_bits: int = 14,
 ) -> DataFrame:
-    """Add ``earlier_max``: the greatest ``value`` at a lower ``position`` in the same group.
+    """Add ``earlier``: the maximum or sum of ``value`` at lower positions of the group; null at the first.
 
     Positions are integers, unique within a group. A group is cut into blocks of ``2 ** block_bits``
-    positions, which are scanned apart; one maximum per block carries the history from each to the next.
+    positions, which are scanned apart; one figure per block carries the history from each to the next.
     """
+    fold = {"max": F.max, "sum": F.sum}[aggregate]
     before = (Window.unboundedPreceding, -1)
-    blocked = frame.withColumn("block", F.shiftright(position, block_bits))
-    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(*before)
-    carried = (
-        blocked.groupBy(*keys, "block")
-        .agg(F.max(value).alias("block_max"))
-        .select(*keys, "block", F.max("block_max").over(earlier_blocks).alias("carried"))
-    )
-    earlier_rows = Window.partitionBy(*keys, "block").orderBy(position).rowsBetween(*before)
-    return blocked.join(carried, [*keys, "block"]).select(
-        *frame.columns, F.greatest("carried", F.max(value).over(earlier_rows)).alias("earlier_max")
+    # Packed in a struct, a null key joins with itself.
+    blocked = frame.withColumns({"_group": F.struct(*keys), "_block": F.shiftright(position, block_bits)})
+    earlier_blocks = Window.partitionBy("_group").orderBy("_block").rowsBetween(*before)
+    carries = (
+        blocked.groupBy("_group", "_block")
+        .agg(fold(value).alias("_total"))
+        .select("_group", "_block", fold("_total").over(earlier_blocks).alias("_carried"))
     )
+    carried = F.col("_carried")
+    within = fold(value).over(Window.partitionBy("_group", "_block").orderBy(position).rowsBetween(*before))
+    earlier = F.greatest(carried, within) if aggregate == "max" else F.coalesce(carried + within, carried, within)
+    return blocked.join(carries, ["_group", "_block"]).select(*frame.columns, earlier.alias("earlier"))

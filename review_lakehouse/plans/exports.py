@@ -170,13 +170,14 @@ def review_file_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refresh.upsert_reviews(export, data.reviews(), data.lake.silver("review_figures"))
 
 
+_FIGURES = "total_votes, helpful_votes, star_rating"
 REVIEW_FILE_UPSERT_SQL = f"""
     WITH old AS (
         SELECT review_id, struct_pack(star_rating, helpful_votes, total_votes) AS o
-        FROM {sql.greatest("bronze_reviews", "review_id", "review_timestamp, total_votes, helpful_votes, star_rating")}),
+        FROM {sql.greatest("bronze_reviews", "review_id", f"review_timestamp, {_FIGURES}")}),
     new AS (
         SELECT review_id, struct_pack(star_rating, helpful_votes, total_votes) AS n
-        FROM {sql.greatest(sql.EXPORTED_REVIEWS, "review_id", "total_votes, helpful_votes, star_rating")})
+        FROM {sql.greatest(sql.EXPORTED_REVIEWS, "review_id", _FIGURES)})
     SELECT review_id, unnest(coalesce(n, o)),
         CASE WHEN old.review_id IS NULL THEN 'inserted' WHEN new.review_id IS NULL THEN 'retained'
             WHEN o IS NOT DISTINCT FROM n THEN 'unchanged' ELSE 'updated' END AS change_kind

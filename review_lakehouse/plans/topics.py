@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from review_lakehouse.analytics.quality import audit_partitions
 from review_lakehouse.functions.fields import utf8_text
 from review_lakehouse.layers.bronze import parse_messages
-from review_lakehouse.layers.outbound import publish_reviews
+from review_lakehouse.layers.outbound import publish_reviews, publish_rows
 from review_lakehouse.plans import sql
 from review_lakehouse.plans.dataset import Dataset
 from review_lakehouse.schemas import BRONZE_REVIEW, REVIEW, TOPIC_RECORD
@@ -70,8 +70,8 @@ def publish_keyed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Review ids published under a key for even or odd ratings, with the partition that each one got."""
     data = Dataset(spark, sf_dir)
     topic = FolderTopic(data.lake.exchange("topic"))
-    parity = F.when(F.col("star_rating") % 2 == 0, "new even").otherwise("new odd")
-    topic.publish(data.reviews(), value=F.col("review_id"), key=parity)
+    parity = "if(star_rating % 2 = 0, 'new even', 'new odd')"
+    publish_rows(spark, data.path("bronze_reviews"), topic, value="review_id", key=parity)
     return _published(spark, topic).select("msg_key", "msg_value", "msg_partition")
 
 

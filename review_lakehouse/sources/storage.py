@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from review_lakehouse.session import is_single_machine
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as it knows it."""
@@ -28,6 +30,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(resolved).toString()
 
 
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse a target that is, holds or lies in the source: overwriting it would destroy or alter the input."""
+    one, other = (qualified(spark, path).rstrip("/") + "/" for path in (source, target))
+    if one.startswith(other) or other.startswith(one):
+        raise ValueError(f"the target {target} overlaps the source {source}")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, resolved = _resolve(spark, pattern)
@@ -58,7 +67,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="review-lakehouse-"))
         root = spark.sparkContext.getCheckpointDir()

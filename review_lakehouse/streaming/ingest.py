@@ -22,7 +22,7 @@ def start_bronze(
     spark: SparkSession, topic: Topic, target: str, checkpoint: str, clock: Clock = None, drain: bool = False
 ) -> StreamingQuery:
     """Stream the review topic into the typed, stamped bronze table. No message is dropped or fatal."""
-    return start_append(parse_messages(topic.stream(spark), clock), target, checkpoint, drain)
+    return start_append(parse_messages(topic.stream(spark), clock), target, checkpoint, drain=drain)
 
 
 def start_screened_bronze(
@@ -31,6 +31,7 @@ def start_screened_bronze(
     target: str,
     quarantine: str,
     checkpoint: str,
+    *,
     clock: Clock = None,
     drain: bool = False,
 ) -> list[StreamingQuery]:
@@ -42,16 +43,16 @@ def start_screened_bronze(
     records = diagnose_messages(topic.stream(spark))
     sound = F.col("reason").isNull()
     return [
-        start_append(parse_messages(records.filter(sound), clock), target, f"{checkpoint}/bronze", drain),
-        start_append(records.filter(~sound), quarantine, f"{checkpoint}/quarantine", drain),
+        start_append(parse_messages(records.filter(sound), clock), target, f"{checkpoint}/bronze", drain=drain),
+        start_append(records.filter(~sound), quarantine, f"{checkpoint}/quarantine", drain=drain),
     ]
 
 
 def start_raw(
-    spark: SparkSession, topic: Topic, target: str, checkpoint: str, drain: bool = False
+    spark: SparkSession, topic: Topic, target: str, checkpoint: str, *, drain: bool = False
 ) -> StreamingQuery:
     """Land topic records unparsed. The target can be declared as a table or read as a folder topic."""
-    return start_append(topic.stream(spark), target, checkpoint, drain)
+    return start_append(topic.stream(spark), target, checkpoint, drain=drain)
 
 
 def query_raw_reviews(spark: SparkSession, table: str, location: str) -> DataFrame:
@@ -71,7 +72,7 @@ def query_raw_reviews(spark: SparkSession, table: str, location: str) -> DataFra
 
 
 def start_deduplicated(
-    spark: SparkSession, topic: Topic, target: str, checkpoint: str, drain: bool = False
+    spark: SparkSession, topic: Topic, target: str, checkpoint: str, *, drain: bool = False
 ) -> StreamingQuery:
     """Land one record per distinct message value, however far apart a retrying producer sent its copies.
 
@@ -83,11 +84,11 @@ def start_deduplicated(
     records = topic.stream(spark).filter(F.col("msg_value").isNotNull())
     marked = records.withColumns({"digest": F.unhex(F.sha2("msg_value", 256)), "lane": lane})
     firsts = marked.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
-    return start_append(firsts.select(*records.columns), target, checkpoint, drain)
+    return start_append(firsts.select(*records.columns), target, checkpoint, drain=drain)
 
 
 def start_numbered_batches(
-    spark: SparkSession, topic: Topic, target: str, checkpoint: str, drain: bool = False
+    spark: SparkSession, topic: Topic, target: str, checkpoint: str, *, drain: bool = False
 ) -> StreamingQuery:
     """Land topic records with the number and the ingestion time of the micro-batch that delivered them."""
     table = VersionedTable(spark, target, BATCHED_RECORD)
@@ -96,4 +97,4 @@ def start_numbered_batches(
         table.commit(batch.withColumn("batch_no", F.lit(batch_no).cast("long")), batch_no)
 
     stamped = topic.stream(spark).withColumn("review_timestamp", F.current_timestamp())
-    return start_batches(stamped, append, checkpoint, drain)
+    return start_batches(stamped, append, checkpoint, drain=drain)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from review_lakehouse.functions.fields import split_fields, utf8_text
+from review_lakehouse.functions.fields import field_count, utf8_text
 from review_lakehouse.schemas import DELIVERED_REVIEW, INT, LONG, REVIEW, TIMESTAMP, declare
 from review_lakehouse.sources.tables import tail_table
 from review_lakehouse.sources.topics import Topic
@@ -31,16 +31,16 @@ def start_topic_monitor(
     topic: Topic,
     target: str,
     checkpoint: str,
+    *,
     window: str = "10 minutes",
     slide: str = "5 minutes",
     delay_seconds: int = DELAY_SECONDS,
     drain: bool = False,
 ) -> StreamingQuery:
     """Append the topic's volume and number of malformed messages per sliding window, as each one closes."""
-    field_count = F.size(split_fields(utf8_text("msg_value"), len(REVIEW)))
     measured = topic.stream(spark).select(
         "msg_timestamp",
-        (~field_count.eqNullSafe(len(REVIEW))).alias("malformed"),
+        (~field_count(utf8_text("msg_value")).eqNullSafe(len(REVIEW))).alias("malformed"),
         F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("bytes"),
     )
     windows = (
@@ -53,7 +53,7 @@ def start_topic_monitor(
         )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-    return start_append(windows.select(*TOPIC_WINDOW.names), target, checkpoint, drain)
+    return start_append(windows.select(*TOPIC_WINDOW.names), target, checkpoint, drain=drain)
 
 
 def start_lateness_audit(
@@ -62,6 +62,7 @@ def start_lateness_audit(
     target: str,
     late_rows: str,
     checkpoint: str,
+    *,
     delay_seconds: int = DELAY_SECONDS,
     drain: bool = False,
 ) -> StreamingQuery:
@@ -89,7 +90,7 @@ def start_lateness_audit(
         )
         audit.commit(figures, batch_no)
 
-    return start_batches(tail_table(spark, reviews, DELIVERED_REVIEW), inspect, checkpoint, drain)
+    return start_batches(tail_table(spark, reviews, DELIVERED_REVIEW), inspect, checkpoint, drain=drain)
 
 
 def _stored_watermark(audit: VersionedTable) -> int | None:

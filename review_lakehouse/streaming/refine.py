@@ -1,6 +1,7 @@
 """Streams from bronze to silver to gold, linked only by their folders."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,17 +23,25 @@ CUSTOMER_VIEW = "known_customers"
 
 
 def start_silver(
-    spark: SparkSession, reviews: str, customers: str, target: str, checkpoint: str, drain: bool = False
+    spark: SparkSession,
+    reviews: str,
+    customers: str,
+    target: str,
+    checkpoint: str,
+    *,
+    max_files: int | None = None,
+    drain: bool = False,
 ) -> StreamingQuery:
     """Tail the bronze reviews and append the verified ones, with their customer's attributes, to silver.
 
     The customers are those stored at the start; restart the stream to pick up a newer load. Both inputs
     are left as the views ``incoming_reviews`` and ``known_customers`` for further streams in SQL.
     """
-    tail_table(spark, reviews, BRONZE_REVIEW).createOrReplaceTempView(REVIEW_VIEW)
-    read_current(spark, customers, CUSTOMER).createOrReplaceTempView(CUSTOMER_VIEW)
-    silver = silver_reviews(spark.table(REVIEW_VIEW), spark.table(CUSTOMER_VIEW))
-    return start_append(silver, target, checkpoint, drain)
+    incoming = tail_table(spark, reviews, BRONZE_REVIEW, max_files)
+    known = read_current(spark, customers, CUSTOMER)
+    incoming.createOrReplaceTempView(REVIEW_VIEW)
+    known.createOrReplaceTempView(CUSTOMER_VIEW)
+    return start_append(silver_reviews(incoming, known), target, checkpoint, drain=drain)
 
 
 def _watermarked_silver(spark: SparkSession, source: str, delay_seconds: int) -> DataFrame:
@@ -44,6 +53,7 @@ def start_gold(
     source: str,
     target: str,
     checkpoint: str,
+    *,
     delay_seconds: int = DELAY_SECONDS,
     keys: Sequence[str] = GOLD_KEYS,
     table_format: str = "delta",
@@ -56,7 +66,7 @@ def start_gold(
     installed; the format is never switched silently.
     """
     averages = average_rating_by(_watermarked_silver(spark, source, delay_seconds), keys)
-    return start_append(averages, target, checkpoint, drain, table_format)
+    return start_append(averages, target, checkpoint, drain=drain, table_format=table_format)
 
 
 def start_gold_votes(
@@ -64,13 +74,14 @@ def start_gold_votes(
     source: str,
     target: str,
     checkpoint: str,
+    *,
     delay_seconds: int = DELAY_SECONDS,
     table_format: str = "delta",
     drain: bool = False,
 ) -> StreamingQuery:
     """Tail silver and append the final total of helpful votes per gender and ingestion stamp to gold."""
     totals = helpful_votes_by_gender(_watermarked_silver(spark, source, delay_seconds))
-    return start_append(totals, target, checkpoint, drain, table_format)
+    return start_append(totals, target, checkpoint, drain=drain, table_format=table_format)
 
 
 def start_all_layers(
@@ -89,17 +100,16 @@ def start_all_layers(
     """
     lake = Lake(root)
     bronze, silver, gold = lake.bronze("reviews"), lake.silver("reviews"), lake.gold("fact_review")
+    gold_options = {"delay_seconds": delay_seconds, "table_format": table_format}
     stages = (
-        lambda: start_bronze(spark, topic, bronze, lake.checkpoint("bronze"), clock, drain),
-        lambda: start_silver(spark, bronze, customers, silver, lake.checkpoint("silver"), drain),
-        lambda: start_gold(
-            spark, silver, gold, lake.checkpoint("gold"), delay_seconds, table_format=table_format, drain=drain
-        ),
+        partial(start_bronze, spark, topic, bronze, lake.checkpoint("bronze"), clock=clock),
+        partial(start_silver, spark, bronze, customers, silver, lake.checkpoint("silver")),
+        partial(start_gold, spark, silver, gold, lake.checkpoint("gold"), **gold_options),
     )
     queries = []
     try:
         for start in stages:
-            queries.append(start())
+            queries.append(start(drain=drain))
             if drain:
                 queries[-1].awaitTermination()
     except BaseException:

@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from review_lakehouse.session import default_settings
+from review_lakehouse.session import default_settings, is_single_machine
 from review_lakehouse.sources import storage
 
 # State lives in RocksDB, off the heap, and each micro-batch uploads only what it changed. Counting the
@@ -27,7 +27,7 @@ MOUNTED_CHECKPOINT_SETTINGS = {
 
 
 def start_append(
-    rows: DataFrame, target: str, checkpoint: str, drain: bool, table_format: str = "parquet"
+    rows: DataFrame, target: str, checkpoint: str, *, drain: bool, table_format: str = "parquet"
 ) -> StreamingQuery:
     """Append to a table exactly once. A format whose connector is not installed is an error."""
     writer = rows.writeStream.outputMode("append").format(table_format).option("path", target)
@@ -35,7 +35,7 @@ def start_append(
 
 
 def start_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, drain: bool
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, *, drain: bool
 ) -> StreamingQuery:
     """Pass each micro-batch and its number to ``handle``, which may see the last one again after a crash."""
     return _start(rows, rows.writeStream.foreachBatch(handle), checkpoint, drain)
@@ -55,8 +55,16 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 def _start(rows: DataFrame, writer: DataStreamWriter, checkpoint: str, drain: bool) -> StreamingQuery:
     if drain:
         writer = writer.trigger(availableNow=True)
-    spark = rows.sparkSession
-    mounted = storage.qualified(spark, checkpoint).startswith("file:")
     # A query copies the session's settings when it starts.
-    with default_settings(spark, STATE_SETTINGS | (MOUNTED_CHECKPOINT_SETTINGS if mounted else {})):
+    with default_settings(rows.sparkSession, _stream_settings(rows.sparkSession, checkpoint)):
         return writer.option("checkpointLocation", checkpoint).start()
+
+
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    settings = dict(STATE_SETTINGS)
+    if storage.qualified(spark, checkpoint).startswith("file:"):
+        settings |= MOUNTED_CHECKPOINT_SETTINGS
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and Spark's default would open 200 stores per batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

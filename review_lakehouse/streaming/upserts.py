@@ -41,7 +41,7 @@ _SNAPSHOT_SHARE_TO_FOLD = 0.25
 
 
 def start_dashboard_totals(
-    spark: SparkSession, reviews: str, customers: str, target: str, checkpoint: str, drain: bool = False
+    spark: SparkSession, reviews: str, customers: str, target: str, checkpoint: str, *, drain: bool = False
 ) -> StreamingQuery:
     """Keep silver's totals and mean rating per year, gender and state current as bronze reviews arrive.
 
@@ -69,7 +69,7 @@ def start_dashboard_totals(
 
     # Columns are chosen on the stream, because a micro-batch is opaque to column pruning.
     inputs = tail_table(spark, reviews, BRONZE_REVIEW).select(*DASHBOARD_INPUTS)
-    return start_batches(inputs, upsert, checkpoint, drain)
+    return start_batches(inputs, upsert, checkpoint, drain=drain)
 
 
 class CurrentReviews:
@@ -107,8 +107,8 @@ def _latest_versions(reviews: DataFrame) -> DataFrame:
 
 
 def start_current_reviews(
-    spark: SparkSession, reviews: str, target: str, checkpoint: str, drain: bool = False
+    spark: SparkSession, reviews: str, target: str, checkpoint: str, *, drain: bool = False
 ) -> StreamingQuery:
     """Keep a table of each review's latest version current, from bronze with its re-sent and late rows."""
     versions = tail_table(spark, reviews, BRONZE_REVIEW).select(*CURRENT_REVIEW.names)
-    return start_batches(versions, CurrentReviews(spark, target).upsert, checkpoint, drain)
+    return start_batches(versions, CurrentReviews(spark, target).upsert, checkpoint, drain=drain)

@@ -22,8 +22,8 @@ FLAGS = ["Y"] * 8 + ["N", "N", "y", "Y ", "", None]
 CUSTOMER_IDS = ["hot"] * 15 + [f"c{number}" for number in range(25)] + ["", " ", "C1", "é", None]
 PRODUCT_IDS = ["hit"] * 10 + [f"p{number}" for number in range(16)] + ["", "🎲", "\uff5e", None]
 VOTES = [0, 0, 1, 5, 7, 12, -1, None, 2**31 - 1, -(2**31)]
-PURCHASE_DATES = [date(2022, 2, 28), date(2022, 3, 1), date(2022, 3, 29), date(2022, 12, 31), date(2023, 1, 1)]
-PURCHASE_DATES += [date(2020, 2, 29), date(2023, 12, 31), date(1969, 12, 31), date(1500, 1, 1), date(9999, 12, 31), None]
+PURCHASE_DATES = [date(2022, 2, 28), date(2022, 3, 1), date(2022, 3, 29), date(2022, 12, 31), date(2023, 1, 1), None]
+PURCHASE_DATES += [date(2020, 2, 29), date(2023, 12, 31), date(1969, 12, 31), date(1500, 1, 1), date(9999, 12, 31)]
 BIRTH_DATES = ["1992-02-29", "1982-03-01", "1987-02-30", "2030-01-01", "1990-1-1", " 1990-01-01", "", None]
 
 # Around this time, by the clock in UTC, summer time starts in the United States.
@@ -37,7 +37,8 @@ def write_awkward_tables(folder: Path) -> None:
     reviews += [_review(pick) | {"product_id": "hit", "star_rating": 1} for _ in range(60)]
     customers = [_customer(pick, TEXTS) | {"customer_id": name} for name in sorted(set(CUSTOMER_IDS) - {None})[:-4]]
     customers += [_customer(pick, TEXTS) | {"customer_id": name} for name in [None, "c2", *["c3"] * 24]]
-    scores = [{"player": pick([*TEXTS, "zephlin"]), "game": pick(TEXTS[:5]), "score": pick(NUMBERS)} for _ in range(400)]
+    players = [*TEXTS, "zephlin"]
+    scores = [{"player": pick(players), "game": pick(TEXTS[:5]), "score": pick(NUMBERS)} for _ in range(400)]
     customer_lines = ["\t".join(text or "" for text in _customer(pick, LINE_TEXTS).values()) for _ in range(70)]
     tables = {
         "bronze_reviews": reviews + reviews[:20] + reviews[:1] * 40,
@@ -116,6 +117,6 @@ def _record(pick, number: int) -> dict:
         "topic": pick(["reviews"] * 10 + ["Reviews", "smoke-test"]),
         "msg_partition": pick([0, 0, 1, 2**33]),
         "msg_offset": 2**32 + number * 1_000 + pick(range(1_000)),
-        "msg_timestamp": FIRST_STAMP + timedelta(seconds=5 * number - pick([0, 0, 0, 5, 600]), microseconds=pick([0, 7])),
+        "msg_timestamp": FIRST_STAMP + timedelta(seconds=5 * number - pick([0, 0, 0, 5, 600]) + pick([0, 7e-6])),
         "timestamp_type": 0,
     }

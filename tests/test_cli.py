@@ -34,7 +34,7 @@ def test_a_review_file_travels_through_the_topic_into_declared_tables(spark, pat
     run("derive-customers --source @export --target @people --seed 7 --as-of 2024-01-01")
     run("load-customers --source @people --target @customers")
     run("load-reviews --source @export --target @reviews --clock 2024-03-04T12:00:05")
-    run("publish --source @reviews --topic-folder @topic")
+    run("publish-reviews --source @reviews --topic-folder @topic")
     run("stream-all-layers --topic-folder @topic --customers @customers --root @lake --table-format parquet --drain")
     definitions = run(
         "declare-layers --bronze-reviews @lake/bronze/reviews --bronze-customers @customers"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from review_lakehouse.functions import casts, fields, times
 from review_lakehouse.functions.reviews import plain_text
-from review_lakehouse.schemas import BYTES, DATE, INT, REVIEW, TEXT, TIMESTAMP, declare
+from review_lakehouse.schemas import BYTES, DATE, REVIEW, TEXT, TIMESTAMP, declare
 from review_lakehouse.sources.tables import from_rows
 from tests.support import frame, review, rows_of
 

@@ -155,6 +155,14 @@ def test_reloading_a_year_leaves_the_files_of_the_others(spark, path):
     assert untouched.items() <= data_files(path("years")).items()
 
 
+@pytest.mark.parametrize("target", ["lake/silver", "lake/silver/years", "lake"])
+def test_compaction_refuses_to_overwrite_its_source(spark, path, target):
+    silver = append(spark, path("lake/silver"), SILVER_REVIEW, [review()])
+    with pytest.raises(ValueError, match="overlaps the source"):
+        upkeep.compact_silver(spark, silver, path(target))
+    assert spark.read.parquet(silver).count() == 1
+
+
 def test_reloading_a_year_that_the_source_lacks_is_reported(spark, path):
     upkeep.compact_silver(spark, append(spark, path("full"), SILVER_REVIEW, [review()]), path("years"))
     with pytest.raises(RowCountError, match="expected 0 rows, found 1"):

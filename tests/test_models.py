@@ -161,7 +161,8 @@ def test_each_planted_kind_of_abuse_is_named_and_outscores_honest_accounts(spark
     post("unknown", "p0")
     people = [customer(customer_id=name, customer_name="Twin" if "twin" in name else name) for name in accounts]
 
-    scored = suspicion.suspicious_reviewers(frame(spark, BRONZE_REVIEW, rows + resent), frame(spark, CUSTOMER, people * 2))
+    reviews, customers = frame(spark, BRONZE_REVIEW, rows + resent), frame(spark, CUSTOMER, people * 2)
+    scored = suspicion.suspicious_reviewers(reviews, customers)
     scored = rows_of(scored.select("customer_id", "main_sign", "suspicion_score"))
     assert len(scored) == len(accounts - {"twin1", "unverified"})
     assert {(name.rstrip("0123456789"), sign) for name, sign, _ in scored} == {

@@ -75,12 +75,15 @@ def test_rows_are_numbered_across_slices_and_through_long_ties(spark, many_tasks
     assert slices.agg(F.max("count")).first()[0] < len(values) / 6
 
 
-def test_the_earlier_maximum_is_carried_across_blocks(spark):
+@pytest.mark.parametrize("fold", [max, sum])
+def test_what_came_earlier_is_carried_across_blocks(spark, fold):
     rng = random.Random(6)
-    rows = [(group, position, rng.randrange(900)) for group in (1, 2) for position in rng.sample(range(-99, 400), 150)]
-    expected = [(*row, max((v for g, p, v in rows if g == row[0] and p < row[1]), default=None)) for row in rows]
+    rows = [(group, place, rng.randrange(900)) for group in (1, None) for place in rng.sample(range(-99, 400), 150)]
+    earlier = [[value for group, place, value in rows if group == row[0] and place < row[1]] for row in rows]
+    expected = [(*row, fold(values) if values else None) for row, values in zip(rows, earlier)]
     table = numbers(spark, rows, "group", "position", "value")
-    assert rows_of(ranking.with_earlier_max(table, ["group"], "position", "value", block_bits=3)) == in_order(expected)
+    scanned = ranking.with_earlier(table, fold.__name__, "value", ["group"], "position", block_bits=3)
+    assert rows_of(scanned) == in_order(expected)
 
 
 def test_a_merge_tells_a_row_of_nulls_from_a_missing_row(spark):

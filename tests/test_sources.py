@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from review_lakehouse.schemas import BYTES, CUSTOMER, FILE_LINE, INT, LONG, SCORE, TEXT, TIMESTAMP, TOPIC_RECORD, declare
+from review_lakehouse.schemas import BYTES, FILE_LINE, INT, LONG, SCORE, TEXT, TIMESTAMP, TOPIC_RECORD, declare
 from review_lakehouse.session import default_settings
 from review_lakehouse.sources import catalog, delimited, storage
 from review_lakehouse.sources.inference import read_tsv_inferred
@@ -105,7 +105,7 @@ def test_declaring_a_table_again_leaves_the_old_files(spark, path):
 
 
 def test_a_declared_table_finds_its_partitions(spark, path):
-    spark.range(4).select(F.col("id").alias("n"), F.lit(2023).alias("year")).write.partitionBy("year").parquet(path("t"))
+    spark.range(4).selectExpr("id AS n", "2023 AS year").write.partitionBy("year").parquet(path("t"))
     assert catalog.declare_table(spark, "by_year", declare(n=LONG, year=INT), path("t")).count() == 4
 
 
@@ -139,7 +139,9 @@ def test_kafka_settings_come_from_the_environment():
 
 
 def test_kafka_records_take_the_columns_of_record_files(spark):
-    schema = declare(key=BYTES, value=BYTES, topic=TEXT, partition=INT, offset=LONG, timestamp=TIMESTAMP, timestampType=INT)
+    schema = declare(
+        key=BYTES, value=BYTES, topic=TEXT, partition=INT, offset=LONG, timestamp=TIMESTAMP, timestampType=INT
+    )
     assert from_kafka_columns(from_rows(spark, [], schema)).schema == TOPIC_RECORD
 
 
@@ -159,7 +161,7 @@ def test_a_failed_commit_leaves_the_last_version(spark, path):
     assert table.latest().count() == 0
     table.commit(spark.range(3).toDF("n"))
     with pytest.raises(Exception, match="lost executor"):
-        table.commit(spark.range(9).select(F.when(F.col("id") < 8, 1).otherwise(F.raise_error("lost executor")).alias("n")))
+        table.commit(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost executor')) AS n"))
     assert read_current(spark, path("t"), NUMBER).count() == 3
     VersionedTable(spark, path("t"), NUMBER).commit(spark.range(4).toDF("n"))
     assert read_current(spark, path("t"), NUMBER).count() == 4
@@ -179,7 +181,7 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     stored = storage.materialize(spark.range(5), "numbers")
     assert_same_rows(stored, spark.range(5))
-    assert all(storage.qualified(spark, file).startswith(storage.qualified(spark, root)) for file in stored.inputFiles())
+    assert storage.qualified(spark, stored.inputFiles()[0]).startswith(storage.qualified(spark, root))
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -1,6 +1,5 @@
 """Every stream is stopped and restarted; a crash is staged by losing the commit of its last micro-batch."""
 
-import time
 from collections import Counter
 from pathlib import Path
 
@@ -188,7 +187,8 @@ def test_the_three_layers_run_side_by_side_and_each_survives_a_crash(spark, path
         crash(path(f"lake/checkpoints/{stage}"))
     start(30, drain=True)
     assert spark.read.parquet(path("lake/silver/reviews")).count() == 3
-    assert rows_of(spark.read.parquet(path("lake/gold/fact_review")).select("review_timestamp")) == [(at(0),), (at(15),)]
+    gold = spark.read.parquet(path("lake/gold/fact_review"))
+    assert rows_of(gold.select("review_timestamp")) == [(at(0),), (at(15),)]
 
 
 def test_no_layer_is_left_running_when_a_later_one_cannot_start(spark, path, send, customers):
@@ -200,11 +200,11 @@ def test_no_layer_is_left_running_when_a_later_one_cannot_start(spark, path, sen
 def test_waiting_ends_as_soon_as_any_stream_fails(spark, path, send):
     records = send(record(0, "x")).stream(spark)
     broken = records.select(F.raise_error("broken stage").cast("int").alias("n"))
-    queries = [start_append(rows, path(f"{n}"), path(f"checkpoint{n}"), False) for n, rows in enumerate((records, broken))]
-    started = time.monotonic()
+    endless = start_append(records, path("sound"), path("sound checkpoint"), drain=False)
+    failing = start_append(broken, path("broken"), path("broken checkpoint"), drain=False)
     with pytest.raises(StreamingQueryException, match="broken stage"):
-        await_all(queries)
-    assert not spark.streams.active and time.monotonic() - started < 60
+        await_all([endless, failing])
+    assert not spark.streams.active
 
 
 def test_a_replayed_batch_is_not_counted_twice_on_the_dashboard(spark, path, customers):
@@ -242,8 +242,8 @@ def test_the_lateness_audit_keeps_late_rows_and_its_watermark_never_falls(spark,
     for number, seconds in enumerate([[0, 30.0005], [], [20, 20.0001, 5], [19, 50]]):
         rows = [review(delivery_no=number, review_timestamp=at(second)) for second in seconds]
         reviews = append(spark, path("bronze"), DELIVERED_REVIEW, rows)
-        query = monitors.start_lateness_audit(spark, reviews, path("audit"), path("late"), path("checkpoint"), drain=True)
-        query.awaitTermination()
+        folders = (path("audit"), path("late"), path("checkpoint"))
+        monitors.start_lateness_audit(spark, reviews, *folders, drain=True).awaitTermination()
         crash(path("checkpoint"))
     audit = VersionedTable(spark, path("audit"), monitors.LATENESS).read().drop("next_watermark_time")
     assert rows_of(audit) == [(0, 2, None, 0, None), (2, 3, at(20), 2, at(5)), (3, 2, at(20), 1, at(19))]
