@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from review_lakehouse.functions.fields import row_digest
 from review_lakehouse.functions.reviews import HIGHEST_RATING
 from review_lakehouse.layers.bronze import read_review_export
 from review_lakehouse.schemas import REVIEW
@@ -95,12 +96,9 @@ def purchases_by_date(reviews: DataFrame, for_display: bool = False) -> DataFram
 def distinct_reviews(reviews: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of each distinct review, so their values still repeat.
 
-    The body is most of a review's bytes. Unless it is kept, its SHA-256 digest is shuffled in its place.
+    Reviews are compared by a SHA-256 digest of all their fields, which is shuffled in place of the text.
     """
-    compared = reviews.select(*REVIEW.names)
-    if "review_body" not in keep:
-        compared = compared.withColumn("review_body", F.unhex(F.sha2("review_body", 256)))
-    return compared.distinct().select(*keep)
+    return reviews.select(*keep, row_digest(REVIEW.names)).distinct().select(*keep)
 
 
 def profile(reviews: DataFrame) -> DataFrame:

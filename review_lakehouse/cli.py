@@ -53,6 +53,8 @@ JOBS: dict[str, Callable] = {
     "refresh-reviews": refresh.refresh_reviews,
     "compact-silver": upkeep.compact_silver,
     "backfill-silver": upkeep.backfill_silver,
+    "bucket-customers": silver.bucket_customers,
+    "correct-gold": gold.correct_gold,
     "publish-reviews": outbound.publish_reviews,
     "publish-rows": outbound.publish_rows,
     "inspect-topic": topics.list_records,

@@ -31,6 +31,13 @@ def join_fields(names: Sequence[str]) -> Column:
     return F.array_join(F.array(*(F.col(name).cast("string") for name in names)), TAB, "")
 
 
+def row_digest(names: Sequence[str]) -> Column:
+    """A SHA-256 digest of the named columns. Their lengths go in too, so no two rows read alike."""
+    texts = [F.col(name).cast("string") for name in names]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(TAB, *lengths, *texts), 256))
+
+
 def holds_separator(names: Sequence[str]) -> Column:
     """Whether any of the columns holds a tab or line break, which an unquoted line cannot carry."""
     return F.concat_ws("", *names).rlike(r"[\t\r\n]")

@@ -22,6 +22,35 @@ def helpful_votes_by_gender(silver: DataFrame) -> DataFrame:
     return silver.groupBy("gender", "review_timestamp").agg(F.sum("helpful_votes").alias("total_helpful_votes"))
 
 
+def gold_corrections(gold: DataFrame, silver: DataFrame) -> DataFrame:
+    """The groups that the streamed gold fact lacks or has wrong, because some of their reviews came late.
+
+    ``correction`` is ``missing`` or ``changed``. Groups newer than all of gold are left out: the
+    stream may still be holding them back.
+    """
+    streamed = gold.withColumnRenamed("average_star_rating", "streamed_average").withColumn("streamed", F.lit(True))
+    settled = silver.filter(F.col("review_timestamp") <= gold.agg(F.max("review_timestamp")).scalar())
+    # One aggregation both recomputes each group and pairs it with its gold row, null keys included.
+    paired = (
+        settled.select(*GOLD_KEYS, "star_rating")
+        .unionByName(streamed, allowMissingColumns=True)
+        .groupBy(*GOLD_KEYS)
+        .agg(
+            F.avg("star_rating").alias("average_star_rating"),
+            F.max("streamed_average").alias("streamed_average"),
+            F.when(F.max("streamed"), "changed").otherwise("missing").alias("correction"),
+        )
+    )
+    agrees = F.col("average_star_rating").eqNullSafe(F.col("streamed_average"))
+    return paired.filter((F.col("correction") == "missing") | ~agrees)
+
+
+def correct_gold(spark: SparkSession, gold: str, silver: str, target: str, table_format: str = "delta") -> DataFrame:
+    """Write the corrections that late reviews call for in the append-only gold fact, replacing older ones."""
+    streamed = spark.read.load(gold, table_format)
+    return write_table(gold_corrections(streamed, read_table(spark, silver, SILVER_REVIEW)), target)
+
+
 def backfill_gold(spark: SparkSession, silver: str, target: str, keys: Sequence[str] = GOLD_KEYS) -> DataFrame:
     """Compute the whole gold fact in one batch, including the newest groups that the stream holds back."""
     return write_table(average_rating_by(read_table(spark, silver, SILVER_REVIEW), keys), target)

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from review_lakehouse.functions.reviews import is_verified
 from review_lakehouse.operators.joins import balanced_join
 from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, CUSTOMER_ATTRIBUTES
+from review_lakehouse.sources import storage
+from review_lakehouse.sources.catalog import free_table_name
 from review_lakehouse.sources.tables import read_table, write_table
 from review_lakehouse.sources.versions import read_current
 
@@ -23,7 +25,35 @@ def silver_reviews(reviews: DataFrame, customers: DataFrame) -> DataFrame:
     return enrich(reviews.filter(is_verified()), customers)
 
 
+def read_customers(spark: SparkSession, source: str) -> DataFrame:
+    """The customers of a plain or versioned folder, or of a catalog table given as ``table:NAME``."""
+    if source.startswith("table:"):
+        return spark.table(source.removeprefix("table:")).select(*CUSTOMER.names)
+    return read_current(spark, source, CUSTOMER)
+
+
+def bucket_customers(spark: SparkSession, source: str, table: str, target: str, buckets: int) -> None:
+    """Copy the customers to a catalog table that is bucketed and sorted by id, for use as ``table:NAME``.
+
+    A stream joins every micro-batch to the whole customer table. If that is too large to broadcast, this
+    layout spares it a shuffle each time. A bucket is joined by one task, so cap the batch size.
+    """
+    storage.require_apart(spark, source, target)
+    free_table_name(spark, table)
+    customers = read_current(spark, source, CUSTOMER).repartition(buckets, "customer_id")
+    writer = customers.write.bucketBy(buckets, "customer_id").sortBy("customer_id")
+    writer.saveAsTable(table, "parquet", "overwrite", path=storage.qualified(spark, target))
+
+
+def recovery_inbox(silver: str) -> str:
+    """The folder through which rows are added to a silver table that a stream writes.
+
+    Readers of such a table see only the files in the stream's own log, so the stream has to append them.
+    """
+    return f"{silver.rstrip('/')}_recovered"
+
+
 def build_silver(spark: SparkSession, reviews: str, customers: str, target: str) -> DataFrame:
     """Rebuild the whole silver table from the two bronze tables in one batch."""
-    silver = silver_reviews(read_table(spark, reviews, BRONZE_REVIEW), read_current(spark, customers, CUSTOMER))
+    silver = silver_reviews(read_table(spark, reviews, BRONZE_REVIEW), read_customers(spark, customers))
     return write_table(silver, target)

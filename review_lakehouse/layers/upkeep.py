@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from review_lakehouse.layers.silver import silver_reviews
+from review_lakehouse.layers.silver import read_customers, recovery_inbox, silver_reviews
 from review_lakehouse.operators.joins import lookup_join
 from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, INT, SILVER_REVIEW, declare
 from review_lakehouse.sources import storage
@@ -50,28 +50,30 @@ def append_recovered_reviews(
 ) -> DataFrame:
     """Append to silver the verified reviews whose customer is only in the newer export; return them.
 
-    Reviews that silver already holds are skipped, so a second run adds nothing. Silver may be flat or
-    compacted by year, but not the target of a stream: readers of such a folder see only the files in
-    the stream's own log.
+    Silver may be flat, compacted by year, or written by the silver stream. That stream should have caught
+    up with bronze, and appends the rows in its next micro-batch. Reviews that were recovered before are
+    skipped, so a second run adds nothing.
     """
     spark = reviews.sparkSession
-    if storage.exists(spark, f"{silver}/_spark_metadata"):
-        raise ValueError(f"{silver} is written by a stream; compact it and backfill the compacted table")
-
-    identity = F.struct("customer_id", "review_id", "review_timestamp").alias("identity")
     key = ["customer_id"]
     newcomers = lookup_join(export, customers.select(key).distinct(), key, "left_anti")
     newcomers = storage.materialize(newcomers, "late-customers")
-    stored = read_table(spark, silver, SILVER_REVIEW)
-    stored = lookup_join(stored, newcomers.select(key).distinct(), key, "left_semi")
-    present = storage.materialize(stored.select(identity).distinct(), "present-reviews")
-    candidates = silver_reviews(reviews, newcomers).select("*", identity)
-    missing = lookup_join(candidates, present, ["identity"], "left_anti").drop("identity")
-    recovered = storage.materialize(missing, "recovered-reviews")
-
-    by_year = storage.matching(spark, f"{silver}/purchase_year=*")
+
+    target, stored = silver, read_table(spark, silver, SILVER_REVIEW)
+    if storage.exists(spark, f"{silver}/_spark_metadata"):
+        target = recovery_inbox(silver)
+        stored = stored.unionByName(read_table(spark, target, SILVER_REVIEW))
+
+    # Packed in a struct, a null review id equals itself.
+    identity = F.struct("customer_id", "review_id", "review_timestamp").alias("identity")
+    present = lookup_join(stored, newcomers.select(key).distinct(), key, "left_semi").select(identity).distinct()
+    present = storage.materialize(present, "present-reviews")
+    candidates = storage.materialize(silver_reviews(reviews, newcomers), "lost-reviews")
+    recovered = lookup_join(candidates.select("*", identity), present, ["identity"], "left_anti").drop("identity")
+
+    by_year = storage.matching(spark, f"{target}/purchase_year=*")
     writer = _writer_by_year(recovered, ROWS_PER_FILE) if by_year else recovered.write
-    writer.mode("append").parquet(silver)
+    writer.mode("append").parquet(target)
     return recovered
 
 
@@ -79,7 +81,7 @@ def backfill_silver(spark: SparkSession, reviews: str, customers: str, export: s
     """Recover the verified reviews that silver lost because their customer came only with a later export."""
     return append_recovered_reviews(
         read_table(spark, reviews, BRONZE_REVIEW),
-        read_table(spark, customers, CUSTOMER),
+        read_customers(spark, customers),
         read_tsv(spark, export, CUSTOMER),
         silver,
     )

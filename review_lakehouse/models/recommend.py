@@ -17,9 +17,9 @@ _FALLBACKS_PER_ROW = 10_000
 def recommend_products(reviews: DataFrame, count: int = 10, neighbours: int = 10) -> DataFrame:
     """For each customer, the ``count`` best products that they have not reviewed, or all if there are fewer.
 
-    Each reviewed product votes for its nearest ``neighbours``, by the share of its reviewers who also
-    reviewed them. Popularity breaks ties and fills the remaining places. The work is linear in the
-    number of reviews: no customer is scored against the whole catalogue.
+    The model is each product's exact nearest ``neighbours``. A reviewed product votes for them, by the
+    share of its reviewers who also reviewed them. Every other product scores zero, and popularity breaks
+    ties, so the whole catalogue is ranked for each customer without ever being listed for any.
     """
     links = review_links(reviews)
     popularity = links.groupBy("product_id").agg(F.count("*").alias("reviewers"))

@@ -45,10 +45,25 @@ def stream_late_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 _EARLIER_DELIVERIES = "OVER (ORDER BY delivery_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 STREAM_LATE_DATA_SQL = f"""
-    WITH judged AS (
+    WITH marked AS (
         SELECT *, review_timestamp <= {sql.watermark(f"max(review_timestamp) {_EARLIER_DELIVERIES}")} AS late
         FROM {sql.SILVER})
-    SELECT {sql.GOLD_COLUMNS} FROM {sql.finalised("judged")} WHERE late IS NOT TRUE GROUP BY ALL"""
+    SELECT {sql.GOLD_COLUMNS} FROM {sql.finalised("marked")} WHERE late IS NOT TRUE GROUP BY ALL"""
+
+
+def gold_late_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The groups that the gold stream lost or got wrong through late deliveries, with their true averages."""
+    return gold.gold_corrections(stream_late_data(spark, sf_dir), Dataset(spark, sf_dir).silver())
+
+
+_SAME_GROUP = " AND ".join(f"whole.{key} IS NOT DISTINCT FROM streamed.{key}" for key in GOLD_KEYS)
+GOLD_LATE_CORRECTIONS_SQL = f"""
+    WITH whole AS ({GOLD_FACT_REVIEW_BACKFILL_SQL}), streamed AS ({STREAM_LATE_DATA_SQL})
+    SELECT whole.*, streamed.average_star_rating AS streamed_average,
+        if(streamed.review_timestamp IS NULL, 'missing', 'changed') AS correction
+    FROM whole LEFT JOIN streamed ON {_SAME_GROUP}
+    WHERE whole.review_timestamp <= (SELECT max(review_timestamp) FROM streamed)
+        AND (correction = 'missing' OR whole.average_star_rating IS DISTINCT FROM streamed_average)"""
 
 
 def topic_to_gold_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:

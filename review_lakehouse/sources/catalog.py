@@ -20,11 +20,10 @@ def sql_over_views(spark: SparkSession, query: str, args: dict | None = None, **
     return spark.sql(query, args)
 
 
-def declare_table(spark: SparkSession, name: str, schema: StructType, location: str) -> DataFrame:
-    """Declare ``database.table`` over existing Parquet files and return it, read by name.
+def free_table_name(spark: SparkSession, name: str) -> None:
+    """Create the database of ``database.table`` if it is absent, and drop an older entry of that name.
 
-    The database is created if absent. An older external entry is replaced and its files stay as they
-    are. A managed table is refused, because dropping one deletes its data.
+    The entry's files stay as they are. A managed table is refused, because dropping one deletes its data.
     """
     database, _, _ = name.rpartition(".")
     if database:
@@ -33,6 +32,11 @@ def declare_table(spark: SparkSession, name: str, schema: StructType, location:
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+
+
+def declare_table(spark: SparkSession, name: str, schema: StructType, location: str) -> DataFrame:
+    """Declare an external table over existing Parquet files, in place of any older one, and read it by name."""
+    free_table_name(spark, name)
     partitions = ", ".join(map(quoted, _partition_columns(spark, location)))
     layout = f"PARTITIONED BY ({partitions})" if partitions else ""
     spark.sql(

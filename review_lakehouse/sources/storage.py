@@ -48,6 +48,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(resolved).getLength()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, resolved = _resolve(spark, path)
+    system.mkdirs(resolved)
+
+
 def move(spark: SparkSession, source: str, target: str, modified_ms: int | None = None) -> None:
     """Rename a file or folder to a path that is still free, optionally setting its modification time."""
     system, old = _resolve(spark, source)

@@ -18,6 +18,7 @@ from review_lakehouse.sources.tables import read_table, tail_table
 REVIEW_TOPIC = "reviews"
 DEFAULT_BATCH_RECORDS = 1_000
 
+_RECORDS_PER_TASK = 500_000
 _SCRAM_LOGIN_MODULE = "org.apache.kafka.common.security.scram.ScramLoginModule"
 _TIME_SET_BY_SENDER = 0
 
@@ -63,6 +64,8 @@ class KafkaTopic:
 
     def read_options(self, streaming: bool) -> dict[str, str]:
         options = {**self.connection_options(), "subscribe": self.name, "startingOffsets": "earliest"}
+        # Otherwise one task reads a whole partition, however large it is.
+        options["maxRecordsPerPartition"] = str(_RECORDS_PER_TASK)
         if streaming and self.max_records is not None:
             options["maxOffsetsPerTrigger"] = str(self.max_records)
         return options

@@ -69,7 +69,7 @@ def start_lateness_audit(
     """Count per delivery the reviews that a watermark would drop, and keep them in a folder for replay.
 
     Spark's watermark discards late rows without showing them, so this job follows the same rule by
-    hand: a micro-batch is judged by the latest stamp of those before it. Each audit row also records the
+    hand: a micro-batch is measured against the latest stamp of those before it. Each audit row also records the
     watermark that it leads to, which is how the watermark outlives a restart.
     """
     audit = VersionedTable(spark, target, LATENESS)

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from review_lakehouse.functions.times import Clock
 from review_lakehouse.layers.gold import average_rating_by, helpful_votes_by_gender
 from review_lakehouse.layers.lake import Lake
-from review_lakehouse.layers.silver import silver_reviews
-from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, GOLD_KEYS, SILVER_REVIEW
+from review_lakehouse.layers.silver import read_customers, recovery_inbox, silver_reviews
+from review_lakehouse.schemas import BRONZE_REVIEW, GOLD_KEYS, SILVER_REVIEW
+from review_lakehouse.sources import storage
 from review_lakehouse.sources.tables import tail_table
 from review_lakehouse.sources.topics import Topic
-from review_lakehouse.sources.versions import read_current
 from review_lakehouse.streaming.ingest import start_bronze
 from review_lakehouse.streaming.sinks import start_append
 
@@ -36,12 +36,16 @@ def start_silver(
 
     The customers are those stored at the start; restart the stream to pick up a newer load. Both inputs
     are left as the views ``incoming_reviews`` and ``known_customers`` for further streams in SQL.
+    Reviews that a backfill recovers are appended too.
     """
     incoming = tail_table(spark, reviews, BRONZE_REVIEW, max_files)
-    known = read_current(spark, customers, CUSTOMER)
+    known = read_customers(spark, customers)
     incoming.createOrReplaceTempView(REVIEW_VIEW)
     known.createOrReplaceTempView(CUSTOMER_VIEW)
-    return start_append(silver_reviews(incoming, known), target, checkpoint, drain=drain)
+
+    storage.make_folder(spark, recovery_inbox(target))
+    recovered = tail_table(spark, recovery_inbox(target), SILVER_REVIEW, max_files)
+    return start_append(silver_reviews(incoming, known).unionByName(recovered), target, checkpoint, drain=drain)
 
 
 def _watermarked_silver(spark: SparkSession, source: str, delay_seconds: int) -> DataFrame:

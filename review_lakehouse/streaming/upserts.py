@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from review_lakehouse.functions.fields import filled
-from review_lakehouse.layers.silver import silver_reviews
+from review_lakehouse.layers.silver import read_customers, silver_reviews
 from review_lakehouse.operators.ranking import greatest_per_key
-from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, DOUBLE, INT, LONG, TEXT, TIMESTAMP, declare
+from review_lakehouse.schemas import BRONZE_REVIEW, DOUBLE, INT, LONG, TEXT, TIMESTAMP, declare
 from review_lakehouse.sources.tables import tail_table
-from review_lakehouse.sources.versions import VersionedTable, read_current
+from review_lakehouse.sources.versions import VersionedTable
 from review_lakehouse.streaming.sinks import start_batches
 
 DASHBOARD_INPUTS = ("customer_id", "verified_purchase", "purchase_date", "star_rating")
@@ -49,7 +49,7 @@ def start_dashboard_totals(
     so a replayed batch counts nothing twice. Read the table with ``read_current``.
     """
     table = VersionedTable(spark, target, DASHBOARD_TOTALS)
-    known_customers = read_current(spark, customers, CUSTOMER)
+    known_customers = read_customers(spark, customers)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         additions = silver_reviews(batch, known_customers).select(

@@ -58,6 +58,12 @@ def test_a_review_of_nulls_keeps_all_its_tabs(spark):
     assert rows_of(frame(spark, REVIEW, [{}]).select(fields.join_fields(REVIEW.names))) == [("\t" * 14,)]
 
 
+def test_rows_that_differ_only_in_where_their_text_lies_have_different_digests(spark):
+    rows = [("a\tb", "c"), ("a", "b\tc"), ("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("", "")]
+    table = from_rows(spark, rows * 2, declare(one=TEXT, other=TEXT))
+    assert table.select(fields.row_digest(table.columns)).distinct().count() == len(rows)
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Pacific/Kiritimati"])
 def test_stamps_are_shown_in_utc_whatever_the_zone_of_the_session(spark, configure, zone):
     configure({"spark.sql.session.timeZone": zone})

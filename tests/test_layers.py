@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from review_lakehouse.analytics import explore, reports, scores
 from review_lakehouse.layers import bronze, gold, outbound, personas, refresh, star, upkeep
 from review_lakehouse.layers.lake import run_batch
-from review_lakehouse.layers.silver import build_silver, enrich, silver_reviews
+from review_lakehouse.layers.silver import bucket_customers, build_silver, enrich, read_customers, silver_reviews
 from review_lakehouse.plans.dataset import Dataset
-from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, REVIEW, SILVER_REVIEW, TOPIC_RECORD
+from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, GOLD_FACT, REVIEW, SILVER_REVIEW, TOPIC_RECORD
 from review_lakehouse.sources.tables import RowCountError, read_table
 from review_lakehouse.streaming.refine import start_silver
 from tests.support import (
@@ -22,6 +22,7 @@ from tests.support import (
     data_folder,
     frame,
     line,
+    plan_of,
     record,
     review,
     rows_of,
@@ -78,6 +79,17 @@ def test_gold_can_be_grouped_by_other_columns(spark, path):
     assert rows_of(gold.backfill_gold(spark, silver, path("gold"), keys=["state"])) == [("OH", 2.5)]
 
 
+def test_gold_corrections_cover_lost_and_partial_groups_but_not_open_ones(spark):
+    arrivals = [(0, 5), (0, 2), (1, None), (2, 4), (2, 4), (3, None), (9, 1)]
+    silver = frame(spark, SILVER_REVIEW, [review(review_timestamp=at(s), star_rating=n) for s, n in arrivals])
+    streamed = [review(review_timestamp=at(s), average_star_rating=n) for s, n in ((0, 5.0), (2, 4.0), (3, None))]
+    corrections = gold.gold_corrections(frame(spark, GOLD_FACT, streamed), silver)
+    assert rows_of(corrections.select("review_timestamp", "average_star_rating", "streamed_average", "correction")) == [
+        (at(0), 3.5, 5.0, "changed"),
+        (at(1), None, None, "missing"),
+    ]
+
+
 def test_the_star_weighs_every_rating_the_same(spark, path):
     rows = [review(star_rating=5), *[review(star_rating=1, product_id=None, purchase_date=None)] * 3]
     silver = append(spark, path("silver"), SILVER_REVIEW, [row | customer() for row in rows])
@@ -191,10 +203,24 @@ def test_a_backfill_adds_only_what_silver_lacks(spark, path, late_customer, comp
     assert read_table(spark, silver, SILVER_REVIEW).count() == 4 and files.items() <= data_files(silver).items()
 
 
-def test_a_backfill_refuses_a_folder_where_its_rows_would_be_invisible(spark, path, late_customer):
-    start_silver(spark, *late_customer[:2], path("silver"), path("checkpoint"), drain=True).awaitTermination()
-    with pytest.raises(ValueError, match="written by a stream"):
-        upkeep.backfill_silver(spark, *late_customer, path("silver"))
+def test_a_backfill_reaches_a_silver_table_that_a_stream_writes(spark, path, late_customer):
+    def stream():
+        start_silver(spark, *late_customer[:2], path("silver"), path("checkpoint"), drain=True).awaitTermination()
+        return read_table(spark, path("silver"), SILVER_REVIEW).count()
+
+    def backfill():
+        return upkeep.backfill_silver(spark, *late_customer, path("silver")).count()
+
+    assert [stream(), backfill(), backfill(), stream(), backfill(), stream()] == [1, 3, 0, 4, 0, 4]
+
+
+def test_bucketed_customers_are_joined_without_being_shuffled(spark, path, as_if_large):
+    people = append(spark, path("customers"), CUSTOMER, [customer(customer_id=f"c{n}") for n in range(9)])
+    for _ in range(2):
+        bucket_customers(spark, people, "layouts.customers", path("bucketed"), buckets=8)
+    reviews = frame(spark, BRONZE_REVIEW, [review(customer_id=f"c{n}") for n in range(12)])
+    silver = silver_reviews(reviews, read_customers(spark, "table:layouts.customers"))
+    assert plan_of(silver).count("Exchange") == 1 and silver.count() == 9
 
 
 def test_an_export_sets_aside_what_it_cannot_hold(spark, path):

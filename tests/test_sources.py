@@ -129,6 +129,7 @@ def test_kafka_settings_come_from_the_environment():
         ),
         "subscribe": "reviews",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "500000",
         "maxOffsetsPerTrigger": "1000",
     }
     assert "maxOffsetsPerTrigger" not in topic.read_options(streaming=False)
