@@ -32,7 +32,7 @@ def export_reviews(spark: SparkSession, source: str, target: str, rejects: str)
     """
     reviews = read_table(spark, source, REVIEW)
     unfit = holds_separator([field.name for field in REVIEW if field.dataType == TEXT])
-    write_lines(spread_if_small(reviews.filter(~unfit)).select(join_fields(REVIEW.names)), REVIEW.names, target)
+    write_lines(spread_if_small(reviews).filter(~unfit).select(join_fields(REVIEW.names)), REVIEW.names, target)
     rejected = write_table(reviews.filter(unfit), rejects)
 
     # No review can equal the header, which has words where a review has numbers.

@@ -37,6 +37,7 @@ _TOKEN = rf"\p{{L}}++(?:'\p{{L}}++)?|{_CLAUSE_MARK}"
 # Stop words that carry the meaning of a complaint, and so are kept.
 _NEGATIONS = {"cannot", "no", "nor", "not"}
 
+_SIDES = ("complaints", "others")
 _LEAST_ODDS_RATIO = 3.0
 _LEAST_STANDARD_ERRORS = 3.0
 _PHRASES_PER_THEME = 20
@@ -92,25 +93,32 @@ def _with_content_words(reviews: DataFrame) -> DataFrame:
     return spread_if_small(reviews, TEXT_BYTES_PER_TASK).withColumn("words", words)
 
 
+def _word_pairs(rated: DataFrame) -> DataFrame:
+    """How often each word comes before each other, or last, in complaints and in the other reviews."""
+    words = F.col("words")
+    weight = F.least(F.lit(1.0), F.try_divide(F.lit(_WORDS_PER_VOICE), F.size(words)))
+    neighbours = F.arrays_zip(words, F.slice(words, 2, F.size(words)))
+    occurrences = _with_content_words(rated).withColumns(
+        {
+            "complaints": F.when(F.col("is_complaint"), weight).otherwise(0),
+            "others": F.when(F.col("is_complaint"), 0).otherwise(weight),
+        }
+    )
+    pairs = occurrences.select(*_SIDES, F.inline_outer(neighbours).alias("word", "next_word"))
+    return pairs.groupBy("word", "next_word").agg(*(F.sum(side).alias(side) for side in _SIDES))
+
+
 def _marking_phrases(rated: DataFrame, count: int) -> dict[str, float]:
     """The ``count`` words and pairs of neighbouring words most typical of complaints, by falling strength."""
-    weight = F.least(F.lit(1.0), F.try_divide(F.lit(_WORDS_PER_VOICE), F.size("words")))
-    sides = {"complaints": F.col("is_complaint"), "others": ~F.col("is_complaint")}
-    pairs = (
-        _with_content_words(rated)
-        .select("is_complaint", "words", F.posexplode_outer("words").alias("position", "word"))
-        .groupBy("word", F.get("words", F.col("position") + 1).alias("next_word"))
-        .agg(*(F.sum(F.when(belongs, weight).otherwise(0)).alias(side) for side, belongs in sides.items()))
-    )
-    pairs = materialize(pairs, "word-pairs")
-    sums = [F.sum(side).alias(side) for side in sides]
+    pairs = materialize(_word_pairs(rated), "word-pairs")
+    sums = [F.sum(side).alias(side) for side in _SIDES]
     totals = pairs.agg(*sums).fillna(0).first()
     phrase = F.explode(F.array("word", F.concat("word", F.lit(" "), "next_word")))
     within_clauses = pairs.withColumn("phrase", phrase).filter(~F.col("phrase").rlike(_CLAUSE_MARK))
     phrases = within_clauses.groupBy("phrase").agg(*sums)
 
     # The four cells of a phrase's contingency table, each with half an occurrence added.
-    (a, b), (c, d) = ((F.col(side) + 0.5, totals[side] - F.col(side) + 0.5) for side in sides)
+    (a, b), (c, d) = ((F.col(side) + 0.5, totals[side] - F.col(side) + 0.5) for side in _SIDES)
     odds_ratio = a * d / (b * c)
     strength = F.round(F.log(odds_ratio) / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d), 6)
     marking = phrases.filter((odds_ratio >= _LEAST_ODDS_RATIO) & (strength >= _LEAST_STANDARD_ERRORS))

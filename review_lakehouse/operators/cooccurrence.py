@@ -10,15 +10,19 @@ The width allowed grows at each level of that recursion, so it always ends. Many
 irregular overlaps do not shrink; they are eventually paired up, in tiles of bounded size.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_lakehouse.operators.joins import HotKeys, lookup_join
 from review_lakehouse.operators.ranking import top_per_group
+from review_lakehouse.operators.sizing import shuffle_partitions
 from review_lakehouse.sources.storage import materialize
 
 NARROW_BASKET_ITEMS = 256
 _WIDENING = 4
+_MASK_BITS = 64
 
 
 def top_partners(
@@ -28,36 +32,49 @@ def top_partners(
 
     ``links`` is a stored table of distinct rows of two columns: a basket and an item.
     """
+    return _Search(k, min_shared, narrow_items).solve(links.toDF("basket", "item"), blocks=1)
+
 
-    def solve(members: DataFrame, blocks: int) -> DataFrame:
-        oversized = members.groupBy("basket").count().filter(F.col("count") > blocks * narrow_items)
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    min_shared: int
+    narrow_items: int
+
+    def solve(self, links: DataFrame, blocks: int) -> DataFrame:
+        """One level of the recursion, at which a basket is narrow up to ``blocks`` times the basic width."""
+        oversized = links.groupBy("basket").count().filter(F.col("count") > blocks * self.narrow_items)
         wide_baskets = materialize(oversized.select("basket"), "wide-baskets")
-        if wide_baskets.isEmpty():
-            candidates = _both_ways(_pair_counts(members, blocks))
+        first_wide = [row.basket for row in wide_baskets.take(_MASK_BITS + 1)]
+        if not first_wide:
+            return self._best(_both_ways(_pair_counts(links, blocks)))
+
+        wide = materialize(lookup_join(links, wide_baskets, ["basket"], "left_semi"), "wide-links")
+        pairs = _pair_counts(lookup_join(links, wide_baskets, ["basket"], "left_anti"), blocks)
+        hot_items = HotKeys.find(links, ["item"])
+        if len(first_wide) <= _MASK_BITS:
+            classes = materialize(_mask_classes(wide, first_wide), "classes")
+            pairs = _add_by_masks(pairs, classes, hot_items)
         else:
-            narrow = lookup_join(members, wide_baskets, ["basket"], "left_anti")
-            wide = materialize(lookup_join(members, wide_baskets, ["basket"], "left_semi"), "wide-links")
-            classes = materialize(_classes(wide), "classes")
-            delegates = materialize(top_per_group(classes, ["class"], ["item"], k + 1), "delegates")
-            reduced = materialize(lookup_join(wide, delegates, ["item"], "left_semi"), "reduced-links")
-            through_wide = _inherited_partners(classes, delegates, solve(reduced, blocks * _WIDENING))
-            through_narrow = _with_wide_baskets(_pair_counts(narrow, blocks), wide, classes, members)
-            # A pair found both ways has its full count on the narrow side.
-            candidates = (
-                _both_ways(through_narrow.filter(F.col("shared") >= min_shared))
-                .unionByName(through_wide)
-                .groupBy("item", "partner")
-                .agg(F.max("shared").alias("shared"))
-            )
-        eligible = candidates.filter(F.col("shared") >= min_shared)
-        ranked = top_per_group(eligible, ["item"], [F.desc("shared"), "partner"], k)
-        return ranked.select("item", "place", "partner", "shared")
+            classes = materialize(_digest_classes(wide), "classes")
+            pairs = _add_by_walking(pairs, classes, wide, hot_items)
 
-    return solve(links.toDF("basket", "item"), blocks=1)
+        delegates = materialize(top_per_group(classes, ["class"], ["item"], self.k + 1), "delegates")
+        reduced = materialize(lookup_join(wide, delegates, ["item"], "left_semi"), "reduced-links")
+        inherited = _inherited_partners(classes, delegates, self.solve(reduced, blocks * _WIDENING))
 
+        # A pair found both ways has its full count on the narrow side.
+        candidates = self._best(_both_ways(pairs)).drop("place").unionByName(inherited)
+        return self._best(candidates.groupBy("item", "partner").agg(F.max("shared").alias("shared")))
+
+    def _best(self, candidates: DataFrame) -> DataFrame:
+        eligible = candidates.filter(F.col("shared") >= self.min_shared)
+        ranked = top_per_group(eligible, ["item"], [F.desc("shared"), "partner"], self.k)
+        return ranked.select("item", "place", "partner", "shared")
 
-def _pair_counts(members: DataFrame, blocks: int) -> DataFrame:
-    """Shared baskets per pair with ``item < partner``, for baskets of at most ``blocks`` narrow widths.
+
+def _pair_counts(links: DataFrame, blocks: int) -> DataFrame:
+    """Shared baskets per pair with ``item < partner``, for baskets of at most ``blocks`` basic widths.
 
     Items are hashed into blocks. A tile holds the items of one basket from two blocks and yields only
     the pairs that span just those, so every pair comes from exactly one tile.
@@ -70,8 +87,11 @@ def _pair_counts(members: DataFrame, blocks: int) -> DataFrame:
         return F.least(first, second).cast("long") * blocks + F.greatest(first, second)
 
     tiles = (
-        members.withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .groupBy("basket", tile(block("item"), F.col("facing")).alias("tile"))
+        links.withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .select("basket", "item", tile(block("item"), F.col("facing")).alias("tile"))
+        # The count is fixed because adaptive execution sizes tasks by their input, which is small here.
+        .repartition(shuffle_partitions(links), "basket", "tile")
+        .groupBy("basket", "tile")
         .agg(F.collect_list("item").alias("items"))
     )
     return (
@@ -88,28 +108,37 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("item", "partner"), mirrored)), "shared")
 
 
-def _classes(wide: DataFrame) -> DataFrame:
-    """Per item, its number of wide baskets and a 128-bit digest of that set of baskets."""
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("left", "right")))
-    return wide.groupBy("item").agg(F.count("*").alias("baskets"), digest.alias("class"))
+def _mask_classes(wide: DataFrame, baskets: list) -> DataFrame:
+    """Per item, its number of wide baskets and, as its class, one bit for each of them."""
+    bit = F.array_position(F.lit(baskets), F.col("basket")).cast("int") - 1
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    return wide.groupBy("item").agg(F.count("*").alias("baskets"), mask.alias("class"))
 
 
-def _inherited_partners(classes: DataFrame, delegates: DataFrame, solved: DataFrame) -> DataFrame:
-    """Offer every item the first item of its class, and that item's partners through wide baskets."""
-    leaders = delegates.filter(F.col("place") == 1)
-    offers = leaders.select("class", F.col("item").alias("partner"), F.col("baskets").alias("shared"))
-    offers = offers.unionByName(leaders.join(solved, "item").select(*offers.columns))
-    inherited = lookup_join(classes, materialize(offers, "offers"), ["class"])
-    return inherited.filter(F.col("item") != F.col("partner")).select("item", "partner", "shared")
+def _digest_classes(wide: DataFrame) -> DataFrame:
+    """Per item, its number of wide baskets and, as its class, a 128-bit digest of them."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("left", "right")]
+    return wide.groupBy("item").agg(F.count("*").alias("baskets"), F.struct(*halves).alias("class"))
 
 
-def _with_wide_baskets(pairs: DataFrame, wide: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
+def _at_both_ends(pairs: DataFrame, classes: DataFrame, column: str, hot_items: HotKeys, how: str) -> DataFrame:
+    """Add a column of ``classes`` as ``item_<column>`` and ``partner_<column>``."""
+    for end in ("item", "partner"):
+        pairs = hot_items.join(pairs, classes.select("item", column).toDF(end, f"{end}_{column}"), [end], how)
+    return pairs
+
+
+def _add_by_masks(pairs: DataFrame, classes: DataFrame, hot_items: HotKeys) -> DataFrame:
+    """Add the wide baskets that each pair shares, when there are few enough for a bit mask."""
+    common = F.coalesce(F.bit_count(F.col("item_class").bitwiseAND(F.col("partner_class"))), F.lit(0))
+    masked = _at_both_ends(pairs, classes, "class", hot_items, "left")
+    return masked.select("item", "partner", (F.col("shared") + common).alias("shared"))
+
+
+def _add_by_walking(pairs: DataFrame, classes: DataFrame, wide: DataFrame, hot_items: HotKeys) -> DataFrame:
     """Add the wide baskets that each pair shares, by walking those of the end that has fewer."""
-    hot_items = HotKeys.find(members, ["item"])
     pairs = materialize(pairs, "pairs")
-    sized = pairs
-    for end in ("item", "partner"):
-        sized = hot_items.join(sized, classes.select("item", "baskets").toDF(end, f"{end}_baskets"), [end])
+    sized = _at_both_ends(pairs, classes, "baskets", hot_items, "inner")
     ends = F.array("item", "partner")
     ends = F.when(F.col("item_baskets") <= F.col("partner_baskets"), ends).otherwise(F.reverse(ends))
     probes = sized.select("item", "partner", ends[0].alias("walked"), ends[1].alias("sought"))
@@ -117,3 +146,12 @@ def _with_wide_baskets(pairs: DataFrame, wide: DataFrame, classes: DataFrame, me
     found = walked.join(wide.withColumnRenamed("item", "sought"), ["basket", "sought"], "left_semi")
     counted = pairs.unionByName(found.select("item", "partner", F.lit(1).alias("shared")))
     return counted.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
+
+
+def _inherited_partners(classes: DataFrame, delegates: DataFrame, solved: DataFrame) -> DataFrame:
+    """Offer every item the first item of its class, and that item's partners through wide baskets."""
+    leaders = delegates.filter(F.col("place") == 1)
+    offers = leaders.select("class", F.col("item").alias("partner"), F.col("baskets").alias("shared"))
+    offers = offers.unionByName(leaders.join(solved, "item").select(*offers.columns))
+    inherited = lookup_join(classes, materialize(offers, "offers"), ["class"])
+    return inherited.filter(F.col("item") != F.col("partner")).select("item", "partner", "shared")

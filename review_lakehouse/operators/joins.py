@@ -6,14 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from review_lakehouse.operators.sizing import fits_in_broadcast
+from review_lakehouse.operators.sizing import fits_in_broadcast, shuffle_partitions
 
 # Session setting: the number of rows from which a join key is split over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.reviewLakehouse.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 200_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# Any further key holds under 0.05% of the rows.
 _MOST_HOT_KEYS = 2_000
+# Lanes are hashed to partitions, so it takes several each to fill them evenly.
+_LANES_PER_PARTITION = 4
 _LANE = "_lane"
 
 
@@ -33,13 +36,12 @@ class HotKeys:
     @classmethod
     def find(cls, facts: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Count a sample of the key columns. Null is a key too, since outer joins have to carry it."""
-        settings = facts.sparkSession.conf
-        hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+        hot_rows = int(facts.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
         counts = facts.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
         heaviest = counts.filter(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
         hashes = tuple(row.hash for row in heaviest.take(_MOST_HOT_KEYS))
-        return cls(hashes, lanes=4 * int(settings.get("spark.sql.shuffle.partitions")))
+        return cls(hashes, lanes=_LANES_PER_PARTITION * shuffle_partitions(facts))
 
     def join_keys(self, keys: Sequence[str]) -> list[str]:
         return [*keys, _LANE] if self.hashes else list(keys)
@@ -59,6 +61,8 @@ class HotKeys:
         return dimension.withColumn(_LANE, F.explode(F.sequence(F.lit(0), last_lane)))
 
     def join(self, facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
+            raise TypeError(f"{', '.join(keys)} must have the same type on both sides, or their hashes differ")
         joined = self.split(facts, keys).join(self.replicate(dimension, keys), self.join_keys(keys), how)
         return joined.drop(_LANE)
 

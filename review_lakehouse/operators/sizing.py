@@ -5,14 +5,21 @@ Materialize anything else before asking.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _MEBIBYTE = 1 << 20
-_LARGEST_SPREAD_INPUT = 96 * _MEBIBYTE
+_LARGEST_SPREAD_INPUT = 256 * _MEBIBYTE
+# A shuffle pays for itself if it puts this many times as many cores to work.
+_LEAST_GAIN = 3
 
 # Splitting text into words is costly enough to be worth a task for this little input.
 TEXT_BYTES_PER_TASK = _MEBIBYTE // 8
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -23,12 +30,15 @@ def fits_in_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread_if_small(frame: DataFrame, bytes_per_task: int = _MEBIBYTE) -> DataFrame:
-    """Share a small input among the cores ahead of costly work per row.
+def spread_if_small(frame: DataFrame, bytes_per_task: int = 2 * _MEBIBYTE) -> DataFrame:
+    """Share a small input among the cores ahead of costly work per row, if most would otherwise idle.
 
-    A small table is often a single row group, which only one task can read. A large one already has
-    enough splits and is not shuffled.
+    A small table is often a single row group, which only one task can read. A large one has enough
+    splits, and is neither probed nor shuffled.
     """
     size = estimated_bytes(frame)
     tasks = min(frame.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
-    return frame.repartition(tasks) if tasks > 1 and size <= _LARGEST_SPREAD_INPUT else frame
+    if tasks < _LEAST_GAIN or size > _LARGEST_SPREAD_INPUT:
+        return frame
+    busy_tasks = frame.select(F.spark_partition_id()).distinct().count()
+    return frame.repartition(tasks) if busy_tasks * _LEAST_GAIN <= tasks else frame

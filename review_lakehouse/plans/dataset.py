@@ -69,7 +69,8 @@ class Dataset:
     def store_silver(self, *columns: str) -> str:
         """Write silver, or just some of its columns, to the lake; return the folder."""
         folder = self.lake.silver("reviews")
-        self.silver().select(*columns or "*").write.parquet(folder)
+        silver = silver_reviews(spread_if_small(self.reviews()), self.customers())
+        silver.select(*columns or silver.columns).write.parquet(folder)
         return folder
 
     def exported_reviews(self) -> DataFrame:

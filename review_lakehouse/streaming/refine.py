@@ -93,6 +93,7 @@ def start_all_layers(
     topic: Topic,
     customers: str,
     root: str,
+    *,
     clock: Clock = None,
     delay_seconds: int = DELAY_SECONDS,
     table_format: str = "delta",

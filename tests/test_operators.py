@@ -12,6 +12,7 @@ from review_lakehouse.operators.components import connected_components
 from review_lakehouse.operators.joins import balanced_join, lookup_join
 from review_lakehouse.operators.merge import merge_by_key
 from review_lakehouse.operators.sampling import sample_per_group
+from review_lakehouse.operators.sizing import spread_if_small
 from review_lakehouse.schemas import LONG, TEXT, declare
 from review_lakehouse.sources.storage import materialize
 from review_lakehouse.sources.tables import from_rows
@@ -53,6 +54,11 @@ def test_hot_keys_on_both_sides_do_not_change_a_join(spark, as_if_large, how):
     assert_same_rows(balanced_join(facts, other, ["key"], how), facts.join(other, "key", how))
 
 
+def test_keys_of_different_types_are_refused_rather_than_lost(spark, as_if_large):
+    with pytest.raises(TypeError, match="same type"):
+        lookup_join(a_third_on_one_key(spark, 0), spark.range(9).selectExpr("int(id) AS key"), ["key"])
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_a_key_with_a_third_of_the_facts_is_spread_over_tasks(spark, many_tasks, hot_key):
     facts, dimension = a_third_on_one_key(spark, hot_key), spark.range(6_000).toDF("key")
@@ -65,6 +71,14 @@ def test_a_key_with_a_third_of_the_other_side_is_spread_over_tasks(spark, many_t
     assert largest_task_share(joined) < 0.1
 
 
+@pytest.mark.parametrize(("files", "shuffled"), [(1, True), (16, False)])
+def test_a_small_table_is_spread_only_if_few_tasks_can_read_it(spark, files, shuffled):
+    if not 3 <= spark.sparkContext.defaultParallelism <= 16:
+        pytest.skip("needs a few cores")
+    stored = materialize(spark.range(10_000, numPartitions=files), "numbers")
+    assert ("Exchange" in plan_of(spread_if_small(stored, bytes_per_task=100))) == shuffled
+
+
 def test_rows_are_numbered_across_slices_and_through_long_ties(spark, many_tasks):
     rng = random.Random(5)
     values = [rng.choice([None, 7, rng.randrange(500)]) for _ in range(2_000)]
@@ -142,11 +156,13 @@ def links_of(spark, baskets: list[set]):
     return from_rows(spark, rows, declare(basket=TEXT, item=LONG))
 
 
-@pytest.mark.parametrize(("seed", "k", "min_shared"), [(1, 3, 2), (2, 1, 2), (3, 2, 1)])
-def test_top_partners_are_exact_with_baskets_of_every_width(spark, as_if_large, configure, seed, k, min_shared):
+@pytest.mark.parametrize(("more_wide", "k", "min_shared"), [(0, 3, 2), (0, 2, 1), (57, 1, 2), (58, 3, 2)])
+def test_top_partners_are_exact_with_baskets_of_every_width(spark, as_if_large, configure, more_wide, k, min_shared):
     configure({"spark.sql.shuffle.partitions": "2"})
-    rng = random.Random(seed)
-    baskets = [set(rng.sample(range(90), size)) for size in [1, 2, 3, 4, 5] * 20 + [8, 12, 15, 19, 60, 70, 90]]
+    rng = random.Random(k)
+    # 64 wide baskets just fit a bit mask, and 65 do not.
+    sizes = [1, 2, 3, 4, 5] * 20 + [8, 12, 15, 19, 60, 70, 90] + [6] * more_wide
+    baskets = [set(rng.sample(range(90), size)) for size in sizes]
     found = cooccurrence.top_partners(links_of(spark, baskets), k, min_shared, narrow_items=5)
     assert rows_of(found) == brute_force_partners(baskets, k, min_shared)
 
