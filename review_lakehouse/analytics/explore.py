@@ -20,6 +20,7 @@ PROFILED_COLUMNS = (
     "helpful_votes",
     "purchase_date",
 )
+# The headings under which the purchases per date are shown.
 DISPLAY_HEADINGS = {"purchase_date": "date", "purchase_count": "# of purchases"}
 
 _PROFILE_QUERY = """

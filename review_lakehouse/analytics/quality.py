@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from review_lakehouse.analytics.reports import group_by_each
 from review_lakehouse.functions.casts import convert
 from review_lakehouse.functions.fields import filled
 from review_lakehouse.functions.reviews import HIGHEST_RATING, LOWEST_RATING, has_valid_rating, is_verified
 from review_lakehouse.functions.times import utc_date
+from review_lakehouse.operators.grouping import group_by_each
 from review_lakehouse.operators.ranking import top_per_group, with_earlier
 from review_lakehouse.schemas import REVIEW, TEXT
 
@@ -19,7 +19,7 @@ SILVER_CHECK_FIELDS = (*BRONZE_CHECK_FIELDS, "customer_name", "gender", "city",
 
 def commonest_values(layer: DataFrame, fields: Sequence[str], count: int = 10) -> DataFrame:
     """The commonest values of each field as text, for a spot check of a layer. Null is a value."""
-    counts = group_by_each(layer, {name: F.col(name) for name in fields}, F.count("*").alias("row_count"))
+    counts = group_by_each(layer, {name: F.col(name) for name in fields}, {"row_count": F.count("*")})
     top = top_per_group(counts, ["field_name"], [F.desc("row_count"), F.asc_nulls_last("field_value")], count)
     return top.select("field_name", "place", "field_value", "row_count")
 

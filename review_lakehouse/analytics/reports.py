@@ -1,16 +1,15 @@
 """Dashboard reports. Every mean is taken over single ratings, never over other means."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_lakehouse.functions.casts import to_iso_date
 from review_lakehouse.functions.fields import filled
 from review_lakehouse.functions.reviews import has_valid_rating, is_free_sample, is_verified
-from review_lakehouse.functions.times import EXACT_FORMAT, completed_years, format_utc
+from review_lakehouse.functions.times import completed_years
+from review_lakehouse.operators.grouping import group_by_each
 from review_lakehouse.operators.ranking import top_per_group
-from review_lakehouse.schemas import INT, TEXT, TIMESTAMP, declare
+from review_lakehouse.schemas import INT, TEXT, declare
 from review_lakehouse.sources.tables import from_rows
 
 RATING_LABELS = ((1, "1 star"), (2, "2 stars"), (3, "3 stars"), (4, "4 stars"), (5, "5 stars"))
@@ -30,6 +29,7 @@ def _state_code() -> Column:
 
 
 def reviews_by_year(silver: DataFrame) -> DataFrame:
+    """The total of reviews per purchase year; those without a date form one row."""
     return silver.groupBy(F.year("purchase_date").alias("purchase_year")).agg(_total())
 
 
@@ -40,26 +40,16 @@ def reviews_by_gender(silver: DataFrame) -> DataFrame:
 
 
 def average_rating_by_state(silver: DataFrame) -> DataFrame:
+    """The number and mean of ratings per state, labelled for a map."""
     rating_count = F.count("star_rating").alias("rating_count")
     return silver.groupBy(_state_code().alias("state_code")).agg(rating_count, _mean())
 
 
-def group_by_each(frame: DataFrame, keys: Mapping[str, Column], *measures: Column) -> DataFrame:
-    """Aggregate by each key on its own, in one scan: ``field_name``, ``field_value`` as text, the measures."""
-    keyed = frame.withColumns(dict(keys))
-    field_name = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in keys))
-    grouped = keyed.groupingSets([[name] for name in keys], *keys).agg(field_name.alias("field_name"), *measures)
-    texts = [
-        format_utc(F.col(name), EXACT_FORMAT) if keyed.schema[name].dataType == TIMESTAMP else F.col(name).cast(TEXT)
-        for name in keys
-    ]
-    return grouped.select("field_name", F.coalesce(*texts).alias("field_value"), *grouped.columns[len(keys) + 1 :])
-
-
 def dashboard(silver: DataFrame) -> DataFrame:
     """The year, gender and state reports in one table, as ``report`` and ``label``."""
     reports = {"year": F.year("purchase_date"), "gender": F.col("gender"), "state": _state_code()}
-    totals = group_by_each(silver, reports, _total(), _mean())
+    measures = {"total_reviews": F.count("*"), "average_star_rating": F.avg("star_rating")}
+    totals = group_by_each(silver, reports, measures)
     return totals.withColumnsRenamed({"field_name": "report", "field_value": "label"})
 
 

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from review_lakehouse.analytics import explore
 from review_lakehouse.functions.times import Clock
-from review_lakehouse.layers import bronze, gold, lake, outbound, personas, refresh, silver, star, upkeep
+from review_lakehouse.jobs import batch, outbound, personas, refresh, upkeep
+from review_lakehouse.layers import bronze, gold, silver, star
 from review_lakehouse.plans.discovery import all_queries
 from review_lakehouse.session import build_session
 from review_lakehouse.sources import catalog, inference, topics
@@ -47,7 +48,7 @@ JOBS: dict[str, Callable] = {
     "build-silver": silver.build_silver,
     "backfill-gold": gold.backfill_gold,
     "build-star": star.build_star,
-    "run-batch": lake.run_batch,
+    "run-batch": batch.run_batch,
     "declare-layers": catalog.declare_layers,
     "refresh-customers": refresh.refresh_customers,
     "refresh-reviews": refresh.refresh_reviews,

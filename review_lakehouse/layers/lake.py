@@ -1,15 +1,7 @@
-"""The standard folders of a lakehouse, and the batch run through all its layers."""
+"""The standard folders of a lakehouse."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-
-from review_lakehouse.analytics.reports import dashboard
-from review_lakehouse.functions.times import Clock
-from review_lakehouse.layers.bronze import load_customers, load_reviews
-from review_lakehouse.layers.silver import build_silver
-from review_lakehouse.sources.tables import write_table
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -32,15 +24,3 @@ class Lake:
     def exchange(self, name: str) -> str:
         """A folder for files on their way in or out."""
         return f"{self.root}/exchange/{name}"
-
-
-def run_batch(
-    spark: SparkSession, review_export: str, customer_export: str, root: str, clock: Clock = None
-) -> DataFrame:
-    """Go from the two TSV exports through bronze and silver to the dashboard, replacing each table."""
-    lake = Lake(root)
-    reviews, customers = lake.bronze("reviews_static"), lake.bronze("customers")
-    load_reviews(spark, review_export, reviews, clock)
-    load_customers(spark, customer_export, customers)
-    silver = build_silver(spark, reviews, customers, lake.silver("reviews_static"))
-    return write_table(dashboard(silver), lake.gold("dashboard"))

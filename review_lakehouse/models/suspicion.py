@@ -59,17 +59,23 @@ def suspicious_reviewers(reviews: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _latest_versions(reviews: DataFrame) -> DataFrame:
-    """One narrow row per review, with a hash in place of its body."""
+    """One narrow row per review, from its latest verified version if any, with a hash for its body."""
     body = F.lower(F.replace("review_body", F.lit(" ")))
-    narrow = reviews.filter(filled("customer_id", "review_id")).withColumns(
-        {
-            "body_hash": F.when(F.length("review_body") >= _SHORTEST_TELLING_BODY, F.xxhash64(body)),
-            "product_id": F.when(filled("product_id"), F.col("product_id")),
-            "star_rating": F.when(has_valid_rating(), F.col("star_rating")),
-        }
+    # A review without an id is known by what was bought and when.
+    purchase = F.array("product_id", F.col("purchase_date").cast("string"))
+    narrow = reviews.filter(filled("customer_id")).select(
+        "customer_id",
+        F.when(filled("review_id"), F.array("review_id")).otherwise(purchase).alias("review"),
+        is_verified().alias("verified"),
+        "review_timestamp",
+        F.when(filled("product_id"), F.col("product_id")).alias("product_id"),
+        F.when(has_valid_rating(), F.col("star_rating")).alias("star_rating"),
+        "purchase_date",
+        "verified_purchase",
+        F.when(F.length("review_body") >= _SHORTEST_TELLING_BODY, F.xxhash64(body)).alias("body_hash"),
     )
-    details = ["review_timestamp", "product_id", "star_rating", "purchase_date", "verified_purchase", "body_hash"]
-    return greatest_per_key(narrow, ["customer_id", "review_id"], details).drop("review_id", "review_timestamp")
+    keys = ["customer_id", "review"]
+    return greatest_per_key(narrow, keys, narrow.drop(*keys).columns).drop("review", "verified", "review_timestamp")
 
 
 def _count_signs(latest: DataFrame) -> DataFrame:

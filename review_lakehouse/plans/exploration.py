@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from review_lakehouse.analytics import explore, sketches
 from review_lakehouse.functions.reviews import HIGHEST_RATING, is_verified
 from review_lakehouse.functions.times import DAY_FORMAT, MINUTE_FORMAT, format_utc
-from review_lakehouse.layers.outbound import extract_sample
+from review_lakehouse.jobs.outbound import extract_sample
 from review_lakehouse.plans import sql
 from review_lakehouse.plans.dataset import Dataset
 

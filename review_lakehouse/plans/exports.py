@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from review_lakehouse.analytics.explore import explore_export
-from review_lakehouse.layers import bronze, outbound, personas, refresh
-from review_lakehouse.layers.lake import run_batch
+from review_lakehouse.jobs import outbound, personas, refresh
+from review_lakehouse.jobs.batch import run_batch
+from review_lakehouse.layers import bronze
 from review_lakehouse.plans import sql
 from review_lakehouse.plans.dataset import Dataset
 from review_lakehouse.schemas import REVIEW

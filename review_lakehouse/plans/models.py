@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_lakehouse.models import recommend, regression, segments, suspicion, themes
+from review_lakehouse.plans import sql
 from review_lakehouse.plans.dataset import Dataset
 
 LEARN_BEFORE = date(2023, 1, 1)
@@ -54,7 +55,17 @@ def complaint_themes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return themes.complaint_themes(Dataset(spark, sf_dir).reviews())
 
 
+COMPLAINTS_SQL = """
+    SELECT product_category, count(*) AS complaint_count FROM bronze_reviews WHERE star_rating IN (1, 2) GROUP BY 1"""
+
+
 def suspicious_reviewers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each account in silver, scored for signs of fake or coordinated reviewing."""
     data = Dataset(spark, sf_dir)
     return suspicion.suspicious_reviewers(data.reviews(), data.customers())
+
+
+VERIFIED_REVIEW_COUNTS_SQL = f"""
+    SELECT customer_id, count(DISTINCT CASE WHEN review_id <> '' THEN [review_id]
+        ELSE [product_id, purchase_date::VARCHAR] END) AS review_count
+    FROM {sql.SILVER} WHERE customer_id <> '' GROUP BY 1"""

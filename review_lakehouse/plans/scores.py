@@ -4,7 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from review_lakehouse.analytics import scores
-from review_lakehouse.layers.outbound import csv_to_json, csv_to_parquet
+from review_lakehouse.jobs.outbound import csv_to_json, csv_to_parquet
 from review_lakehouse.plans import sql
 from review_lakehouse.plans.dataset import Dataset
 

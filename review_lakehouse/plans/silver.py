@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from review_lakehouse.jobs.upkeep import append_recovered_reviews, compact_silver
 from review_lakehouse.layers.silver import enrich
-from review_lakehouse.layers.upkeep import append_recovered_reviews, compact_silver
 from review_lakehouse.plans import sql
 from review_lakehouse.plans.dataset import Dataset
 from review_lakehouse.schemas import SILVER_REVIEW

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from review_lakehouse.analytics.quality import audit_partitions
 from review_lakehouse.functions.fields import utf8_text
+from review_lakehouse.jobs.outbound import publish_reviews, publish_rows
 from review_lakehouse.layers.bronze import parse_messages
-from review_lakehouse.layers.outbound import publish_reviews, publish_rows
 from review_lakehouse.plans import sql
 from review_lakehouse.plans.dataset import Dataset
 from review_lakehouse.schemas import BRONZE_REVIEW, REVIEW, TOPIC_RECORD

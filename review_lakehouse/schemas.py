@@ -32,6 +32,7 @@ def as_text(schema: StructType) -> StructType:
     return declare(**dict.fromkeys(schema.names, TEXT))
 
 
+# The fields of a review, in an export file or a message.
 REVIEW = declare(
     marketplace=TEXT,
     customer_id=TEXT,
@@ -50,9 +51,8 @@ REVIEW = declare(
     purchase_date=DATE,
 )
 
-CUSTOMER = declare(
-    customer_id=TEXT, customer_name=TEXT, gender=TEXT, date_of_birth=TEXT, city=TEXT, state=TEXT
-)
+# The fields of a customer. The birth date is kept as the text that was delivered.
+CUSTOMER = declare(customer_id=TEXT, customer_name=TEXT, gender=TEXT, date_of_birth=TEXT, city=TEXT, state=TEXT)
 CUSTOMER_ATTRIBUTES = tuple(CUSTOMER.names[1:])
 
 # review_timestamp is the time of ingestion, not the time at which the review was written.
@@ -63,6 +63,7 @@ DELIVERED_REVIEW = declare(*BRONZE_REVIEW, delivery_no=INT)
 
 SILVER_REVIEW = declare(*BRONZE_REVIEW, *CUSTOMER[1:])
 
+# The columns by which the gold fact is grouped.
 GOLD_KEYS = ("city", "state", "review_timestamp", "date_of_birth", "gender", "helpful_votes", "purchase_date")
 GOLD_FACT = declare(*(SILVER_REVIEW[key] for key in GOLD_KEYS), average_star_rating=DOUBLE)
 GOLD_VOTES = declare(gender=TEXT, review_timestamp=TIMESTAMP, total_helpful_votes=LONG)

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, SILVER_REVIEW
 from review_lakehouse.sources import storage
+from review_lakehouse.sources.versions import current_folder
 
 
 def quoted(name: str) -> str:
@@ -38,7 +39,11 @@ def declare_table(spark: SparkSession, name: str, schema: StructType, location:
     """Declare an external table over existing Parquet files, in place of any older one, and read it by name."""
     free_table_name(spark, name)
     partitions = ", ".join(map(quoted, _partition_columns(spark, location)))
-    layout = f"PARTITIONED BY ({partitions})" if partitions else ""
+    layout = ""
+    if partitions:
+        layout = f"PARTITIONED BY ({partitions})"
+        # Reading the folder adds any partition columns that the schema leaves out.
+        schema = spark.read.schema(schema).parquet(location).schema
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {layout} LOCATION :location",
         {"name": name, "location": storage.qualified(spark, location)},
@@ -67,7 +72,7 @@ def declare_layers(
     """Declare the bronze and silver folders as external tables, and return each table's definition."""
     layers = {
         "bronze.reviews": (BRONZE_REVIEW, bronze_reviews),
-        "bronze.customers": (CUSTOMER, bronze_customers),
+        "bronze.customers": (CUSTOMER, current_folder(spark, bronze_customers)),
         "silver.reviews": (SILVER_REVIEW, silver_reviews),
     }
     for name, (schema, location) in layers.items():

@@ -36,6 +36,7 @@ class KafkaTopic:
     username: str | None = None
     password: str | None = field(default=None, repr=False)
     max_records: int | None = DEFAULT_BATCH_RECORDS
+    connector: str = "kafka"
 
     def __post_init__(self) -> None:
         if (self.username is None) != (self.password is None):
@@ -72,16 +73,16 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every record from the earliest offsets to the latest, as a batch."""
-        return from_kafka_columns(spark.read.load(format="kafka", **self.read_options(streaming=False)))
+        return _from_kafka_columns(spark.read.load(format=self.connector, **self.read_options(streaming=False)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream that starts at the earliest offsets."""
-        return from_kafka_columns(spark.readStream.load(format="kafka", **self.read_options(streaming=True)))
+        return _from_kafka_columns(spark.readStream.load(format=self.connector, **self.read_options(streaming=True)))
 
     def publish(self, rows: DataFrame, value: Column, key: Column | None = None) -> None:
         """Send one message per row. Kafka delivers at least once: a retried task sends copies."""
         _messages(rows, value, key).write.save(
-            format="kafka", mode="append", topic=self.name, **self.connection_options()
+            format=self.connector, mode="append", topic=self.name, **self.connection_options()
         )
 
 
@@ -133,7 +134,7 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def from_kafka_columns(records: DataFrame) -> DataFrame:
+def _from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rename the Kafka connector's columns to those of a topic record."""
     return records.select(
         F.col("key").alias("msg_key"),

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from review_lakehouse.sources import storage
 from review_lakehouse.sources.tables import from_rows, read_table
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class VersionedTable:
     """Folders ``version=N`` under one path, for a single writer.
@@ -21,8 +23,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        markers = storage.matching(spark, f"{path}/version=*/_SUCCESS")
-        self.versions = sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
+        self.versions = _committed_versions(spark, path)
 
     @property
     def newest(self) -> int:
@@ -54,15 +55,24 @@ class VersionedTable:
             raise ValueError(f"{self.path} is at version {self.newest} and cannot take version {version}")
         if version > self.newest:
             writer = rows.select(*self.schema.names).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self._folder(version))
+            writer.option(_MARK_SUCCESS, True).parquet(self._folder(version))
             self.versions.append(version)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
 
+def _committed_versions(spark: SparkSession, path: str) -> list[int]:
+    markers = storage.matching(spark, f"{path}/version=*/_SUCCESS")
+    return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder of a versioned table's newest version, or the path itself for a plain table."""
+    versions = _committed_versions(spark, path)
+    return f"{path}/version={versions[-1]}" if versions else path
+
+
 def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The newest version of a versioned table, or all of a plain one."""
-    table = VersionedTable(spark, path, schema)
-    return table.latest() if table.versions else read_table(spark, path, schema)
+    return read_table(spark, current_folder(spark, path), schema)

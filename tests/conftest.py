@@ -1,8 +1,7 @@
 import pytest
 
 from review_lakehouse.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -47,8 +46,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths meant for large ones: no broadcasts, and salted hot keys."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.reviewLakehouse.hotKeyRows": "20"})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

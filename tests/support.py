@@ -15,6 +15,9 @@ from review_lakehouse.plans.dataset import TABLES
 from review_lakehouse.schemas import REVIEW
 from review_lakehouse.sources.tables import from_rows
 
+# Make small tables take the paths meant for large ones: no broadcasts, and salted hot keys.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.reviewLakehouse.hotKeyRows": "20"}
+
 
 def at(seconds: float) -> datetime:
     return datetime(2024, 3, 4, 12, tzinfo=timezone.utc) + timedelta(seconds=seconds)

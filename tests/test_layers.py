@@ -6,11 +6,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from review_lakehouse.analytics import explore, reports, scores
-from review_lakehouse.layers import bronze, gold, outbound, personas, refresh, star, upkeep
-from review_lakehouse.layers.lake import run_batch
+from review_lakehouse.jobs import outbound, personas, refresh, upkeep
+from review_lakehouse.jobs.batch import run_batch
+from review_lakehouse.layers import bronze, gold, star
 from review_lakehouse.layers.silver import bucket_customers, build_silver, enrich, read_customers, silver_reviews
 from review_lakehouse.plans.dataset import Dataset
 from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, GOLD_FACT, REVIEW, SILVER_REVIEW, TOPIC_RECORD
+from review_lakehouse.sources.catalog import declare_layers
 from review_lakehouse.sources.tables import RowCountError, read_table
 from review_lakehouse.streaming.refine import start_silver
 from tests.support import (
@@ -143,6 +145,8 @@ def test_merging_a_customer_export_again_changes_no_attribute(spark, path):
     assert merge() == [("OH", "retained"), ("OH", "unchanged"), ("TX", "unchanged")]
     reviews = append(spark, path("reviews"), BRONZE_REVIEW, [review()])
     assert rows_of(build_silver(spark, reviews, path("merged"), path("silver")).select("state")) == [("TX",)]
+    declare_layers(spark, reviews, path("merged"), path("silver"))
+    assert spark.table("bronze.customers").count() == 3
 
 
 def test_merging_a_review_export_again_changes_no_number(spark, path):

@@ -3,14 +3,16 @@
 import re
 import sys
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
+from threading import Lock
 
 import pytest
 
 from review_lakehouse.plans import exploration, exports, models, reports, scores, topics
 from review_lakehouse.plans.discovery import all_queries
 from tests.awkward import write_awkward_tables
-from tests.support import assert_matches_sql, data_folder, rows_of, run_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, rows_of, run_sql
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -20,22 +22,43 @@ STATEMENTS = {
 }
 BRONZE_ROWS = "SELECT * EXCLUDE (delivery_no) FROM bronze_reviews"
 
+# The sample tables get a plain session, and the awkward ones a session that is unlike it in every way.
+SETTINGS = {
+    "sample": {},
+    "awkward": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.shuffle.partitions": "3"},
+}
+
+
+@pytest.fixture(scope="module")
+def folders(tmp_path_factory):
+    awkward = tmp_path_factory.mktemp("awkward tables")
+    write_awkward_tables(awkward)
+    return {"sample": data_folder("sf0.01"), "awkward": str(awkward)}
+
+
+@pytest.fixture(params=SETTINGS)
+def tables(request, configure, folders):
+    configure(SETTINGS[request.param])
+    return folders[request.param]
+
 
 @pytest.fixture(scope="module")
-def awkward_tables(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward tables")
-    write_awkward_tables(folder)
-    return str(folder)
+def comparisons(request, spark, folders):
+    """The selected comparisons, run ahead on sessions of their own, since a small query leaves most cores idle."""
+    # Sessions share one catalog, so two runs of a query that declares tables must take turns.
+    turns = {name: Lock() for name in STATEMENTS}
 
+    def compare(kind: str, name: str) -> None:
+        session = spark.newSession()
+        for setting in SETTINGS[kind].items():
+            session.conf.set(*setting)
+        with turns[name]:
+            assert_matches_sql(QUERIES[name](session, folders[kind]), folders[kind], STATEMENTS[name])
 
-@pytest.fixture(params=["sample", "awkward"])
-def tables(request, configure):
-    """The sample tables on a plain session, and awkward ones on a session that is unlike it in every way."""
-    if request.param == "sample":
-        return data_folder("sf0.01")
-    request.getfixturevalue("as_if_large")
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.shuffle.partitions": "3"})
-    return request.getfixturevalue("awkward_tables")
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["kind"], case["name"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 def only_value(result, column):
@@ -48,8 +71,9 @@ def is_recent(stamp: datetime) -> bool:
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, tables, name):
-    assert_matches_sql(QUERIES[name](spark, tables), tables, STATEMENTS[name])
+@pytest.mark.parametrize("kind", SETTINGS)
+def test_query_equals_its_sql(comparisons, kind, name):
+    comparisons[kind, name].result()
 
 
 @pytest.mark.parametrize(
@@ -168,3 +192,30 @@ def test_models_answer_for_the_right_rows_and_within_range(spark, tables, query,
     result = query(spark, tables)
     assert_matches_sql(result.drop(column), tables, statement)
     assert all(low <= value <= high for (value,) in rows_of(result.select(column)))
+
+
+def test_every_customer_gets_ten_new_products_or_all_that_are_left(spark, tables):
+    earlier = f"purchase_date < DATE '{models.LEARN_BEFORE}' AND customer_id <> '' AND product_id <> ''"
+    history = set(rows_of(run_sql(tables, f"SELECT customer_id, product_id FROM bronze_reviews WHERE {earlier}")))
+    catalogue = {product for _, product in history}
+    offers = rows_of(models.recommend_products(spark, tables))
+    assert [row[:2] for row in offers] == [
+        (customer, place + 1)
+        for customer, owned in sorted(Counter(customer for customer, _ in history).items())
+        for place in range(min(10, len(catalogue) - owned))
+    ]
+    new = {(customer, product) for customer, _, product in offers if product in catalogue} - history
+    assert len(new) == len(offers)
+
+
+def test_every_identified_account_in_silver_is_scored_once(spark, tables):
+    scored = models.suspicious_reviewers(spark, tables)
+    assert_matches_sql(scored.select("customer_id", "review_count"), tables, models.VERIFIED_REVIEW_COUNTS_SQL)
+    assert all(0 <= score < 1 for (score,) in rows_of(scored.select("suspicion_score")))
+
+
+def test_every_theme_is_weighed_against_all_complaints_of_every_category(spark):
+    tables = data_folder("sf0.01")
+    weights = models.complaint_themes(spark, tables)
+    assert_matches_sql(weights.select("product_category", "complaint_count").distinct(), tables, models.COMPLAINTS_SQL)
+    assert {count for _, count in rows_of(weights.groupBy("product_category").count())} == {20}

@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from review_lakehouse.schemas import BYTES, FILE_LINE, INT, LONG, SCORE, TEXT, TIMESTAMP, TOPIC_RECORD, declare
+from review_lakehouse.schemas import FILE_LINE, INT, LONG, SCORE, TEXT, TIMESTAMP, declare
 from review_lakehouse.session import default_settings
 from review_lakehouse.sources import catalog, delimited, storage
 from review_lakehouse.sources.inference import read_tsv_inferred
 from review_lakehouse.sources.tables import from_rows, write_json
-from review_lakehouse.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns, list_records
+from review_lakehouse.sources.topics import FolderTopic, list_records
 from review_lakehouse.sources.versions import VersionedTable, read_current
 from tests.support import assert_same_rows, at, data_files, in_order, rows_of, write_export
 
@@ -104,9 +104,10 @@ def test_declaring_a_table_again_leaves_the_old_files(spark, path):
     assert "n BIGINT" in catalog.table_definition(spark, "made_up.numbers")
 
 
-def test_a_declared_table_finds_its_partitions(spark, path):
-    spark.range(4).selectExpr("id AS n", "2023 AS year").write.partitionBy("year").parquet(path("t"))
-    assert catalog.declare_table(spark, "by_year", declare(n=LONG, year=INT), path("t")).count() == 4
+@pytest.mark.parametrize("schema", [NUMBER, declare(n=LONG, year=INT)])
+def test_a_declared_table_finds_its_partitions(spark, path, schema):
+    spark.range(2).selectExpr("id AS n", "2023 AS year").write.partitionBy("year").parquet(path("t"))
+    assert rows_of(catalog.declare_table(spark, "by_year", schema, path("t"))) == [(0, 2023), (1, 2023)]
 
 
 def test_a_managed_table_is_never_dropped(spark, path):
@@ -116,36 +117,6 @@ def test_a_managed_table_is_never_dropped(spark, path):
     assert spark.table("precious").count() == 3
 
 
-def test_kafka_settings_come_from_the_environment():
-    # The address and login are made up for the test.
-    environment = {"KAFKA_BROKERS": "broker.invalid:9096", "KAFKA_USERNAME": "user", "KAFKA_PASSWORD": 'pa"ss\\'}
-    topic = KafkaTopic.from_environment(environment)
-    assert topic.read_options(streaming=True) == {
-        "kafka.bootstrap.servers": "broker.invalid:9096",
-        "kafka.security.protocol": "SASL_SSL",
-        "kafka.sasl.mechanism": "SCRAM-SHA-512",
-        "kafka.sasl.jaas.config": (
-            'org.apache.kafka.common.security.scram.ScramLoginModule required username="user" password="pa\\"ss\\\\";'
-        ),
-        "subscribe": "reviews",
-        "startingOffsets": "earliest",
-        "maxRecordsPerPartition": "500000",
-        "maxOffsetsPerTrigger": "1000",
-    }
-    assert "maxOffsetsPerTrigger" not in topic.read_options(streaming=False)
-    assert "password" not in repr(topic)
-    assert KafkaTopic("broker.invalid:9092").connection_options() == {"kafka.bootstrap.servers": "broker.invalid:9092"}
-    with pytest.raises(ValueError, match="both"):
-        KafkaTopic("broker.invalid:9092", username="user")
-
-
-def test_kafka_records_take_the_columns_of_record_files(spark):
-    schema = declare(
-        key=BYTES, value=BYTES, topic=TEXT, partition=INT, offset=LONG, timestamp=TIMESTAMP, timestampType=INT
-    )
-    assert from_kafka_columns(from_rows(spark, [], schema)).schema == TOPIC_RECORD
-
-
 def test_a_folder_topic_appends_above_earlier_offsets_and_keeps_keys_in_place(spark, path):
     topic = FolderTopic(path("log"))
     for first in (0, 100):
