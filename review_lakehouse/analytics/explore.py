@@ -75,6 +75,16 @@ def top_helpful_reviews(reviews: DataFrame, count: int = 10) -> DataFrame:
     return reviews.orderBy(F.desc_nulls_last("helpful_votes"), *map(F.asc_nulls_last, tie_breaks)).limit(count)
 
 
+def vote_leaders(reviews: DataFrame, count: int = 10) -> DataFrame:
+    """The reviews that can be among the ``count`` most helpful, all ties included.
+
+    The bar is found from the votes column alone. On a stored table it then rules out nearly all row
+    groups by their statistics, so their text is never read.
+    """
+    votes = reviews.select("helpful_votes").dropna().orderBy(F.desc("helpful_votes")).take(count)
+    return reviews.filter(F.col("helpful_votes") >= votes[-1][0]) if 0 < count == len(votes) else reviews
+
+
 def most_helpful_review(reviews: DataFrame) -> DataFrame:
     """The product title and votes of the review with most helpful votes."""
     return top_helpful_reviews(reviews.select("review_id", "product_title", "helpful_votes"), 1).drop("review_id")

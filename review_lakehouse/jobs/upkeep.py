@@ -1,5 +1,7 @@
 """Upkeep of the stored silver table: compaction by year, and recovery of reviews that it lost."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
@@ -34,8 +36,8 @@ def compact_silver(
     rows = read_table(spark, source, SILVER_REVIEW)
     written = F.lit(True)
     if year is not None:
-        first_day, last_day = (F.make_date(F.lit(year), F.lit(m), F.lit(d)) for m, d in ((1, 1), (12, 31)))
-        rows = rows.filter(F.col("purchase_date").between(first_day, last_day))
+        # Unlike a test of year(), a range of dates is pushed down to the scan.
+        rows = rows.filter(F.col("purchase_date").between(date(year, 1, 1), date(year, 12, 31)))
         written = F.col("purchase_year") == year
     writer = _writer_by_year(rows, rows_per_file).mode("overwrite")
     writer.option("partitionOverwriteMode", "static" if year is None else "dynamic").parquet(target)
@@ -45,9 +47,7 @@ def compact_silver(
     return compacted
 
 
-def append_recovered_reviews(
-    reviews: DataFrame, customers: DataFrame, export: DataFrame, silver: str
-) -> DataFrame:
+def append_recovered_reviews(reviews: DataFrame, customers: DataFrame, export: DataFrame, silver: str) -> DataFrame:
     """Append to silver the verified reviews whose customer is only in the newer export; return them.
 
     Silver may be flat, compacted by year, or written by the silver stream. That stream should have caught

@@ -32,10 +32,12 @@ def recommend_products(reviews: DataFrame, count: int = 10, neighbours: int = 10
         F.col("partner").alias("item"), (F.col("shared") / (F.col("reviewers") + _SHRINKAGE)).alias("weight")
     )
     partners = top_partners(history, neighbours).join(catalogue, "item")
+    # Each list holds at most ``neighbours`` votes.
     ballots = materialize(partners.groupBy("item").agg(F.collect_list(vote).alias("votes")), "neighbours")
 
     votes = lookup_join(history, ballots, ["item"]).select("customer_id", F.inline("votes"))
     fallbacks = _popular_items(history, count, catalogue.count()).withColumn("weight", F.lit(0.0))
+    # No number of votes outweighs having reviewed the product already.
     vetoes = history.withColumn("weight", F.lit(float("-inf")))
     scores = (
         votes.unionByName(fallbacks)
@@ -51,6 +53,7 @@ def recommend_products(reviews: DataFrame, count: int = 10, neighbours: int = 10
 def _popular_items(history: DataFrame, count: int, catalogue_size: int) -> DataFrame:
     """For a customer with ``n`` items, the ``n + count`` most popular: at least ``count`` of them are new."""
     depths = history.groupBy("customer_id").agg(F.least(F.count("*") + count, F.lit(catalogue_size)).alias("last"))
+    # The long list of a huge account is made in stretches, by different tasks.
     starts = F.sequence(F.lit(1), "last", F.lit(_FALLBACKS_PER_ROW))
     stretches = depths.withColumn("start", F.explode(starts)).repartition("customer_id", "start")
     items = F.sequence("start", F.least(F.col("start") + _FALLBACKS_PER_ROW - 1, "last"))

@@ -40,7 +40,7 @@ def suspicious_reviewers(reviews: DataFrame, customers: DataFrame) -> DataFrame:
     * ``same_day``: the account had already reviewed a purchase of that day.
     * ``against_consensus``: its rating is far from the product's mean.
 
-    ``shared_identity`` says that another account has the same name, birth date and address. The signs
+    ``shared_identity`` says that another account has the same name, birth date, city and state. The signs
     combine as independent causes, and ``main_sign`` names the strongest. A re-sent review counts once.
     The score ranks accounts for a person to look into; it is not a probability of fraud.
     """
@@ -97,13 +97,12 @@ def _count_signs(latest: DataFrame) -> DataFrame:
     for pattern, keys in ((copied, ["body_hash"]), (bursts, burst_keys), (consensus, ["product_id"])):
         marked = lookup_join(marked, materialize(pattern, "pattern"), keys, "left", keys_from=latest)
 
+    dissents = F.abs(F.col("star_rating") - F.col("consensus")) >= _STARS_FROM_CONSENSUS
     counts = marked.groupBy("customer_id").agg(
         F.count("*").alias("review_count"),
         F.count("copied").alias("copied_text_count"),
         F.count("burst_count").alias("rating_burst_count"),
-        F.count_if(F.abs(F.col("star_rating") - F.col("consensus")) >= _STARS_FROM_CONSENSUS).alias(
-            "against_consensus_count"
-        ),
+        F.count_if(dissents).alias("against_consensus_count"),
     )
     for sign, name in (("repeated_product", "product_id"), ("same_day", "purchase_date")):
         repeats = latest.filter(is_verified()).groupBy("customer_id").agg(_repeats(name).alias(f"{sign}_count"))

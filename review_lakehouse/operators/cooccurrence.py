@@ -25,9 +25,7 @@ _WIDENING = 4
 _MASK_BITS = 64
 
 
-def top_partners(
-    links: DataFrame, k: int, min_shared: int = 2, narrow_items: int = NARROW_BASKET_ITEMS
-) -> DataFrame:
+def top_partners(links: DataFrame, k: int, min_shared: int = 2, narrow_items: int = NARROW_BASKET_ITEMS) -> DataFrame:
     """``item``, ``place``, ``partner`` and ``shared``, ranked by most shared baskets, then by partner.
 
     ``links`` is a stored table of distinct rows of two columns: a basket and an item.

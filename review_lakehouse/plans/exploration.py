@@ -86,7 +86,7 @@ MOST_HELPFUL_REVIEW_SQL = """
 
 def top_helpful_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most helpful reviews, with all their columns."""
-    return explore.top_helpful_reviews(Dataset(spark, sf_dir).reviews())
+    return explore.top_helpful_reviews(explore.vote_leaders(Dataset(spark, sf_dir).reviews()))
 
 
 TOP_HELPFUL_REVIEWS_SQL = f"""

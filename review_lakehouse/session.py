@@ -10,12 +10,12 @@ RECOMMENDED_SETTINGS = {
     # Unlike the default INT96, this type has min and max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of the customers is this small, hash them instead of sorting the review text.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
-def build_session(
-    app_name: str = "review-lakehouse", settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(app_name: str = "review-lakehouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and those of the deployment win over the recommended ones."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
     for name, value in _unset(spark, RECOMMENDED_SETTINGS).items():

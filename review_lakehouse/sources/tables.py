@@ -32,9 +32,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def tail_table(
-    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
-) -> DataFrame:
+def tail_table(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """Stream a growing Parquet table, taking at most ``max_files`` new files per micro-batch."""
     if storage.is_file(spark, path):
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.

@@ -19,7 +19,7 @@ _DEDUPLICATION_LANES = 4_096
 
 
 def start_bronze(
-    spark: SparkSession, topic: Topic, target: str, checkpoint: str, clock: Clock = None, drain: bool = False
+    spark: SparkSession, topic: Topic, target: str, checkpoint: str, *, clock: Clock = None, drain: bool = False
 ) -> StreamingQuery:
     """Stream the review topic into the typed, stamped bronze table. No message is dropped or fatal."""
     return start_append(parse_messages(topic.stream(spark), clock), target, checkpoint, drain=drain)

@@ -266,6 +266,14 @@ def test_an_export_gives_the_same_answers_with_and_without_sql(spark, path, use_
     assert rows_of(explore.explore_export(spark, write_export(path("in"), REVIEW, lines), use_sql)) == [answers]
 
 
+@pytest.mark.parametrize(("count", "expected"), [(2, "ab"), (3, "abc"), (5, "abcde"), (9, "abcdef")])
+def test_ruling_out_reviews_by_their_votes_loses_no_tie_and_no_null(spark, count, expected):
+    votes = {"f": None, "e": None, "d": -1, "c": 7, "b": 7, "a": 9}
+    reviews = frame(spark, REVIEW, [review(review_id=name, helpful_votes=n) for name, n in votes.items()])
+    top = explore.top_helpful_reviews(explore.vote_leaders(reviews, count), count)
+    assert "".join(row.review_id for row in top.collect()) == expected
+
+
 def test_reports_meant_for_people_are_ordered_and_headed_for_them(spark):
     reviews = Dataset(spark, data_folder("sf0.001")).reviews()
     counts = [row.vote_count for row in explore.vote_count_by_product(reviews).collect()]

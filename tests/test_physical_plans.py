@@ -47,6 +47,10 @@ def test_a_top_per_group_is_cut_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(name))
 
 
+def test_the_most_helpful_reviews_are_fetched_through_a_pushed_filter(plan):
+    assert "GreaterThanOrEqual(helpful_votes" in plan("top_helpful_reviews")
+
+
 def test_a_message_is_split_once_and_never_shuffled(plan):
     text = plan("bronze_reviews_batch")
     assert text.count("split(") == 1 and "Exchange" not in text
