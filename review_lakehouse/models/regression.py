@@ -50,7 +50,8 @@ def predict_ratings(reviews: DataFrame, learn_before: date) -> DataFrame:
     reviews = reviews.select("review_id", "purchase_date", "star_rating", "review_headline", "review_body")
     teaches = ((F.col("purchase_date") < learn_before) & has_valid_rating()).eqNullSafe(True)
     training = _with_text_features(reviews.filter(teaches)).withColumn("label", F.col("star_rating"))
-    ridge = LinearRegression(solver="l-bfgs", regParam=0.1, tol=1e-3, maxIter=50)
+    # Each iteration is a pass over all examples, and held-out accuracy levels off after about ten.
+    ridge = LinearRegression(solver="l-bfgs", regParam=0.1, maxIter=15)
     predicted = _fit_and_predict(
         ridge, training, _with_text_features(reviews.filter(~teaches)), LOWEST_RATING, HIGHEST_RATING
     )
