@@ -9,6 +9,7 @@ Ratios cannot tell an article from a long comment or notice either. So lines tha
 declares to be something else enter with a ratio of zero, and are never returned.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
@@ -25,6 +26,10 @@ from review_lakehouse.llm.workers import prepare_workers, strings
 _TITLE_ADVANTAGE = 5
 # A line outside a paragraph or heading is a menu entry from this share of linked text.
 _MENU_SHARE = 0.7
+# First lines that tell the reader that a box is no part of the article.
+_FURNITURE_CAPTION = re.compile(
+    r"(?i)(\d+ |reader )?(comments?|replies|leave a reply|advertisement|related (articles|posts|stories))\W*\d*\W?"
+)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", smoothing: float = 1.0) -> DataFrame:
@@ -78,16 +83,22 @@ def two_means_threshold(values: np.ndarray) -> float:
 def _declared_furniture(
     lines: Sequence[Line], blocks: Sequence[Block], chars: np.ndarray, titles: np.ndarray
 ) -> np.ndarray:
-    """Menu entries and marked blocks, other than those that wrap the article, like ``has-sidebar``."""
-    wrappers = {outer for block in blocks if block.mark is Mark.MAIN for outer in _lineage(block)}
+    """Menu entries, and marked or captioned blocks other than wrappers of the article, like ``has-sidebar``."""
+
+    def is_captioned(block: Block) -> bool:
+        is_box = block.tag in ("div", "section") and block.start < block.end
+        return is_box and bool(_FURNITURE_CAPTION.fullmatch(lines[block.start].text))
+
+    marked = [block for block in blocks if block.mark in (Mark.FURNITURE, Mark.SUSPECT) or is_captioned(block)]
+    unmarked_chars = chars[~_lines_of(marked, len(lines))].sum()
+    around_main = {outer for block in blocks if block.mark is Mark.MAIN for outer in _lineage(block)}
 
     def wraps_article(block: Block) -> bool:
-        held = chars[block.span].sum()
-        return block in wrappers or (titles[block.span].any() and held > chars.sum() - held)
+        return block in around_main or (titles[block.span].any() and chars[block.span].sum() > unmarked_chars)
 
-    marked = (b for b in blocks if b.mark is Mark.FURNITURE or (b.mark is Mark.SUSPECT and not wraps_article(b)))
+    furniture = (block for block in marked if block.mark is Mark.FURNITURE or not wraps_article(block))
     menus = [line.linked_share >= _MENU_SHARE and line.block.tag not in PROSE for line in lines]
-    return _lines_of(marked, len(lines)) | np.array(menus, dtype=bool)
+    return _lines_of(furniture, len(lines)) | np.array(menus, dtype=bool)
 
 
 def _declared_scope(blocks: Sequence[Block], chars: np.ndarray, titles: np.ndarray) -> np.ndarray:

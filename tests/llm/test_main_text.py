@@ -39,6 +39,8 @@ LAYOUTS = {
     "sections": "<main>{title}<section>{first}</section><section>{second}</section></main><div>{rant}</div>",
     "bare": "<div id=header><h1>Site</h1></div>{menu}{title}{first}{second}<div class=comments>{rant}</div>",
     "inside a form": "<form>{menu}<div>{title}{first}{second}</div></form>",
+    "captions": "<article>{title}{first}{second}<div><h3>Comments (2)</h3><div>{rant}</div>{rant}</div></article>",
+    "marked wrapper": "<div class='post with-comments'>{title}{first}{second}</div><ol id=comments>{rant}</ol>",
     "teasers": "<div>{title}{first}{second}</div><div><article><h2>More</h2><p>{noise}</p></article></div>",
 }
 
