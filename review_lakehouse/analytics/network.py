@@ -71,7 +71,7 @@ def bias_adjusted_ratings(reviews: DataFrame, iterations: int = 10, shrinkage: f
             known = products.select("product_id", "bias")
             customers = graph.attach(known, "product_id").groupBy("customer_id").agg(bias)
             refitted = graph.attach(customers, "customer_id").groupBy("product_id").agg(*figures)
-            products = materialize(refitted, "biases")
+            products = materialize(refitted, "biases", replacing=products)
     return products.withColumn("adjusted_rating", mean + F.col("bias")).drop("bias")
 
 
@@ -89,5 +89,5 @@ def product_influence(reviews: DataFrame, iterations: int = 10, damping: float =
             sent = products.select("product_id", (F.col("influence") / F.col("reviewer_count")).alias("share"))
             returned = graph.attach(sent, "product_id").groupBy("customer_id").agg(F.avg("share").alias("share"))
             received = graph.attach(returned, "customer_id").groupBy("product_id").agg(reviewer_count, influence)
-            products = materialize(received, "influence")
+            products = materialize(received, "influence", replacing=products)
     return products

@@ -4,6 +4,8 @@ Each merge commits a new version of its target, so a failed run leaves the old o
 target with :func:`review_lakehouse.sources.versions.read_current`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,25 +25,26 @@ _FIGURES = ("total_votes", "helpful_votes", "star_rating")
 
 
 def upsert_customers(export: DataFrame, bronze_customers: DataFrame, target: str) -> DataFrame:
-    """Merge an export into ``target``, which starts from the bronze customers. Nobody is deleted."""
-    table = VersionedTable(export.sparkSession, target, MERGED_CUSTOMER)
-    stored = table.latest() if table.versions else bronze_customers
-    stored, export = (
-        side.filter(F.col("customer_id").isNotNull()).select(*CUSTOMER.names) for side in (stored, export)
+    """Merge an export into ``target``, which takes from bronze the customers it lacks. Nobody is deleted."""
+    bronze, export = (
+        side.filter(F.col("customer_id").isNotNull()).select(*CUSTOMER.names) for side in (bronze_customers, export)
     )
-    table.commit(merge_by_key(stored, export, "customer_id", CUSTOMER_ATTRIBUTES))
-    return table.latest()
+    table = VersionedTable(export.sparkSession, target, MERGED_CUSTOMER)
+    return _merge(table, bronze, export, "customer_id", CUSTOMER_ATTRIBUTES)
 
 
 def upsert_reviews(export: DataFrame, bronze_reviews: DataFrame, target: str) -> DataFrame:
-    """Merge a typed export into ``target``, which starts from each bronze review's latest version."""
-    table = VersionedTable(export.sparkSession, target, MERGED_REVIEW)
-    if table.versions:
-        stored = table.latest().select("review_id", *_FIGURES)
-    else:
-        stored = bronze_reviews.filter(filled("review_id")).select("review_id", "review_timestamp", *_FIGURES)
+    """Merge a typed export into ``target``, which takes from bronze the latest version of reviews it lacks."""
+    bronze = bronze_reviews.filter(filled("review_id")).select("review_id", "review_timestamp", *_FIGURES)
     incoming = export.select("review_id", *_FIGURES).filter(filled("review_id"))
-    table.commit(merge_by_key(stored, incoming, "review_id", _FIGURES))
+    return _merge(VersionedTable(export.sparkSession, target, MERGED_REVIEW), bronze, incoming, "review_id", _FIGURES)
+
+
+def _merge(table: VersionedTable, bronze: DataFrame, export: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """The flag is compared first, so a row that was merged before outranks any of bronze."""
+    merged_before = table.latest().select(F.lit(True).alias("merged"), key, *values)
+    stored = bronze.select(F.lit(False).alias("merged"), "*").unionByName(merged_before, allowMissingColumns=True)
+    table.commit(merge_by_key(stored, export, key, values))
     return table.latest()
 
 

@@ -20,13 +20,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.filter(F.col("high") != F.col("low")).distinct(), "edges")
     while not _only_stars(edges):
-        edges = materialize(_large_star(edges), "edges")
-        edges = materialize(_small_star(edges), "edges")
+        edges = materialize(_large_star(edges), "edges", replacing=edges)
+        edges = materialize(_small_star(edges), "edges", replacing=edges)
     return edges.toDF("node", "root")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    """Stored, because adaptive execution does not split a join with an aggregate at a node of many links."""
+    return materialize(edges.groupBy("high").agg(F.min("low").alias("lowest")), "lowest-neighbours")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

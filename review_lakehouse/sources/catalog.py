@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, SILVER_REVIEW
+from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, GOLD_FACT, SILVER_REVIEW
 from review_lakehouse.sources import storage
+from review_lakehouse.sources.tables import require_format
 from review_lakehouse.sources.versions import current_folder
 
+GOLD_TABLE = "gold.fact_review"
+
 
 def quoted(name: str) -> str:
     """A name as a single SQL identifier, whatever characters it holds."""
@@ -35,17 +38,29 @@ def free_table_name(spark: SparkSession, name: str) -> None:
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
 
 
-def declare_table(spark: SparkSession, name: str, schema: StructType, location: str) -> DataFrame:
-    """Declare an external table over existing Parquet files, in place of any older one, and read it by name."""
+def declare_table(
+    spark: SparkSession, name: str, schema: StructType, location: str, table_format: str = "parquet"
+) -> DataFrame:
+    """Declare an external table over existing files, in place of any older one, and read it by name.
+
+    A versioned table is declared at its newest version, and a stream's folder shows committed files only.
+    """
+    require_format(spark, location, table_format)
+    location = current_folder(spark, location)
+    # Reading fails before the older entry is dropped if the format is not installed. It also adds any
+    # partition columns that the schema leaves out. A Delta table describes itself.
+    columns = partitions = ""
+    if table_format == "delta":
+        spark.read.load(location, table_format)
+    else:
+        if storage.exists(spark, location):
+            schema = spark.read.load(location, table_format, schema).schema
+        columns = f"({schema.toDDL()})"
+        partitions = ", ".join(map(quoted, _partition_columns(spark, location)))
+    layout = f"PARTITIONED BY ({partitions})" if partitions else ""
     free_table_name(spark, name)
-    partitions = ", ".join(map(quoted, _partition_columns(spark, location)))
-    layout = ""
-    if partitions:
-        layout = f"PARTITIONED BY ({partitions})"
-        # Reading the folder adds any partition columns that the schema leaves out.
-        schema = spark.read.schema(schema).parquet(location).schema
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {layout} LOCATION :location",
+        f"CREATE TABLE IDENTIFIER(:name) {columns} USING {table_format} {layout} LOCATION :location",
         {"name": name, "location": storage.qualified(spark, location)},
     )
     if partitions:
@@ -53,6 +68,12 @@ def declare_table(spark: SparkSession, name: str, schema: StructType, location:
     return spark.table(name)
 
 
+def fresh_table(spark: SparkSession, name: str) -> DataFrame:
+    """A declared table with what has been added to it since this session last listed its files."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def _partition_columns(spark: SparkSession, folder: str) -> list[str]:
     """The names in the ``name=value`` folders under a table's location, outermost first."""
     children = storage.matching(spark, f"{folder}/*=*")
@@ -80,6 +101,12 @@ def declare_layers(
     return {name: table_definition(spark, name) for name in layers}
 
 
+def declare_gold(spark: SparkSession, location: str, table_format: str = "delta") -> dict[str, str]:
+    """Declare the gold fact as an external table in the format it was written in; return its definition."""
+    declare_table(spark, GOLD_TABLE, GOLD_FACT, location, table_format)
+    return {GOLD_TABLE: table_definition(spark, GOLD_TABLE)}
+
+
 def describe_columns(frame: DataFrame) -> DataFrame:
     """One row per column: its position, name and type, and the counts of rows and values. One scan."""
     descriptions = [

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from review_lakehouse.session import is_single_machine
 
+_own_folders: set[str] = set()
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as it knows it."""
@@ -53,15 +57,35 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(resolved)
 
 
-def move(spark: SparkSession, source: str, target: str, modified_ms: int | None = None) -> None:
-    """Rename a file or folder to a path that is still free, optionally setting its modification time."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file."""
+    system, resolved = _resolve(spark, path)
+    system.createNewFile(resolved)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
     system, old = _resolve(spark, source)
     _, new = _resolve(spark, target)
     system.mkdirs(new.getParent())
     if system.exists(new) or not system.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
-    if modified_ms is not None:
-        system.setTimes(new, modified_ms, -1)
+
+
+def write_own(frame: DataFrame, folder: str) -> None:
+    """Write Parquet, marked as successful, to a folder that must be new. This run may remove it again."""
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    _own_folders.add(qualified(frame.sparkSession, folder))
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this run made it with :func:`write_own`. Any other is left alone."""
+    name = qualified(spark, folder)
+    if name not in _own_folders:
+        return False
+    _own_folders.remove(name)
+    system, resolved = _resolve(spark, name)
+    return system.delete(resolved, True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -82,11 +106,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{system.makeQualified(folder).toString()}/{label}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, replacing: DataFrame | None = None) -> DataFrame:
     """Write a frame to scratch space and read it back.
 
-    This cuts lineage in a way that outlives any executor, and tells the optimizer the true size.
+    This cuts lineage in a way that outlives any executor, and tells the optimizer the true size. An
+    iteration passes its previous step as ``replacing``, which is discarded once this one is stored.
     """
     path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    write_own(frame, path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _scratch_tables[stored] = path
+    if replacing is not None:
+        discard(replacing)
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the scratch space of a frame that :func:`materialize` returned. Other frames are left alone."""
+    if stored in _scratch_tables:
+        remove_if_own(stored.sparkSession, _scratch_tables.pop(stored))

@@ -44,10 +44,18 @@ def tail_table(spark: SparkSession, path: str, schema: StructType, max_files: in
     return reader.parquet(path).select(*schema.names)
 
 
-def write_table(frame: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write Parquet and return the stored table. Mode ``error`` refuses a path that exists."""
-    frame.write.mode(mode).parquet(path)
-    return read_table(frame.sparkSession, path, frame.schema)
+def require_format(spark: SparkSession, path: str, table_format: str) -> None:
+    """Refuse to treat a Delta table as plain files, which would show or destroy what its log governs."""
+    if table_format != "delta" and storage.exists(spark, f"{path}/_delta_log"):
+        raise ValueError(f"{path} holds a Delta table, not {table_format} files")
+
+
+def write_table(frame: DataFrame, path: str, mode: str = "overwrite", table_format: str = "parquet") -> DataFrame:
+    """Write a table and return it as stored. Mode ``error`` refuses a path that exists."""
+    spark = frame.sparkSession
+    require_format(spark, path, table_format)
+    frame.write.save(path, table_format, mode)
+    return read_table(spark, path, frame.schema) if table_format == "parquet" else spark.read.load(path, table_format)
 
 
 def write_json(frame: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

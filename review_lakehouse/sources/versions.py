@@ -1,6 +1,6 @@
-"""Parquet tables that change by adding a numbered folder, never by rewriting one."""
+"""Parquet tables that change by adding a numbered folder, never by rewriting one. Each has a single writer."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,71 +8,158 @@ from pyspark.sql.types import StructType
 from review_lakehouse.sources import storage
 from review_lakehouse.sources.tables import from_rows, read_table
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_FEWEST_CHANGES_TO_FOLD = 4
+_SNAPSHOT_SHARE_TO_FOLD = 0.25
 
 
-class VersionedTable:
-    """Folders ``version=N`` under one path, for a single writer.
+class _NumberedFolders:
+    """Folders ``<label>=N`` under one path.
 
-    A version counts once Spark has marked its write as successful, so a failed job leaves the table as
-    it was. Versions can be successive states of a table (:meth:`latest`) or the parts of a log
-    (:meth:`read`). Superseded versions are kept; expiring them is left to the storage's retention rules.
+    A folder counts once Spark has marked its write as successful, so a failed job leaves the table as it
+    was. The next attempt at that number writes to ``<label>=N.1``, and so on.
     """
 
+    label: str
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.versions = _committed_versions(spark, path)
+        self.folders = self.committed(spark, path)
+        self._sizes: dict[int, int] = {}
+
+    @classmethod
+    def committed(cls, spark: SparkSession, path: str) -> dict[int, str]:
+        """The folders that count, by ascending number."""
+        markers = storage.matching(spark, f"{path}/{cls.label}=*/_SUCCESS")
+        folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
+        return dict(sorted((_number(folder), folder) for folder in folders))
+
+    @property
+    def versions(self) -> list[int]:
+        return list(self.folders)
 
     @property
     def newest(self) -> int:
-        """The highest version, or -1 before the first commit."""
-        return self.versions[-1] if self.versions else -1
+        """The highest number, or -1 before the first commit."""
+        return next(reversed(self.folders), -1)
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given versions together; of all by default."""
-        folders = [self._folder(version) for version in (self.versions if versions is None else versions)]
+        """The rows of the given numbers together; of all by default."""
+        folders = [self.folders[version] for version in (self.versions if versions is None else versions)]
         if not folders:
             return from_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def latest(self) -> DataFrame:
-        """The rows of the newest version; none before the first commit."""
-        return self.read(self.versions[-1:])
-
     def size_in_bytes(self, versions: Sequence[int]) -> int:
-        return sum(storage.size_in_bytes(self.spark, self._folder(version)) for version in versions)
+        for version in set(versions) - self._sizes.keys():
+            self._sizes[version] = storage.size_in_bytes(self.spark, self.folders[version])
+        return sum(self._sizes[version] for version in versions)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store ``rows`` as a version, the next one by default.
+        """Store ``rows`` under a number, the next one by default.
 
-        Committing the newest version again does nothing, so a stream that passes its batch number can
-        replay a batch safely. An older number means that the stream has lost its checkpoint.
+        Committing the newest number again does nothing, so a stream that passes its batch number can
+        replay a batch safely.
         """
         version = self.newest + 1 if version is None else version
         if version < self.newest:
             raise ValueError(f"{self.path} is at version {self.newest} and cannot take version {version}")
         if version > self.newest:
-            writer = rows.select(*self.schema.names).write.mode("overwrite")
-            writer.option(_MARK_SUCCESS, True).parquet(self._folder(version))
-            self.versions.append(version)
+            folder = f"{self.path}/{self.label}={version}"
+            if storage.exists(self.spark, folder):
+                folder += f".{len(storage.matching(self.spark, f'{folder}.*')) + 1}"
+            storage.write_own(rows.select(*self.schema.names), folder)
+            self.folders[version] = storage.qualified(self.spark, folder)
+
+    def expire_before(self, version: int) -> None:
+        """Remove the folders below a number that this run wrote. Those of earlier runs are not its to remove."""
+        for older in self.versions:
+            if older < version and storage.remove_if_own(self.spark, self.folders[older]):
+                del self.folders[older]
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
 
+class BatchLog(_NumberedFolders):
+    """A table that a stream adds to, one folder per micro-batch. Its rows are those of all the folders."""
+
+    label = "batch"
+
+
+class VersionedTable(_NumberedFolders):
+    """The successive states of a table. Its rows are those of the newest folder."""
+
+    label = "version"
+
+    def latest(self) -> DataFrame:
+        """The rows of the newest version; none before the first commit."""
+        return self.read(self.versions[-1:])
 
-def _committed_versions(spark: SparkSession, path: str) -> list[int]:
-    markers = storage.matching(spark, f"{path}/version=*/_SUCCESS")
-    return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
+    def expire(self, keep: int) -> None:
+        """Remove this run's versions other than the newest ``keep``, which readers may still be using."""
+        if keep < 1:
+            raise ValueError("at least the newest version must be kept")
+        self.expire_before(min(self.versions[-keep:], default=0))
+
+
+class FoldedTable:
+    """A large table that a stream changes a little at a time.
+
+    Rewriting it for every micro-batch would not scale. A batch's changes are therefore stored by
+    themselves, and a read ``resolve``s them against the last snapshot. They are folded into a new
+    snapshot once they reach a quarter of its size, which keeps the total work linear. What this run wrote
+    is removed when it is two snapshots old.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, resolve: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self._changes = BatchLog(spark, f"{path}/changes", schema)
+        self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
+        self._resolve = resolve
+
+    def read(self) -> DataFrame:
+        snapshot, pending = self._snapshots.latest(), self._pending()
+        return self._resolve(snapshot.unionByName(self._changes.read(pending))) if pending else snapshot
+
+    def commit(self, changes: DataFrame, batch_no: int) -> None:
+        """Store a micro-batch's changes. Repeating the last batch changes nothing."""
+        self._changes.commit(changes, batch_no)
+        pending, previous = self._pending(), self._snapshots.newest
+        if len(pending) >= _FEWEST_CHANGES_TO_FOLD:
+            snapshot_bytes = self._snapshots.size_in_bytes(self._snapshots.versions[-1:])
+            if self._changes.size_in_bytes(pending) >= snapshot_bytes * _SNAPSHOT_SHARE_TO_FOLD:
+                self._snapshots.commit(self.read(), batch_no)
+                self._snapshots.expire(keep=2)
+                self._changes.expire_before(previous + 1)
+
+    def _pending(self) -> list[int]:
+        return [version for version in self._changes.versions if version > self._snapshots.newest]
 
 
 def current_folder(spark: SparkSession, path: str) -> str:
-    """The folder of a versioned table's newest version, or the path itself for a plain table."""
-    versions = _committed_versions(spark, path)
-    return f"{path}/version={versions[-1]}" if versions else path
+    """The folder of a versioned table's newest version, or the path itself for any other table."""
+    return next(reversed(VersionedTable.committed(spark, path).values()), path)
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold the rows of a plain table, a versioned table or a batch log."""
+    return list(BatchLog.committed(spark, path).values()) or [current_folder(spark, path)]
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The newest version of a versioned table, or all of a plain one."""
     return read_table(spark, current_folder(spark, path), schema)
+
+
+def superseded_folders(spark: SparkSession, table: str, keep: int = 1) -> tuple[str, ...]:
+    """List the folders of a versioned table that can be deleted: old versions, and failed writes of them.
+
+    The newest ``keep`` versions are spared, and so is anything newer, which may be a write in progress.
+    """
+    kept = dict(list(VersionedTable.committed(spark, table).items())[-max(1, keep) :])
+    folders = set(storage.matching(spark, f"{table}/{VersionedTable.label}=*")) - set(kept.values())
+    return tuple(sorted((folder for folder in folders if _number(folder) <= max(kept, default=-1)), key=_number))
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2].partition(".")[0])

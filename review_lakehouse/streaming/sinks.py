@@ -1,6 +1,8 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,20 +29,46 @@ MOUNTED_CHECKPOINT_SETTINGS = {
 
 
 def start_append(
-    rows: DataFrame, target: str, checkpoint: str, *, drain: bool, table_format: str = "parquet"
+    rows: DataFrame,
+    target: str,
+    checkpoint: str,
+    *,
+    drain: bool,
+    table_format: str = "parquet",
+    trigger_seconds: int = 0,
 ) -> StreamingQuery:
-    """Append to a table exactly once. A format whose connector is not installed is an error."""
+    """Append to a table exactly once. A format whose connector is not installed is an error.
+
+    Unless the stream drains a backlog, its micro-batches start at least ``trigger_seconds`` apart.
+    """
     writer = rows.writeStream.outputMode("append").format(table_format).option("path", target)
-    return _start(rows, writer, checkpoint, drain)
+    return _start(rows, writer.trigger(processingTime=f"{trigger_seconds} seconds"), checkpoint, drain)
 
 
 def start_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, *, drain: bool
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], targets: Sequence[str], checkpoint: str, *, drain: bool
 ) -> StreamingQuery:
-    """Pass each micro-batch and its number to ``handle``, which may see the last one again after a crash."""
+    """Pass each micro-batch and its number to ``handle``, which may see the last one again after a crash.
+
+    The tables in ``targets`` know a replay by its number. A new checkpoint counts from zero again, and
+    its batches would pass for replays, so a table that another checkpoint has written to is refused.
+    """
+    _claim(rows.sparkSession, checkpoint, targets)
     return _start(rows, rows.writeStream.foreachBatch(handle), checkpoint, drain)
 
 
+@contextmanager
+def stopping_on_failure() -> Iterator[list[StreamingQuery]]:
+    """A list for queries that belong together. If the block fails, none of them is left running."""
+    queries = []
+    try:
+        yield queries
+    except BaseException:
+        for query in queries:
+            query.stop()
+        raise
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all the queries have finished. If one fails, stop the others and raise its error."""
     running = list(queries)
@@ -52,6 +80,17 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def _claim(spark: SparkSession, checkpoint: str, targets: Sequence[str]) -> None:
+    """Mark the checkpoint and its tables with one stream id, as the name of an empty file."""
+    marks = storage.matching(spark, f"{checkpoint}/_stream-*")
+    mark = marks[0].rpartition("/")[2] if marks else f"_stream-{uuid.uuid4().hex}"
+    for target in targets:
+        if not storage.exists(spark, f"{target}/{mark}") and storage.matching(spark, f"{target}/*"):
+            raise ValueError(f"{target} was not written under the checkpoint {checkpoint}; choose a new target too")
+    for folder in (checkpoint, *targets):
+        storage.touch(spark, f"{folder}/{mark}")
+
+
 def _start(rows: DataFrame, writer: DataStreamWriter, checkpoint: str, drain: bool) -> StreamingQuery:
     if drain:
         writer = writer.trigger(availableNow=True)
