@@ -45,6 +45,18 @@ def average_rating_by_state(silver: DataFrame) -> DataFrame:
     return silver.groupBy(_state_code().alias("state_code")).agg(rating_count, _mean())
 
 
+def average_rating_by_state_from_totals(totals: DataFrame) -> DataFrame:
+    """The same report from the ``rating_count`` and ``rating_sum`` of parts of silver."""
+    ratings = F.sum("rating_count")
+    mean = F.try_divide(F.sum("rating_sum"), ratings).alias("average_star_rating")
+    return totals.groupBy(_state_code().alias("state_code")).agg(ratings.alias("rating_count"), mean)
+
+
+def layer_total(layer: DataFrame, label: str) -> DataFrame:
+    """A whole layer's size and mean rating, as one more row of the dashboard."""
+    return layer.agg(F.lit("layer").alias("report"), F.lit(label).alias("label"), _total(), _mean())
+
+
 def dashboard(silver: DataFrame) -> DataFrame:
     """The year, gender and state reports in one table, as ``report`` and ``label``."""
     reports = {"year": F.year("purchase_date"), "gender": F.col("gender"), "state": _state_code()}

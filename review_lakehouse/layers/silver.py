@@ -1,28 +1,45 @@
 """Silver: verified reviews with the attributes of their customers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from review_lakehouse.functions.reviews import is_verified
-from review_lakehouse.operators.joins import balanced_join
+from review_lakehouse.operators.joins import join_stored_table
 from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, CUSTOMER_ATTRIBUTES
 from review_lakehouse.sources import storage
 from review_lakehouse.sources.catalog import free_table_name
 from review_lakehouse.sources.tables import read_table, write_table
 from review_lakehouse.sources.versions import read_current
 
+TOTALS = ("total_reviews", "rating_count", "rating_sum")
+
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
-def enrich(reviews: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+
+def enrich(reviews: DataFrame, customers: DataFrame, how: str = "inner", join: Join = join_stored_table) -> DataFrame:
     """Append the customer attributes to a table or stream of reviews.
 
     A customer who is listed twice doubles their reviews. A review without a known customer vanishes
-    from an ``inner`` join and gets null attributes from a ``left`` one.
+    from an ``inner`` join and gets null attributes from a ``left`` one. ``join`` affects only the plan.
     """
-    return balanced_join(reviews, customers, ["customer_id"], how).select(*reviews.columns, *CUSTOMER_ATTRIBUTES)
+    return join(reviews, customers, ["customer_id"], how).select(*reviews.columns, *CUSTOMER_ATTRIBUTES)
 
 
-def silver_reviews(reviews: DataFrame, customers: DataFrame) -> DataFrame:
+def silver_reviews(reviews: DataFrame, customers: DataFrame, join: Join = join_stored_table) -> DataFrame:
     """The verified reviews of known customers, enriched. Repeated reviews stay."""
-    return enrich(reviews.filter(is_verified()), customers)
+    return enrich(reviews.filter(is_verified()), customers, join=join)
+
+
+def silver_totals(reviews: DataFrame, customers: DataFrame, **keys: Column) -> DataFrame:
+    """Silver's additive ``TOTALS`` per customer and further ``keys``, with the customer's attributes.
+
+    The reviews are totalled before the join, so a busy account is no hot key and nothing has to be probed.
+    """
+    groups = reviews.filter(is_verified()).groupBy("customer_id", *(key.alias(name) for name, key in keys.items()))
+    measures = (F.count("*"), F.count("star_rating"), F.sum("star_rating"))
+    return groups.agg(*(measure.alias(name) for measure, name in zip(measures, TOTALS))).join(customers, "customer_id")
 
 
 def read_customers(spark: SparkSession, source: str) -> DataFrame:
@@ -36,7 +53,7 @@ def bucket_customers(spark: SparkSession, source: str, table: str, target: str,
     """Copy the customers to a catalog table that is bucketed and sorted by id, for use as ``table:NAME``.
 
     A stream joins every micro-batch to the whole customer table. If that is too large to broadcast, this
-    layout spares it a shuffle each time. A bucket is joined by one task, so cap the batch size.
+    layout spares it a shuffle each time. The reviews of very busy accounts go around the buckets.
     """
     storage.require_apart(spark, source, target)
     free_table_name(spark, table)

@@ -125,7 +125,7 @@ class Star:
         joined = self.star_fact
         for dimension in dimensions:
             key, *attributes = dimension.columns
-            widened = lookup_join(joined, dimension, [key], "left", keys_from=self.star_fact)
+            widened = lookup_join(joined, dimension, [key], "left", keys_from=self.star_fact, spread_by=FACT_KEYS)
             joined = widened.select(*joined.columns, *attributes)
         return joined
 

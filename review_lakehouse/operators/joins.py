@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from review_lakehouse.operators.sizing import fits_in_broadcast, shuffle_partitions
+from review_lakehouse.operators.sizing import fits_in_broadcast, is_bucketed, scanned_files, shuffle_partitions
+from review_lakehouse.sources.storage import materialize
 
 # Session setting: the number of rows from which a join key is split over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.reviewLakehouse.hotKeyRows"
@@ -18,6 +19,7 @@ _MOST_HOT_KEYS = 2_000
 # Lanes are hashed to partitions, so it takes several each to fill them evenly.
 _LANES_PER_PARTITION = 4
 _LANE = "_lane"
+_MOST_BROADCAST_HOT_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -25,8 +27,7 @@ class HotKeys:
     """The heaviest values of a join key, and the salting that splits them.
 
     The fact rows of a hot key take one of ``lanes`` lanes, and its dimension rows are copied to every
-    lane. The lane is a function of the row's input partition, so identical rows are split as well, and
-    a retried task sends each row where it went before. Which keys count as hot affects only the
+    lane. A retried task sends each row where it went before. Which keys count as hot affects only the
     balance of a join, never its result.
     """
 
@@ -46,24 +47,30 @@ class HotKeys:
     def join_keys(self, keys: Sequence[str]) -> list[str]:
         return [*keys, _LANE] if self.hashes else list(keys)
 
-    def split(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Give each fact row its lane."""
+    def split(self, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+        """Give each fact row its lane, from the columns ``spread_by`` or else from where the row lies."""
         if not self.hashes:
             return facts
-        lane = F.when(self.is_hot(keys), F.spark_partition_id() % self.lanes).otherwise(0)
-        return facts.withColumn(_LANE, lane)
+        draw = F.xxhash64(*spread_by) if spread_by else _whereabouts(facts)
+        return facts.select("*", F.when(self.is_hot(keys), F.pmod(draw, F.lit(self.lanes))).otherwise(0).alias(_LANE))
 
     def replicate(self, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Copy each dimension row to all the lanes of its key."""
         if not self.hashes:
             return dimension
         last_lane = F.when(self.is_hot(keys), self.lanes - 1).otherwise(0)
-        return dimension.withColumn(_LANE, F.explode(F.sequence(F.lit(0), last_lane)))
-
-    def join(self, facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
-            raise TypeError(f"{', '.join(keys)} must have the same type on both sides, or their hashes differ")
-        joined = self.split(facts, keys).join(self.replicate(dimension, keys), self.join_keys(keys), how)
+        return dimension.withColumn(_LANE, F.explode(F.sequence(F.lit(0).cast("long"), last_lane)))
+
+    def join(
+        self,
+        facts: DataFrame,
+        dimension: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        spread_by: Sequence[str] = (),
+    ) -> DataFrame:
+        _require_equal_types(facts, dimension, keys)
+        joined = self.split(facts, keys, spread_by).join(self.replicate(dimension, keys), self.join_keys(keys), how)
         return joined.drop(_LANE)
 
     def is_hot(self, keys: Sequence[str]) -> Column:
@@ -76,6 +83,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join facts to a dimension: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
@@ -85,13 +93,14 @@ def lookup_join(
     dimension is an aggregate or the result is grouped by the key. A stream cannot be sampled ahead, but
     its plain join is one that adaptive execution does split, in each micro-batch.
 
-    Where ``facts`` is costly to compute, ``keys_from`` names a stored table with the same hot keys.
+    Where ``facts`` is costly to compute, ``keys_from`` names a stored table with the same hot keys, and
+    ``spread_by`` columns that vary within a key. Those keep the join open to later filters.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if facts.isStreaming or fits_in_broadcast(dimension):
         return facts.join(dimension, list(keys), how)
-    return HotKeys.find(facts if keys_from is None else keys_from, keys).join(facts, dimension, keys, how)
+    return HotKeys.find(facts if keys_from is None else keys_from, keys).join(facts, dimension, keys, how, spread_by)
 
 
 def balanced_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -109,3 +118,52 @@ def balanced_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how:
             usual = lookup_join(facts.filter(~swapped), other.filter(~swapped), keys, how)
             return usual.unionByName(repeated.join(other.filter(swapped), facts.filter(swapped), keys))
     return lookup_join(facts, other, keys, how)
+
+
+def join_stored_table(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """A :func:`balanced_join` in the cheapest way that the table's layout allows.
+
+    Adaptive execution splits the hot keys of an inner join of two plain scans by itself, so nothing is
+    probed. That holds unless the result is next grouped by the key: use the balanced join for that.
+
+    A bucketed table is not shuffled, so each bucket's facts meet in one task. Hot keys are therefore
+    taken out and joined to a broadcast of their few rows. For a stream, they are those of ``keys_from``.
+    """
+    sample = facts if keys_from is None else keys_from
+    if is_bucketed(table) and not (sample.isStreaming or fits_in_broadcast(table)):
+        return _join_around_buckets(facts, table, keys, how, HotKeys.find(sample, keys))
+    adaptive = facts.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    if adaptive and how == "inner" and scanned_files(table) is not None:
+        return facts.join(table, list(keys))
+    return balanced_join(facts, table, keys, how)
+
+
+def _join_around_buckets(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
+    if not hot.hashes:
+        return facts.join(table, list(keys), how)
+    _require_equal_types(facts, table, keys)
+    hot_rows = materialize(table.filter(hot.is_hot(keys)), "hot-rows")
+    if hot_rows.count() <= _MOST_BROADCAST_HOT_ROWS:
+        hot_rows = F.broadcast(hot_rows)
+    usual = facts.filter(~hot.is_hot(keys)).join(table, list(keys), how)
+    return usual.unionByName(facts.filter(hot.is_hot(keys)).join(hot_rows, list(keys), how))
+
+
+def _whereabouts(facts: DataFrame) -> Column:
+    """A number that differs even among identical rows.
+
+    For a scan it is the row's position in its file. Spark knows that to be fixed, and so lets later
+    filters through to the scan. A derived row has only its input partition, at which filters stop.
+    """
+    if scanned_files(facts) is None or facts._jdf.queryExecution().analyzed().metadataOutput().isEmpty():
+        return F.spark_partition_id().cast("long")
+    position = facts.metadataColumn("_metadata")
+    known = facts.select(position).schema[0].dataType.names
+    return F.xxhash64(position["file_name"], position["row_index" if "row_index" in known else "file_block_start"])
+
+
+def _require_equal_types(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:
+    if one.select(*keys).dtypes != other.select(*keys).dtypes:
+        raise TypeError(f"{', '.join(keys)} must have the same type on both sides, or their hashes differ")

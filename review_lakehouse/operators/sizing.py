@@ -1,4 +1,4 @@
-"""Decisions that depend on how large a table is.
+"""Decisions that depend on how large a table is, and how it is stored.
 
 Sizes are the optimizer's estimates, which are sound for scans and for filters and aggregates of scans.
 Materialize anything else before asking.
@@ -30,6 +30,20 @@ def fits_in_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
+def scanned_files(frame: DataFrame):
+    """Spark's description of the files that a batch frame merely filters and projects, or else None."""
+    node = frame._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.child()
+    is_files = node.nodeName() == "LogicalRelation" and node.relation().getClass().getSimpleName() == "HadoopFsRelation"
+    return node.relation() if is_files else None
+
+
+def is_bucketed(frame: DataFrame) -> bool:
+    files = scanned_files(frame)
+    return files is not None and files.bucketSpec().isDefined()
+
+
 def spread_if_small(frame: DataFrame, bytes_per_task: int = 2 * _MEBIBYTE) -> DataFrame:
     """Share a small input among the cores ahead of costly work per row, if most would otherwise idle.
 

@@ -1,5 +1,6 @@
 """The folder of tables that the ready-made queries read, and the feeds that those tables record."""
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from review_lakehouse.layers.lake import Lake
 from review_lakehouse.layers.silver import silver_reviews
+from review_lakehouse.operators.joins import balanced_join
 from review_lakehouse.operators.sizing import spread_if_small
 from review_lakehouse.schemas import (
     BRONZE_REVIEW,
@@ -30,20 +32,35 @@ TABLES = {
     "review_lines": FILE_LINE,
     "customer_lines": FILE_LINE,
     "game_scores": SCORE,
+    "storefront_reviews": BRONZE_REVIEW,
 }
 
+# Session setting: a lasting folder under which the queries write, instead of scratch space.
+LAKE_ROOT_SETTING = "spark.reviewLakehouse.lakeRoot"
+
 
 class Dataset:
-    """Six Parquet tables in one folder, each a file or folder ``<name>.parquet``. They are only read."""
+    """The Parquet tables in one folder, each a file or folder ``<name>.parquet``. They are only read.
+
+    ``declares`` says that the query leaves catalog entries over what it writes.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, declares: bool = False) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.declares = declares
 
     @cached_property
     def lake(self) -> Lake:
-        """An empty lakehouse in scratch space, for whatever a query writes."""
-        return Lake(scratch_path(self.spark, "lake"))
+        """An empty lakehouse for whatever a query writes: in scratch space, unless the session names a place.
+
+        Files last as long as the entries over them, so with a metastore they go to its warehouse.
+        """
+        settings = self.spark.conf
+        root = settings.get(LAKE_ROOT_SETTING, None)
+        if not root and self.declares and settings.get("spark.sql.catalogImplementation") != "in-memory":
+            root = settings.get("spark.sql.warehouse.dir")
+        return Lake(f"{root}/lake-{uuid.uuid4().hex}" if root else scratch_path(self.spark, "lake"))
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -66,6 +83,10 @@ class Dataset:
     def silver(self) -> DataFrame:
         return silver_reviews(self.reviews(), self.customers())
 
+    def silver_by_customer(self) -> DataFrame:
+        """Silver, joined in a way that stays balanced when it is next grouped by customer."""
+        return silver_reviews(self.reviews(), self.customers(), join=balanced_join)
+
     def store_silver(self, *columns: str) -> str:
         """Write silver, or just some of its columns, to the lake; return the folder."""
         folder = self.lake.silver("reviews")

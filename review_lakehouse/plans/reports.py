@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from review_lakehouse.analytics import cohorts, reports, sketches
 from review_lakehouse.layers.bronze import parse_messages
-from review_lakehouse.layers.silver import silver_reviews
+from review_lakehouse.layers.silver import silver_totals
 from review_lakehouse.plans import sql
 from review_lakehouse.plans.dataset import Dataset
 from review_lakehouse.sources.tables import write_table
@@ -42,7 +42,8 @@ AVERAGE_RATING_BY_STATE_SQL = f"SELECT {_STATE_COLUMNS} FROM {sql.SILVER} GROUP
 def topic_rating_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The state report for the reviews still on the topic: parsed, verified and enriched in one batch."""
     data = Dataset(spark, sf_dir)
-    return reports.average_rating_by_state(silver_reviews(parse_messages(data.topic().read(spark)), data.customers()))
+    totals = silver_totals(parse_messages(data.topic().read(spark)), data.customers())
+    return reports.average_rating_by_state_from_totals(totals)
 
 
 TOPIC_RATING_BY_STATE_SQL = f"""
@@ -62,7 +63,7 @@ TOP_PRODUCTS_BY_STATE_SQL = f"""
 
 def rating_by_age_band(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reviews, reviewers and mean rating by gender and by the customer's decade of age at purchase."""
-    return reports.rating_by_age_band(Dataset(spark, sf_dir).silver())
+    return reports.rating_by_age_band(Dataset(spark, sf_dir).silver_by_customer())
 
 
 RATING_BY_AGE_BAND_SQL = rf"""

@@ -13,7 +13,7 @@ _PRODUCT_COLUMNS = ", ".join(star.PRODUCT_ATTRIBUTES)
 def dim_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored customer dimension: one row per customer who has a silver review."""
     data = Dataset(spark, sf_dir)
-    return write_table(star.dim_customer(data.silver()), data.lake.gold("dim_customer"))
+    return write_table(star.dim_customer(data.silver_by_customer()), data.lake.gold("dim_customer"))
 
 
 DIM_CUSTOMER_SQL = f"""
@@ -49,7 +49,7 @@ DIM_DATE_SQL = f"""
 def star_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored additive fact per customer, product and purchase date."""
     data = Dataset(spark, sf_dir)
-    return write_table(star.star_fact(data.silver()), data.lake.gold("star_fact"))
+    return write_table(star.star_fact(data.silver_by_customer()), data.lake.gold("star_fact"))
 
 
 STAR_FACT_SQL = f"""

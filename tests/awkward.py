@@ -42,6 +42,7 @@ def write_awkward_tables(folder: Path) -> None:
     customer_lines = ["\t".join(text or "" for text in _customer(pick, LINE_TEXTS).values()) for _ in range(70)]
     tables = {
         "bronze_reviews": reviews + reviews[:20] + reviews[:1] * 40,
+        "storefront_reviews": reviews[::2] + reviews[:1] * 40,
         "bronze_customers": customers + customers[:2],
         "review_messages": [_record(pick, number) for number in range(400)],
         "review_lines": _file_lines(pick, REVIEW.names, [_review_line(pick) for _ in range(300)]),

@@ -1,5 +1,6 @@
 import pytest
 
+from review_lakehouse.operators.joins import HotKeys
 from review_lakehouse.session import build_session
 from tests.support import AS_IF_LARGE
 
@@ -49,6 +50,12 @@ def as_if_large(configure):
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def no_probes(monkeypatch):
+    """Make any search for hot keys an error."""
+    monkeypatch.delattr(HotKeys, "find")
+
+
 @pytest.fixture
 def path(tmp_path):
     """Name a path in the test's own folder."""

@@ -25,9 +25,24 @@ def test_small_customers_are_broadcast_so_that_reviews_are_not_shuffled(plan):
 
 def test_a_salted_join_still_prunes_columns_and_pushes_the_filter_down(plan, as_if_large, configure):
     configure({"spark.reviewLakehouse.hotKeyRows": "5"})
-    text = plan("reviews_by_year")
+    text = plan("rating_by_age_band")
     assert "_lane" in text and "Broadcast" not in text and "EqualNullSafe(verified_purchase,Y)" in text
-    assert columns_read(text) == {"customer_id", "verified_purchase", "purchase_date"}
+    wanted = {"customer_id", "verified_purchase", "purchase_date", "star_rating", "gender", "date_of_birth"}
+    assert {name for name in columns_read(text) if "row_index" not in name} == wanted
+
+
+@pytest.mark.parametrize("name", ["silver_reviews", "enrich_left", "star_join"])
+def test_a_filter_after_a_large_join_reaches_the_scan(spark, plan, as_if_large, configure, name):
+    configure({"spark.reviewLakehouse.hotKeyRows": "5"})
+    text = plan_of(all_queries()[name](spark, data_folder("sf0.001")).filter("purchase_date >= DATE '2023-01-01'"))
+    scans = [scan for scan in text.splitlines() if "FileScan" in scan and "product_id:" in scan and "date:" in scan]
+    assert ("_lane" in text) == (name != "silver_reviews")
+    assert scans and all("GreaterThanOrEqual(purchase_date,2023-01-01)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["silver_reviews", "top_products_by_state", "topic_rating_by_state"])
+def test_a_large_join_of_two_scans_reads_each_once_and_probes_neither(plan, as_if_large, no_probes, name):
+    assert plan(name).count("FileScan") == 2
 
 
 def test_a_count_reads_no_column(plan):
