@@ -2,12 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_lakehouse.schemas import GOLD_KEYS, SILVER_REVIEW
 from review_lakehouse.sources.tables import read_table, write_table
 
+DELAY_SECONDS = 10
+
+
+def watermark_after(latest_stamp: Column, delay_seconds: int) -> Column:
+    """Where a stream's watermark stands once it has seen this stamp. Spark keeps it in milliseconds."""
+    return F.timestamp_millis(F.unix_millis(latest_stamp) - delay_seconds * 1_000)
+
 
 def average_rating_by(silver: DataFrame, keys: Sequence[str] = GOLD_KEYS) -> DataFrame:
     """The mean of the non-null ratings per group.
@@ -22,18 +29,20 @@ def helpful_votes_by_gender(silver: DataFrame) -> DataFrame:
     return silver.groupBy("gender", "review_timestamp").agg(F.sum("helpful_votes").alias("total_helpful_votes"))
 
 
-def gold_corrections(gold: DataFrame, silver: DataFrame) -> DataFrame:
+def gold_corrections(gold: DataFrame, silver: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """The groups that the streamed gold fact lacks or has wrong, because some of their reviews came late.
 
-    ``correction`` is ``missing`` or ``changed``. Groups newer than all of gold are left out: the
-    stream may still be holding them back.
+    ``correction`` is ``missing`` or ``changed``. Groups that the watermark has not passed are left
+    out: the stream is still holding them back. It should have caught up with silver.
     """
     streamed = gold.withColumnRenamed("average_star_rating", "streamed_average").withColumn("streamed", F.lit(True))
-    settled = silver.filter(F.col("review_timestamp") <= gold.agg(F.max("review_timestamp")).scalar())
+    watermark = silver.agg(watermark_after(F.max("review_timestamp"), delay_seconds)).scalar()
+    settled = F.col("review_timestamp") <= watermark
     # One aggregation both recomputes each group and pairs it with its gold row, null keys included.
     paired = (
-        settled.select(*GOLD_KEYS, "star_rating")
+        silver.select(*GOLD_KEYS, "star_rating")
         .unionByName(streamed, allowMissingColumns=True)
+        .filter(settled)
         .groupBy(*GOLD_KEYS)
         .agg(
             F.avg("star_rating").alias("average_star_rating"),
@@ -45,12 +54,22 @@ def gold_corrections(gold: DataFrame, silver: DataFrame) -> DataFrame:
     return paired.filter((F.col("correction") == "missing") | ~agrees)
 
 
-def correct_gold(spark: SparkSession, gold: str, silver: str, target: str, table_format: str = "delta") -> DataFrame:
+def correct_gold(
+    spark: SparkSession,
+    gold: str,
+    silver: str,
+    target: str,
+    table_format: str = "delta",
+    delay_seconds: int = DELAY_SECONDS,
+) -> DataFrame:
     """Write the corrections that late reviews call for in the append-only gold fact, replacing older ones."""
     streamed = spark.read.load(gold, table_format)
-    return write_table(gold_corrections(streamed, read_table(spark, silver, SILVER_REVIEW)), target)
+    return write_table(gold_corrections(streamed, read_table(spark, silver, SILVER_REVIEW), delay_seconds), target)
 
 
-def backfill_gold(spark: SparkSession, silver: str, target: str, keys: Sequence[str] = GOLD_KEYS) -> DataFrame:
+def backfill_gold(
+    spark: SparkSession, silver: str, target: str, keys: Sequence[str] = GOLD_KEYS, table_format: str = "parquet"
+) -> DataFrame:
     """Compute the whole gold fact in one batch, including the newest groups that the stream holds back."""
-    return write_table(average_rating_by(read_table(spark, silver, SILVER_REVIEW), keys), target)
+    averages = average_rating_by(read_table(spark, silver, SILVER_REVIEW), keys)
+    return write_table(averages, target, table_format=table_format)

@@ -39,7 +39,7 @@ def stream_late_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     silver = silver_reviews(data.table("bronze_reviews"), data.customers())
     deliveries = Deliveries(silver.select(*GOLD_KEYS, "star_rating", "delivery_no"))
     target, checkpoint = data.lake.gold("fact_review"), data.lake.checkpoint("gold")
-    deliveries.replay(lambda: refine.start_gold(spark, deliveries.source, target, checkpoint, table_format="parquet"))
+    deliveries.feed(refine.start_gold(spark, deliveries.source, target, checkpoint, table_format="parquet"))
     return read_table(spark, target, GOLD_FACT)
 
 
@@ -62,7 +62,7 @@ GOLD_LATE_CORRECTIONS_SQL = f"""
     SELECT whole.*, streamed.average_star_rating AS streamed_average,
         if(streamed.review_timestamp IS NULL, 'missing', 'changed') AS correction
     FROM whole LEFT JOIN streamed ON {_SAME_GROUP}
-    WHERE whole.review_timestamp <= (SELECT max(review_timestamp) FROM streamed)
+    WHERE whole.review_timestamp <= (SELECT {sql.watermark("max(review_timestamp)")} FROM whole)
         AND (correction = 'missing' OR whole.average_star_rating IS DISTINCT FROM streamed_average)"""
 
 
@@ -108,12 +108,12 @@ HELPFUL_VOTES_BY_GENDER_STREAM_SQL = f"SELECT {_VOTE_COLUMNS} FROM {sql.finalise
 
 
 def stream_dashboard_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Totals per year, gender and state, kept current as the deliveries stream in, across a restart."""
+    """Totals per year, gender and state, kept current as the deliveries stream in."""
     data = Dataset(spark, sf_dir)
     deliveries = Deliveries(data.table("bronze_reviews").select(*upserts.DASHBOARD_INPUTS, "delivery_no"))
     customers = data.path("bronze_customers")
     target, checkpoint = data.lake.gold("dashboard_totals"), data.lake.checkpoint("dashboard")
-    deliveries.replay(lambda: upserts.start_dashboard_totals(spark, deliveries.source, customers, target, checkpoint))
+    deliveries.feed(upserts.start_dashboard_totals(spark, deliveries.source, customers, target, checkpoint))
     return VersionedTable(spark, target, upserts.DASHBOARD_TOTALS).latest().drop("rating_sum")
 
 

@@ -12,14 +12,14 @@ from review_lakehouse.plans.dataset import Dataset
 from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER, GOLD_FACT, SILVER_REVIEW
 from review_lakehouse.sources.catalog import declare_layers, declare_table, describe_columns
 from review_lakehouse.sources.tables import write_table
-from review_lakehouse.sources.versions import VersionedTable
+from review_lakehouse.sources.versions import BatchLog
 from review_lakehouse.streaming.monitors import LATENESS, start_lateness_audit
 from review_lakehouse.streaming.replay import Deliveries
 
 
 def register_layer_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The columns and counts of bronze.reviews, bronze.customers and silver.reviews, once declared."""
-    data = Dataset(spark, sf_dir)
+    data = Dataset(spark, sf_dir, declares=True)
     reviews, customers = data.lake.bronze("reviews"), data.lake.bronze("customers")
     write_table(data.reviews(), reviews)
     write_table(data.customers(), customers)
@@ -64,7 +64,7 @@ VALIDATE_BRONZE_LAYER_SQL = _commonest_values_sql("bronze_reviews", quality.BRON
 
 def validate_silver_layer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten commonest values of seven fields of the stored silver layer, read through a declared table."""
-    layer = declare_table(spark, "checked_silver", SILVER_REVIEW, Dataset(spark, sf_dir).store_silver())
+    layer = declare_table(spark, "checked_silver", SILVER_REVIEW, Dataset(spark, sf_dir, declares=True).store_silver())
     return quality.commonest_values(layer, quality.SILVER_CHECK_FIELDS)
 
 
@@ -73,7 +73,7 @@ VALIDATE_SILVER_LAYER_SQL = _commonest_values_sql(sql.SILVER, quality.SILVER_CHE
 
 def validate_gold_layer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per state, the missing and impossible averages of the stored gold fact and the time it covers."""
-    data = Dataset(spark, sf_dir)
+    data = Dataset(spark, sf_dir, declares=True)
     folder = data.lake.gold("fact_review")
     write_table(average_rating_by(data.silver()), folder)
     return quality.gold_health(declare_table(spark, "checked_gold", GOLD_FACT, folder))
@@ -146,13 +146,13 @@ LAYER_RECONCILIATION_SQL = f"""
 
 
 def stream_lateness_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per delivery, the reviews that a ten-second watermark would drop, counted by a stream that restarts."""
+    """Per delivery, the reviews that a ten-second watermark would drop, as a stream counts them."""
     data = Dataset(spark, sf_dir)
     deliveries = Deliveries(data.table("bronze_reviews"))
     target, late_rows = data.lake.gold("lateness"), data.lake.bronze("late_reviews")
     checkpoint = data.lake.checkpoint("lateness")
-    deliveries.replay(lambda: start_lateness_audit(spark, deliveries.source, target, late_rows, checkpoint))
-    return VersionedTable(spark, target, LATENESS).read().drop("next_watermark_time")
+    deliveries.feed(start_lateness_audit(spark, deliveries.source, target, late_rows, checkpoint))
+    return BatchLog(spark, target, LATENESS).read().drop("next_watermark_time")
 
 
 _LATEST_EARLIER_STAMP = """

@@ -110,11 +110,11 @@ SILVER_COMPACT_BY_YEAR_SQL = f"""
 
 
 def stream_current_reviews_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The latest version of each review, upserted from the deliveries one at a time, across a restart."""
+    """The latest version of each review, upserted from the deliveries one at a time."""
     data = Dataset(spark, sf_dir)
     deliveries = Deliveries(data.table("bronze_reviews").select(*CURRENT_REVIEW.names, "delivery_no"))
     target, checkpoint = data.lake.silver("current_reviews"), data.lake.checkpoint("current")
-    deliveries.replay(lambda: start_current_reviews(spark, deliveries.source, target, checkpoint))
+    deliveries.feed(start_current_reviews(spark, deliveries.source, target, checkpoint))
     return CurrentReviews(spark, target).read()
 
 

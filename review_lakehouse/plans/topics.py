@@ -14,9 +14,9 @@ from review_lakehouse.plans.dataset import Dataset
 from review_lakehouse.schemas import BRONZE_REVIEW, REVIEW, TOPIC_RECORD
 from review_lakehouse.sources.tables import read_table
 from review_lakehouse.sources.topics import DEFAULT_BATCH_RECORDS, FolderTopic, list_records
-from review_lakehouse.sources.versions import VersionedTable
+from review_lakehouse.sources.versions import BatchLog
 from review_lakehouse.streaming import ingest, monitors
-from review_lakehouse.streaming.replay import paced_topic
+from review_lakehouse.streaming.replay import backlog_deliveries
 from review_lakehouse.streaming.sinks import await_all
 
 _BACKLOG_BATCHES = 10
@@ -101,7 +101,7 @@ PARSED_MESSAGES_SQL = f"SELECT {sql.REVIEW_COLUMNS} FROM {sql.MESSAGE_REVIEWS}"
 
 def raw_topic_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The review fields as text, split at query time from a declared table of unparsed records."""
-    data = Dataset(spark, sf_dir)
+    data = Dataset(spark, sf_dir, declares=True)
     target = data.lake.bronze("raw_reviews")
     ingest.start_raw(spark, data.topic(), target, data.lake.checkpoint("raw"), drain=True).awaitTermination()
     return ingest.query_raw_reviews(spark, "landed_review_records", target)
@@ -139,7 +139,7 @@ def stream_drop_repeated_messages(spark: SparkSession, sf_dir: str) -> DataFrame
     data = Dataset(spark, sf_dir)
     target, checkpoint = data.lake.bronze("distinct_messages"), data.lake.checkpoint("distinct")
     ingest.start_deduplicated(spark, data.topic(), target, checkpoint, drain=True).awaitTermination()
-    kept = read_table(spark, target, TOPIC_RECORD)
+    kept = BatchLog(spark, target, TOPIC_RECORD).read()
     return kept.select(utf8_text("msg_value").alias("value_text"), "msg_partition", "msg_offset")
 
 
@@ -152,10 +152,10 @@ def stream_rate_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     backlog = data.topic().read(spark)
     cap = max(DEFAULT_BATCH_RECORDS, math.ceil(backlog.count() / _BACKLOG_BATCHES))
-    topic = paced_topic(backlog, data.topic().name, cap)
+    deliveries = backlog_deliveries(backlog, cap)
     target, checkpoint = data.lake.bronze("batched_records"), data.lake.checkpoint("batched")
-    ingest.start_numbered_batches(spark, topic, target, checkpoint, drain=True).awaitTermination()
-    landed = VersionedTable(spark, target, ingest.BATCHED_RECORD).read()
+    deliveries.feed(ingest.start_numbered_batches(spark, FolderTopic(deliveries.source), target, checkpoint))
+    landed = BatchLog(spark, target, ingest.BATCHED_RECORD).read()
     return landed.select("msg_partition", "msg_offset", "batch_no", "review_timestamp")
 
 

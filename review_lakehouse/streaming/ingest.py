@@ -6,16 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from review_lakehouse.functions.times import Clock
 from review_lakehouse.layers.bronze import diagnose_messages, parse_messages
-from review_lakehouse.schemas import LONG, REVIEW, TEXT, TIMESTAMP, TOPIC_RECORD, declare
+from review_lakehouse.schemas import BYTES, LONG, REVIEW, TEXT, TIMESTAMP, TOPIC_RECORD, declare
 from review_lakehouse.sources.catalog import declare_table
 from review_lakehouse.sources.topics import Topic
-from review_lakehouse.sources.versions import VersionedTable
+from review_lakehouse.sources.versions import BatchLog, FoldedTable
 from review_lakehouse.streaming.sinks import start_append, start_batches
 
 QUARANTINED_RECORD = declare(*TOPIC_RECORD, reason=TEXT)
 BATCHED_RECORD = declare(*TOPIC_RECORD, batch_no=LONG, review_timestamp=TIMESTAMP)
 
-_DEDUPLICATION_LANES = 4_096
+_DIGEST = declare(digest=BYTES)
+_MOST_BROADCAST_DIGESTS = 500_000
 
 
 def start_bronze(
@@ -76,25 +77,33 @@ def start_deduplicated(
 ) -> StreamingQuery:
     """Land one record per distinct message value, however far apart a retrying producer sent its copies.
 
-    State holds SHA-256 digests, not messages, and never expires. Streaming deduplication has no
-    map-side step, so copies first meet in lanes: a storm of one message is spread over many tasks, and
-    at most one copy per lane travels on to the task that owns the digest.
+    Copies within a micro-batch are collapsed before and after its one shuffle, so a storm of one message
+    is no hot key. Earlier batches are remembered by SHA-256 digests, in a table beside the checkpoint
+    that never expires. Each batch scans it, so prefer few large batches. The target is a batch log.
     """
-    lane = F.pmod(F.xxhash64("msg_partition", "msg_offset"), F.lit(_DEDUPLICATION_LANES))
+    landed = BatchLog(spark, target, declare(*TOPIC_RECORD, *_DIGEST))
+    digests = FoldedTable(spark, f"{checkpoint}/digests", _DIGEST, resolve=lambda rows: rows)
+
+    def land(batch: DataFrame, batch_no: int) -> None:
+        seen = digests.read()
+        if landed.versions and batch.count() <= _MOST_BROADCAST_DIGESTS:
+            seen = seen.join(F.broadcast(batch.select("digest")), "digest", "left_semi")
+        landed.commit(batch.dropDuplicates(["digest"]).join(seen, "digest", "left_anti"), batch_no)
+        digests.commit(landed.read([batch_no]), batch_no)
+
     records = topic.stream(spark).filter(F.col("msg_value").isNotNull())
-    marked = records.withColumns({"digest": F.unhex(F.sha2("msg_value", 256)), "lane": lane})
-    firsts = marked.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
-    return start_append(firsts.select(*records.columns), target, checkpoint, drain=drain)
+    marked = records.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
+    return start_batches(marked, land, [target], checkpoint, drain=drain)
 
 
 def start_numbered_batches(
     spark: SparkSession, topic: Topic, target: str, checkpoint: str, *, drain: bool = False
 ) -> StreamingQuery:
     """Land topic records with the number and the ingestion time of the micro-batch that delivered them."""
-    table = VersionedTable(spark, target, BATCHED_RECORD)
+    table = BatchLog(spark, target, BATCHED_RECORD)
 
     def append(batch: DataFrame, batch_no: int) -> None:
         table.commit(batch.withColumn("batch_no", F.lit(batch_no).cast("long")), batch_no)
 
     stamped = topic.stream(spark).withColumn("review_timestamp", F.current_timestamp())
-    return start_batches(stamped, append, checkpoint, drain=drain)
+    return start_batches(stamped, append, [target], checkpoint, drain=drain)

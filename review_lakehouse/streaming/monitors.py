@@ -1,15 +1,16 @@
 """Streams that watch the health of the feeds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from review_lakehouse.functions.fields import field_count, utf8_text
+from review_lakehouse.layers.gold import DELAY_SECONDS, watermark_after
 from review_lakehouse.schemas import DELIVERED_REVIEW, INT, LONG, REVIEW, TIMESTAMP, declare
+from review_lakehouse.sources.storage import discard, materialize
 from review_lakehouse.sources.tables import tail_table
 from review_lakehouse.sources.topics import Topic
-from review_lakehouse.sources.versions import VersionedTable
-from review_lakehouse.streaming.refine import DELAY_SECONDS
+from review_lakehouse.sources.versions import BatchLog
 from review_lakehouse.streaming.sinks import start_append, start_batches
 
 TOPIC_WINDOW = declare(
@@ -69,31 +70,44 @@ def start_lateness_audit(
     """Count per delivery the reviews that a watermark would drop, and keep them in a folder for replay.
 
     Spark's watermark discards late rows without showing them, so this job follows the same rule by
-    hand: a micro-batch is measured against the latest stamp of those before it. Each audit row also records the
-    watermark that it leads to, which is how the watermark outlives a restart.
+    hand: a delivery is measured against the latest stamp of those before it, also where one micro-batch
+    holds several. Rows without a ``delivery_no`` take the number of their micro-batch. Each audit row also
+    records the watermark that it leads to, which is how the watermark outlives a restart.
     """
-    audit = VersionedTable(spark, target, LATENESS)
-    side_table = VersionedTable(spark, late_rows, DELIVERED_REVIEW)
+    audit, side_table = BatchLog(spark, target, LATENESS), BatchLog(spark, late_rows, DELIVERED_REVIEW)
     stamp = F.col("review_timestamp")
-    advanced = F.timestamp_millis(F.unix_millis(F.max(stamp)) - delay_seconds * 1_000)
+    late = stamp <= F.col("watermark_time")
 
     def inspect(batch: DataFrame, batch_no: int) -> None:
-        watermark = F.timestamp_micros(F.lit(_stored_watermark(audit)).cast("long"))
-        late = stamp <= watermark
-        side_table.commit(batch.filter(late), batch_no)
-        figures = batch.groupBy("delivery_no").agg(
+        rows = batch.fillna({"delivery_no": batch_no})
+        marks = materialize(_watermarks(rows, _stored_watermark(audit), delay_seconds), "watermarks")
+        rows = rows.join(marks, "delivery_no")
+        side_table.commit(rows.filter(late), batch_no)
+        figures = rows.groupBy(*marks.columns).agg(
             F.count("*").alias("row_count"),
-            watermark.alias("watermark_time"),
             F.count_if(late).alias("late_rows"),
             F.min(F.when(late, stamp)).alias("oldest_late_stamp"),
-            F.greatest(watermark, advanced).alias("next_watermark_time"),
         )
         audit.commit(figures, batch_no)
+        discard(marks)
 
-    return start_batches(tail_table(spark, reviews, DELIVERED_REVIEW), inspect, checkpoint, drain=drain)
+    deliveries = tail_table(spark, reviews, DELIVERED_REVIEW)
+    return start_batches(deliveries, inspect, [target, late_rows], checkpoint, drain=drain)
 
 
-def _stored_watermark(audit: VersionedTable) -> int | None:
+def _watermarks(rows: DataFrame, stored_micros: int | None, delay_seconds: int) -> DataFrame:
+    """The watermark before and after each delivery. The window sees one row per delivery."""
+    stored = F.timestamp_micros(F.lit(stored_micros).cast("long"))
+
+    def watermark(last_delivery: int) -> Column:
+        so_far = Window.orderBy("delivery_no").rowsBetween(Window.unboundedPreceding, last_delivery)
+        return F.greatest(stored, watermark_after(F.max("latest").over(so_far), delay_seconds))
+
+    latest = rows.groupBy("delivery_no").agg(F.max("review_timestamp").alias("latest"))
+    return latest.withColumns({"watermark_time": watermark(-1), "next_watermark_time": watermark(0)}).drop("latest")
+
+
+def _stored_watermark(audit: BatchLog) -> int | None:
     """The watermark after the last micro-batch that had rows, in microseconds."""
     for version in reversed(audit.versions):
         micros = audit.read([version]).agg(F.max(F.unix_micros("next_watermark_time"))).first()[0]

@@ -7,19 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from review_lakehouse.functions.times import Clock
-from review_lakehouse.layers.gold import average_rating_by, helpful_votes_by_gender
+from review_lakehouse.layers.gold import DELAY_SECONDS, average_rating_by, helpful_votes_by_gender
 from review_lakehouse.layers.lake import Lake
 from review_lakehouse.layers.silver import read_customers, recovery_inbox, silver_reviews
+from review_lakehouse.operators.joins import join_stored_table
 from review_lakehouse.schemas import BRONZE_REVIEW, GOLD_KEYS, SILVER_REVIEW
 from review_lakehouse.sources import storage
-from review_lakehouse.sources.tables import tail_table
+from review_lakehouse.sources.tables import read_table, tail_table
 from review_lakehouse.sources.topics import Topic
 from review_lakehouse.streaming.ingest import start_bronze
-from review_lakehouse.streaming.sinks import start_append
-
-DELAY_SECONDS = 10
-REVIEW_VIEW = "incoming_reviews"
-CUSTOMER_VIEW = "known_customers"
+from review_lakehouse.streaming.sinks import start_append, stopping_on_failure
 
 
 def start_silver(
@@ -30,22 +27,25 @@ def start_silver(
     checkpoint: str,
     *,
     max_files: int | None = None,
+    trigger_seconds: int = 0,
+    history: str | None = None,
     drain: bool = False,
 ) -> StreamingQuery:
     """Tail the bronze reviews and append the verified ones, with their customer's attributes, to silver.
 
-    The customers are those stored at the start; restart the stream to pick up a newer load. Both inputs
-    are left as the views ``incoming_reviews`` and ``known_customers`` for further streams in SQL.
-    Reviews that a backfill recovers are appended too.
+    The customers are those stored at the start; restart the stream to pick up a newer load. Every
+    micro-batch reads them, so if they are many, bucket them, space the batches by ``trigger_seconds`` and
+    bound them by ``max_files``. Accounts that are very busy in the stored reviews ``history``, by default
+    bronze as it is at the start, go around the buckets. Reviews that a backfill recovers are appended too.
     """
     incoming = tail_table(spark, reviews, BRONZE_REVIEW, max_files)
-    known = read_customers(spark, customers)
-    incoming.createOrReplaceTempView(REVIEW_VIEW)
-    known.createOrReplaceTempView(CUSTOMER_VIEW)
+    history = history or (reviews if storage.matching(spark, reviews) else None)
+    join = partial(join_stored_table, keys_from=read_table(spark, history, BRONZE_REVIEW) if history else None)
+    enriched = silver_reviews(incoming, read_customers(spark, customers), join)
 
     storage.make_folder(spark, recovery_inbox(target))
-    recovered = tail_table(spark, recovery_inbox(target), SILVER_REVIEW, max_files)
-    return start_append(silver_reviews(incoming, known).unionByName(recovered), target, checkpoint, drain=drain)
+    rows = enriched.unionByName(tail_table(spark, recovery_inbox(target), SILVER_REVIEW, max_files))
+    return start_append(rows, target, checkpoint, drain=drain, trigger_seconds=trigger_seconds)
 
 
 def _watermarked_silver(spark: SparkSession, source: str, delay_seconds: int) -> DataFrame:
@@ -95,6 +95,9 @@ def start_all_layers(
     root: str,
     *,
     clock: Clock = None,
+    silver_max_files: int | None = None,
+    silver_trigger_seconds: int = 0,
+    history: str | None = None,
     delay_seconds: int = DELAY_SECONDS,
     table_format: str = "delta",
     drain: bool = False,
@@ -102,23 +105,20 @@ def start_all_layers(
     """Run the three chained streams from the review topic to the gold fact, each on its own checkpoint.
 
     Without ``drain`` they run side by side. With it, each finishes before the next looks for its backlog.
+    The silver stream is the costly one per micro-batch; see it for its bound, interval and ``history``.
     """
     lake = Lake(root)
     bronze, silver, gold = lake.bronze("reviews"), lake.silver("reviews"), lake.gold("fact_review")
+    silver_options = {"max_files": silver_max_files, "trigger_seconds": silver_trigger_seconds, "history": history}
     gold_options = {"delay_seconds": delay_seconds, "table_format": table_format}
     stages = (
         partial(start_bronze, spark, topic, bronze, lake.checkpoint("bronze"), clock=clock),
-        partial(start_silver, spark, bronze, customers, silver, lake.checkpoint("silver")),
+        partial(start_silver, spark, bronze, customers, silver, lake.checkpoint("silver"), **silver_options),
         partial(start_gold, spark, silver, gold, lake.checkpoint("gold"), **gold_options),
     )
-    queries = []
-    try:
+    with stopping_on_failure() as queries:
         for start in stages:
             queries.append(start(drain=drain))
             if drain:
                 queries[-1].awaitTermination()
-    except BaseException:
-        for query in queries:
-            query.stop()
-        raise
     return queries

@@ -1,21 +1,17 @@
 """Replaying stored history through the streams, in the batches and order in which it first arrived."""
 
-import math
-import re
-import time
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from review_lakehouse.operators.ranking import number_rows
 from review_lakehouse.sources import storage
-from review_lakehouse.sources.topics import DEFAULT_BATCH_RECORDS, FolderTopic
+from review_lakehouse.sources.topics import DEFAULT_BATCH_RECORDS
 
 # A delivery may lie in a single file; small row groups let several tasks read it.
 _ROW_GROUP_BYTES = 8 << 20
-_MOST_SEGMENT_RECORDS = 500_000
-_FEWEST_SEGMENT_RECORDS = 10_000
 
 
 class Deliveries:
@@ -43,43 +39,22 @@ class Deliveries:
             storage.move(self._spark, f"{self._held}/delivery={number}", f"{self._folder}/released/{number}")
             self.waiting.remove(number)
 
-    def feed(self, query: StreamingQuery, count: int | None = None) -> None:
-        """Release the next ``count`` deliveries, or all, each finished before the next; then stop the query."""
+    def feed(self, query: StreamingQuery) -> None:
+        """Release the waiting deliveries, each finished before the next; then stop the query."""
         try:
-            for number in self.waiting[:count]:
-                self.release([number])
+            while self.waiting:
+                self.release(self.waiting[:1])
                 query.processAllAvailable()
         finally:
             query.stop()
 
-    def replay(self, start: Callable[[], StreamingQuery]) -> None:
-        """Feed all deliveries to a stream, restarting it halfway so that its recovery is exercised too."""
-        self.feed(start(), len(self.waiting) // 2)
-        self.feed(start())
 
+def backlog_deliveries(records: DataFrame, max_records: int = DEFAULT_BATCH_RECORDS) -> Deliveries:
+    """One topic's archived records as deliveries of at most ``max_records``, in offset order.
 
-def paced_topic(records: DataFrame, name: str, max_records: int = DEFAULT_BATCH_RECORDS) -> FolderTopic:
-    """A copy of one topic's backlog that streams in offset order, at most ``max_records`` at a time.
-
-    A file stream can only be capped in files, and takes them by modification time. The records are
-    therefore sorted and cut into segments, several to a micro-batch so that each batch runs in parallel,
-    and the segment files are dated in order. A broker needs none of this: it caps by offsets.
+    A file stream can only be capped in files. A broker needs none of this: it caps by offsets.
     """
     if max_records < 1:
         raise ValueError("max_records must be positive")
-    spark = records.sparkSession
-    parallel_files = min(spark.sparkContext.defaultParallelism, max_records // _FEWEST_SEGMENT_RECORDS)
-    files_per_batch = max(parallel_files, math.ceil(max_records / _MOST_SEGMENT_RECORDS))
-
-    folder = storage.scratch_path(spark, "paced-topic")
-    writer = records.orderBy("msg_partition", "msg_offset").write
-    writer.option("maxRecordsPerFile", max_records // files_per_batch).parquet(f"{folder}/cut")
-
-    def task_and_sequence(file: str) -> list[int]:
-        return [int(number) for number in re.search(r"/part-(\d+)-[^/]*-c(\d+)\.[^/]*$", file).groups()]
-
-    files = sorted(storage.matching(spark, f"{folder}/cut/part-*"), key=task_and_sequence)
-    first_ms = int(time.time() * 1_000) - len(files)
-    for number, file in enumerate(files):
-        storage.move(spark, file, f"{folder}/log/{number:012d}.parquet", modified_ms=first_ms + number)
-    return FolderTopic(f"{folder}/log/*", name, max_files=files_per_batch)
+    numbered = number_rows(records, ["msg_partition", "msg_offset"], records.columns)
+    return Deliveries(numbered.withColumn("delivery_no", F.expr(f"(place - 1) div {max_records}")).drop("place"))

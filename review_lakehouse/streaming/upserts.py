@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from review_lakehouse.functions.fields import filled
-from review_lakehouse.layers.silver import read_customers, silver_reviews
+from review_lakehouse.layers.silver import TOTALS, read_customers, silver_totals
 from review_lakehouse.operators.ranking import greatest_per_key
 from review_lakehouse.schemas import BRONZE_REVIEW, DOUBLE, INT, LONG, TEXT, TIMESTAMP, declare
 from review_lakehouse.sources.tables import tail_table
-from review_lakehouse.sources.versions import VersionedTable
+from review_lakehouse.sources.versions import FoldedTable, VersionedTable
 from review_lakehouse.streaming.sinks import start_batches
 
 DASHBOARD_INPUTS = ("customer_id", "verified_purchase", "purchase_date", "star_rating")
@@ -36,70 +36,48 @@ CURRENT_REVIEW = declare(
 # A total order of a review's versions, so that the winner does not depend on the order of arrival.
 _RECENCY = ("review_timestamp", "total_votes", "helpful_votes", "star_rating", "customer_id", "product_id")
 
-_FEWEST_CHANGES_TO_FOLD = 4
-_SNAPSHOT_SHARE_TO_FOLD = 0.25
-
 
 def start_dashboard_totals(
-    spark: SparkSession, reviews: str, customers: str, target: str, checkpoint: str, *, drain: bool = False
+    spark: SparkSession,
+    reviews: str,
+    customers: str,
+    target: str,
+    checkpoint: str,
+    *,
+    keep_versions: int = 10,
+    drain: bool = False,
 ) -> StreamingQuery:
     """Keep silver's totals and mean rating per year, gender and state current as bronze reviews arrive.
 
     Each micro-batch is added to the last version of the small table and stored under its own number,
-    so a replayed batch counts nothing twice. Read the table with ``read_current``.
+    so a replayed batch counts nothing twice. Read the table with ``read_current``. Of the versions that
+    it writes, a run removes all but the newest ``keep_versions``.
     """
     table = VersionedTable(spark, target, DASHBOARD_TOTALS)
     known_customers = read_customers(spark, customers)
+    keys = ("purchase_year", "gender", "state")
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        additions = silver_reviews(batch, known_customers).select(
-            F.year("purchase_date").alias("purchase_year"),
-            "gender",
-            "state",
-            F.lit(1).alias("total_reviews"),
-            F.col("star_rating").isNotNull().cast("int").alias("rating_count"),
-            F.col("star_rating").alias("rating_sum"),
-        )
-        totals = (
-            additions.unionByName(table.latest().drop("average_star_rating"))
-            .groupBy("purchase_year", "gender", "state")
-            .agg(*(F.sum(name).alias(name) for name in ("total_reviews", "rating_count", "rating_sum")))
-        )
+        additions = silver_totals(batch, known_customers, purchase_year=F.year("purchase_date"))
+        parts = additions.select(*keys, *TOTALS).unionByName(table.latest().select(*keys, *TOTALS))
+        totals = parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in TOTALS))
         table.commit(totals.withColumn("average_star_rating", F.try_divide("rating_sum", "rating_count")), batch_no)
+        table.expire(keep_versions)
 
     # Columns are chosen on the stream, because a micro-batch is opaque to column pruning.
     inputs = tail_table(spark, reviews, BRONZE_REVIEW).select(*DASHBOARD_INPUTS)
-    return start_batches(inputs, upsert, checkpoint, drain=drain)
-
+    return start_batches(inputs, upsert, [target], checkpoint, drain=drain)
 
-class CurrentReviews:
-    """The stored table of each review's latest version.
 
-    Rewriting a table of all reviews for every micro-batch would not scale. An upsert therefore stores
-    just the batch's winners, and a read resolves those against the last snapshot. They are folded into
-    a new snapshot once they reach a quarter of its size, which keeps the total work linear.
-    """
+class CurrentReviews(FoldedTable):
+    """The stored table of each review's latest version."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._changes = VersionedTable(spark, f"{path}/changes", CURRENT_REVIEW)
-        self._snapshots = VersionedTable(spark, f"{path}/snapshots", CURRENT_REVIEW)
-
-    def read(self) -> DataFrame:
-        """One row per review."""
-        snapshot, pending = self._snapshots.latest(), self._pending()
-        return _latest_versions(snapshot.unionByName(self._changes.read(pending))) if pending else snapshot
+        super().__init__(spark, path, CURRENT_REVIEW, resolve=_latest_versions)
 
     def upsert(self, reviews: DataFrame, batch_no: int) -> None:
         """Insert new reviews and replace older versions. Repeating the last batch changes nothing."""
-        self._changes.commit(_latest_versions(reviews.filter(filled("review_id"))), batch_no)
-        pending = self._pending()
-        if pending and len(pending) % _FEWEST_CHANGES_TO_FOLD == 0:
-            snapshot_bytes = self._snapshots.size_in_bytes(self._snapshots.versions[-1:])
-            if self._changes.size_in_bytes(pending) >= snapshot_bytes * _SNAPSHOT_SHARE_TO_FOLD:
-                self._snapshots.commit(self.read(), batch_no)
-
-    def _pending(self) -> list[int]:
-        return [version for version in self._changes.versions if version > self._snapshots.newest]
+        self.commit(_latest_versions(reviews.filter(filled("review_id"))), batch_no)
 
 
 def _latest_versions(reviews: DataFrame) -> DataFrame:
@@ -111,4 +89,4 @@ def start_current_reviews(
 ) -> StreamingQuery:
     """Keep a table of each review's latest version current, from bronze with its re-sent and late rows."""
     versions = tail_table(spark, reviews, BRONZE_REVIEW).select(*CURRENT_REVIEW.names)
-    return start_batches(versions, CurrentReviews(spark, target).upsert, checkpoint, drain=drain)
+    return start_batches(versions, CurrentReviews(spark, target).upsert, [target], checkpoint, drain=drain)

@@ -81,15 +81,25 @@ def test_gold_can_be_grouped_by_other_columns(spark, path):
     assert rows_of(gold.backfill_gold(spark, silver, path("gold"), keys=["state"])) == [("OH", 2.5)]
 
 
-def test_gold_corrections_cover_lost_and_partial_groups_but_not_open_ones(spark):
-    arrivals = [(0, 5), (0, 2), (1, None), (2, 4), (2, 4), (3, None), (9, 1)]
+@pytest.mark.parametrize(
+    ("arrivals", "streamed", "expected"),
+    [
+        (
+            [(0, 5), (0, 2), (1, None), (2, 4), (2, 4), (3, None), (3.0001, 1), (13.0009, 1)],
+            [(0, 5.0), (2, 4.0), (3, None)],
+            [(0, 3.5, 5.0, "changed"), (1, None, None, "missing")],
+        ),
+        ([(0, 5), (100, 5), (50, 3)], [(0, 5.0)], [(50, 3.0, None, "missing")]),
+        ([(100, 5), (90, 3)], [], [(90, 3.0, None, "missing")]),
+    ],
+    ids=["partial and open groups", "lost after gold's newest", "empty gold"],
+)
+def test_gold_corrections_cover_lost_and_partial_groups_but_not_open_ones(spark, arrivals, streamed, expected):
     silver = frame(spark, SILVER_REVIEW, [review(review_timestamp=at(s), star_rating=n) for s, n in arrivals])
-    streamed = [review(review_timestamp=at(s), average_star_rating=n) for s, n in ((0, 5.0), (2, 4.0), (3, None))]
-    corrections = gold.gold_corrections(frame(spark, GOLD_FACT, streamed), silver)
-    assert rows_of(corrections.select("review_timestamp", "average_star_rating", "streamed_average", "correction")) == [
-        (at(0), 3.5, 5.0, "changed"),
-        (at(1), None, None, "missing"),
-    ]
+    stored = frame(spark, GOLD_FACT, [review(review_timestamp=at(s), average_star_rating=n) for s, n in streamed])
+    found = gold.gold_corrections(stored, silver)
+    found = found.select("review_timestamp", "average_star_rating", "streamed_average", "correction")
+    assert rows_of(found) == [(at(second), *rest) for second, *rest in expected]
 
 
 def test_the_star_weighs_every_rating_the_same(spark, path):
@@ -218,6 +228,19 @@ def test_a_backfill_reaches_a_silver_table_that_a_stream_writes(spark, path, lat
     assert [stream(), backfill(), backfill(), stream(), backfill(), stream()] == [1, 3, 0, 4, 0, 4]
 
 
+def test_a_second_merge_takes_in_what_reached_bronze_since_the_first(spark, path):
+    reviews = write_export(path("review export"), REVIEW, [line(total_votes=1)])
+    customers = write_export(path("customer export"), CUSTOMER, [customer_line(state="AK")])
+    for name in ("1", "2"):
+        append(spark, path("reviews"), BRONZE_REVIEW, [review(review_id=f"r{name}")])
+        append(spark, path("customers"), CUSTOMER, [customer(customer_id=f"c{name}")])
+        votes = refresh.refresh_reviews(spark, reviews, path("reviews"), path("votes"))
+        people = refresh.refresh_customers(spark, customers, path("customers"), path("people"))
+        reviews, customers = write_export(path("no reviews"), REVIEW, []), write_export(path("nobody"), CUSTOMER, [])
+    assert rows_of(votes.select("review_id", "total_votes")) == [("r1", 1), ("r2", 2)]
+    assert rows_of(people.select("customer_id", "state")) == [("c1", "AK"), ("c2", "OH")]
+
+
 def test_bucketed_customers_are_joined_without_being_shuffled(spark, path, as_if_large):
     people = append(spark, path("customers"), CUSTOMER, [customer(customer_id=f"c{n}") for n in range(9)])
     for _ in range(2):
