@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from review_lakehouse.analytics import explore
 from review_lakehouse.functions.times import Clock
-from review_lakehouse.jobs import batch, outbound, personas, refresh, upkeep
+from review_lakehouse.jobs import batch, erasure, outbound, personas, refresh, reporting, statements, upkeep
 from review_lakehouse.layers import bronze, gold, silver, star
 from review_lakehouse.plans.discovery import all_queries
 from review_lakehouse.session import build_session
-from review_lakehouse.sources import catalog, inference, topics
+from review_lakehouse.sources import catalog, inference, topics, versions
 from review_lakehouse.sources.tables import write_table
 from review_lakehouse.streaming import ingest, monitors, refine, upserts
 from review_lakehouse.streaming.sinks import await_all
@@ -29,16 +29,6 @@ def run_query(spark: SparkSession, name: str, tables: str, target: str | None =
     return result if target is None else write_table(result, target, mode="error")
 
 
-def run_sql(spark: SparkSession, statement: str, views: Sequence[str] = ()) -> DataFrame:
-    """Run SQL over catalog tables and over Parquet folders, given as views in the form NAME=PATH."""
-    paths = {name: path for name, _, path in (view.partition("=") for view in views)}
-    if not all(paths.values()):
-        raise SystemExit("give each view as NAME=PATH")
-    for name, path in paths.items():
-        spark.read.parquet(path).createOrReplaceTempView(name)
-    return spark.sql(statement)
-
-
 JOBS: dict[str, Callable] = {
     "explore": explore.explore_export,
     "infer-schema": inference.describe_inferred,
@@ -50,12 +40,17 @@ JOBS: dict[str, Callable] = {
     "build-star": star.build_star,
     "run-batch": batch.run_batch,
     "declare-layers": catalog.declare_layers,
+    "declare-gold": catalog.declare_gold,
+    "report-lake": reporting.report_lake,
+    "check-lake": reporting.check_lake,
     "refresh-customers": refresh.refresh_customers,
     "refresh-reviews": refresh.refresh_reviews,
     "compact-silver": upkeep.compact_silver,
     "backfill-silver": upkeep.backfill_silver,
     "bucket-customers": silver.bucket_customers,
     "correct-gold": gold.correct_gold,
+    "erase-customers": erasure.erase_customers,
+    "list-superseded": versions.superseded_folders,
     "publish-reviews": outbound.publish_reviews,
     "publish-rows": outbound.publish_rows,
     "inspect-topic": topics.list_records,
@@ -74,12 +69,13 @@ JOBS: dict[str, Callable] = {
     "stream-gold": refine.start_gold,
     "stream-gold-votes": refine.start_gold_votes,
     "stream-all-layers": refine.start_all_layers,
+    "stream-sql": statements.start_sql_streams,
     "stream-dashboard": upserts.start_dashboard_totals,
     "stream-current-reviews": upserts.start_current_reviews,
     "monitor-topic": monitors.start_topic_monitor,
     "monitor-lateness": monitors.start_lateness_audit,
     "query": run_query,
-    "sql": run_sql,
+    "sql": statements.run_sql,
 }
 
 _OPTION_STYLES = {
@@ -145,8 +141,11 @@ def _finish(outcome: object, rows: int) -> None:
         await_all([outcome])
     elif isinstance(outcome, list):
         await_all(outcome)
-    elif isinstance(outcome, dict):
-        print(*outcome.values(), sep="\n")
+    elif isinstance(outcome, dict | tuple):
+        for part in outcome.values() if isinstance(outcome, dict) else outcome:
+            _finish(part, rows)
+    elif isinstance(outcome, str):
+        print(outcome)
     elif isinstance(outcome, DataFrame) and rows:
         outcome.show(rows, truncate=False)
 

@@ -1,9 +1,11 @@
+import shlex
+
 import pytest
 
 from review_lakehouse import cli
 from review_lakehouse.plans.discovery import all_queries
-from review_lakehouse.schemas import REVIEW
-from tests.support import at, data_folder, line, rows_of, write_export
+from review_lakehouse.schemas import CUSTOMER, GOLD_FACT, REVIEW, TOPIC_RECORD
+from tests.support import append, at, customer, data_files, data_folder, line, record, rows_of, write_export
 
 
 @pytest.fixture
@@ -11,7 +13,7 @@ def run(spark, tmp_path, capsys):
     """Run a command line in which ``@`` stands for the test's folder, and return what it printed."""
 
     def command(text: str) -> str:
-        cli.main([word.replace("@", f"{tmp_path}/") for word in text.split()])
+        cli.main([word.replace("@", f"{tmp_path}/") for word in shlex.split(text)])
         return capsys.readouterr().out
 
     return command
@@ -45,6 +47,36 @@ def test_a_review_file_travels_through_the_topic_into_declared_tables(spark, pat
     assert set(rows_of(spark.read.parquet(path("reviews")).select("review_timestamp"))) == {(at(5),)}
 
 
+def test_a_streamed_lake_is_declared_reported_on_checked_and_tailed_in_sql(spark, path, run):
+    append(spark, path("customers"), CUSTOMER, [customer()])
+    for minute, stars in enumerate([2, 5]):
+        append(spark, path("topic"), TOPIC_RECORD, [record(minute, line(star_rating=stars))])
+        run(
+            "stream-all-layers --topic-folder @topic --customers @customers --root @lake --table-format parquet"
+            f" --clock 2024-03-04T12:0{minute}:00 --drain"
+        )
+    uncommitted = append(spark, path("lake/gold/fact_review"), GOLD_FACT, [{"state": "TX"}])
+    files = data_files(path("lake"))
+
+    assert "USING parquet" in run(f"declare-gold --location '{uncommitted}' --table-format parquet")
+    assert rows_of(spark.table("gold.fact_review").select("state", "average_star_rating")) == [("OH", 2.0)]
+    reports = run("report-lake --root @lake --table-format parquet").replace(" ", "")
+    assert all(f"|{label}|2|3.5|" in reports for label in ("year|2022", "gender|F", "state|US-OH", "layer|silver"))
+    checks = run("check-lake --root @lake --table-format parquet --target @checks").replace(" ", "")
+    assert checks.count("|product_title|1|PaperKite|2|") == 2 and "|OH|1|0|0|2.0|2.0|" in checks
+    run(
+        "stream-sql --statements 'low=SELECT state FROM silver WHERE star_rating <= 2' --layer silver"
+        " --streams silver=@lake/silver/reviews --target @sinks --checkpoint @state --drain"
+    )
+    assert rows_of(spark.read.parquet(path("sinks/low"))) == [("OH",)] and data_files(path("lake")) == files
+
+
+def test_a_query_writes_where_the_session_says(spark, path, run, configure):
+    configure({"spark.reviewLakehouse.lakeRoot": path("lasting")})
+    run(f"query --name validate_gold_layer --tables '{data_folder('sf0.001')}'")
+    assert all(path("lasting") in file for file in spark.table("checked_gold").inputFiles()) and data_files(path(""))
+
+
 def test_a_stored_query_result_can_be_read_in_sql(spark, path, capsys):
     cli.main(["query", "--name", "reviews_by_gender", "--tables", data_folder("sf0.001"), "--target", path("out")])
     cli.main(["sql", "--statement", "SELECT round(sum(share) * 12345) FROM shares", "--views", f"shares={path('out')}"])

@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from review_lakehouse.jobs.statements import run_sql
 from review_lakehouse.schemas import FILE_LINE, INT, LONG, SCORE, TEXT, TIMESTAMP, declare
 from review_lakehouse.session import default_settings
 from review_lakehouse.sources import catalog, delimited, storage
 from review_lakehouse.sources.inference import read_tsv_inferred
 from review_lakehouse.sources.tables import from_rows, write_json
 from review_lakehouse.sources.topics import FolderTopic, list_records
-from review_lakehouse.sources.versions import VersionedTable, read_current
+from review_lakehouse.sources.versions import BatchLog, VersionedTable, read_current, superseded_folders
 from tests.support import assert_same_rows, at, data_files, in_order, rows_of, write_export
 
 NUMBER = declare(n=LONG)
@@ -149,6 +150,39 @@ def test_a_version_is_committed_once_and_never_out_of_order(spark, path):
         reopened.commit(spark.range(1).toDF("n"), 0)
 
 
+def test_sql_and_the_catalog_see_the_newest_version_and_every_batch(spark, path):
+    for table in (VersionedTable(spark, path("states"), NUMBER), BatchLog(spark, path("log"), NUMBER)):
+        for size in (1, 2):
+            table.commit(spark.range(size).toDF("n"))
+    for name, count in (("states", 2), ("log", 3)):
+        assert run_sql(spark, "FROM stored", [f"stored={path(name)}"]).count() == count
+        assert catalog.declare_table(spark, f"numbered_{name}", NUMBER, path(name)).count() == count
+
+
+def test_a_run_expires_its_own_versions_and_lists_those_of_others(spark, path):
+    spark.range(1).toDF("n").write.parquet(path("t/version=0"))
+    table = VersionedTable(spark, path("t"), NUMBER)
+    for size in (2, 3, 4):
+        table.commit(spark.range(size).toDF("n"))
+    table.expire(keep=2)
+    assert table.versions == VersionedTable(spark, path("t"), NUMBER).versions == [0, 2, 3]
+    assert superseded_folders(spark, path("t"), keep=2) == (storage.qualified(spark, path("t/version=0")),)
+
+
+def test_an_iteration_keeps_only_its_latest_step(spark, path):
+    spark.range(3).write.parquet(path("given"))
+    given = spark.read.parquet(path("given"))
+    first = storage.materialize(given, "step", replacing=given)
+    second = storage.materialize(first, "step", replacing=first)
+    assert [storage.exists(spark, step.inputFiles()[0]) for step in (given, first, second)] == [True, False, True]
+
+
+def test_a_delta_table_is_not_declared_as_parquet(spark, path):
+    storage.make_folder(spark, path("gold/_delta_log"))
+    with pytest.raises(ValueError, match="holds a Delta table"):
+        catalog.declare_gold(spark, path("gold"), "parquet")
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     stored = storage.materialize(spark.range(5), "numbers")

@@ -1,13 +1,15 @@
 """Every stream is stopped and restarted; a crash is staged by losing the commit of its last micro-batch."""
 
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from review_lakehouse.layers.silver import enrich
+from review_lakehouse.jobs.statements import run_sql, start_sql_streams
+from review_lakehouse.layers.silver import bucket_customers, enrich
 from review_lakehouse.schemas import (
     BRONZE_REVIEW,
     CUSTOMER,
@@ -19,9 +21,9 @@ from review_lakehouse.schemas import (
 )
 from review_lakehouse.sources.tables import read_table, tail_table
 from review_lakehouse.sources.topics import FolderTopic
-from review_lakehouse.sources.versions import VersionedTable, read_current
+from review_lakehouse.sources.versions import BatchLog, VersionedTable, read_current
 from review_lakehouse.streaming import ingest, monitors, refine, upserts
-from review_lakehouse.streaming.replay import paced_topic
+from review_lakehouse.streaming.replay import backlog_deliveries
 from review_lakehouse.streaming.sinks import await_all, start_append
 from tests.support import append, assert_same_rows, at, customer, data_files, frame, line, record, review, rows_of
 
@@ -91,14 +93,16 @@ def test_copies_are_recognised_across_batches_and_restarts(spark, path, send):
 
 
 @pytest.mark.parametrize(("size", "cap"), [(25, 7), (70_000, 30_000)])
-def test_a_paced_topic_never_exceeds_its_cap_and_keeps_offset_order(spark, path, configure, size, cap):
+def test_a_replayed_backlog_never_exceeds_its_cap_and_keeps_offset_order(spark, path, configure, size, cap):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
     backlog = frame(spark, TOPIC_RECORD, [record(size - n, "x", msg_partition=n % 3 // 2) for n in range(size)])
-    topic = paced_topic(backlog, "reviews", cap)
-    for _ in range(2):
+    deliveries = backlog_deliveries(backlog, cap)
+    topic = FolderTopic(deliveries.source)
+    while deliveries.waiting:
+        deliveries.release(deliveries.waiting[:1])
         ingest.start_numbered_batches(spark, topic, path("out"), path("checkpoint"), drain=True).awaitTermination()
         crash(path("checkpoint"))
-    landed = VersionedTable(spark, path("out"), ingest.BATCHED_RECORD).read()
+    landed = BatchLog(spark, path("out"), ingest.BATCHED_RECORD).read()
     assert_same_rows(landed.select(TOPIC_RECORD.names), backlog)
     batches = [batch for _, _, batch in rows_of(landed.select("msg_partition", "msg_offset", "batch_no"))]
     assert batches == sorted(batches) and max(Counter(batches).values()) <= cap
@@ -115,7 +119,46 @@ def test_silver_resumes_with_reloaded_customers_and_does_not_redo_old_reviews(sp
     append(spark, customers, CUSTOMER, [customer(customer_id="c2")])
     append(spark, path("bronze"), BRONZE_REVIEW, [review(review_id="r2", customer_id="c2")])
     assert run() == run() == [("r1", "c1"), ("r2", "c2")]
-    assert spark.sql(f"SELECT * FROM {refine.REVIEW_VIEW} JOIN {refine.CUSTOMER_VIEW} USING (customer_id)").isStreaming
+
+
+def test_streams_defined_in_sql_append_each_row_once(spark, path, customers):
+    statements = [
+        "known=SELECT review_id, state FROM arrivals JOIN people USING (customer_id) WHERE star_rating = 5",
+        "everything=SELECT review_id FROM arrivals",
+    ]
+    for number, account in enumerate(["c1", "c2", "c1"]):
+        bronze = append(spark, path("bronze"), BRONZE_REVIEW, [review(review_id=str(number), customer_id=account)])
+        options = {"views": [f"people={customers}"], "drain": True}
+        await_all(start_sql_streams(spark, statements, [f"arrivals={bronze}"], path("out"), path("state"), **options))
+        crash(path("state/known"))
+    assert rows_of(spark.read.parquet(path("out/known"))) == [("0", "OH"), ("2", "OH")]
+    assert rows_of(spark.read.parquet(path("out/everything"))) == [("0",), ("1",), ("2",)]
+
+
+def test_a_busy_account_goes_around_the_buckets(spark, path, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.files.minPartitionNum": "32"})
+    people = append(spark, path("people"), CUSTOMER, [customer(customer_id=f"c{n}") for n in range(3_000)])
+    bucket_customers(spark, people, "layouts.busy", path("bucketed"), buckets=32)
+    reviews = [review(customer_id=f"c{n if n % 3 else 0}") for n in range(3_000)]
+    frame(spark, BRONZE_REVIEW, reviews).repartition(32).write.parquet(path("bronze"))
+    folders = (path("silver"), path("checkpoint"))
+    refine.start_silver(spark, path("bronze"), "table:layouts.busy", *folders, drain=True).awaitTermination()
+    sizes = [count for _, count in rows_of(spark.read.parquet(path("silver")).groupBy("_metadata.file_name").count())]
+    assert sum(sizes) == 3_000 and max(sizes) < 300
+
+
+def test_the_silver_batches_of_the_chained_streams_can_be_bounded_and_spaced(spark, path, send, customers):
+    for offset in range(2):
+        topic = send(record(offset, line()))
+    options = {"silver_max_files": 1, "silver_trigger_seconds": 2, "table_format": "parquet"}
+    bronze, silver, gold = refine.start_all_layers(spark, topic, customers, path("lake"), **options)
+    gold.stop()
+    for query in (bronze, silver):
+        query.processAllAvailable()
+        query.stop()
+    batches = [progress for progress in silver.recentProgress if progress.numInputRows]
+    assert [progress.numInputRows for progress in batches] == [1, 1]
+    assert len({datetime.fromisoformat(progress.timestamp).timestamp() // 2 for progress in batches}) == 2
 
 
 def test_a_left_join_gives_the_same_rows_as_a_stream(spark, path, customers):
@@ -207,7 +250,7 @@ def test_waiting_ends_as_soon_as_any_stream_fails(spark, path, send):
     assert not spark.streams.active
 
 
-def test_a_replayed_batch_is_not_counted_twice_on_the_dashboard(spark, path, customers):
+def test_a_replayed_batch_is_not_counted_twice_on_the_dashboard(spark, path, customers, as_if_large, no_probes):
     for ratings in ([5], [1, 1, 1, None]):
         reviews = append(spark, path("bronze"), BRONZE_REVIEW, [review(star_rating=stars) for stars in ratings])
         query = upserts.start_dashboard_totals(spark, reviews, customers, path("out"), path("checkpoint"), drain=True)
@@ -227,6 +270,14 @@ def test_a_late_old_version_never_replaces_a_newer_one(spark, path):
         current = rows_of(upserts.CurrentReviews(spark, path("out")).read().select("review_id", "total_votes"))
         assert current == [*((f"new{n}", 2) for n in range(number + 1)), ("r1", newest)]
     assert VersionedTable(spark, path("out/snapshots"), upserts.CURRENT_REVIEW).versions == [3]
+    assert rows_of(run_sql(spark, "SELECT count(*) FROM latest", [f"latest={path('out')}"])) == [(7,)]
+
+
+def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, path):
+    reviews = append(spark, path("bronze"), BRONZE_REVIEW, [review()])
+    upserts.start_current_reviews(spark, reviews, path("out"), path("checkpoint"), drain=True).awaitTermination()
+    with pytest.raises(ValueError, match="not written under the checkpoint"):
+        upserts.start_current_reviews(spark, reviews, path("out"), path("new checkpoint"), drain=True)
 
 
 def test_a_window_is_appended_once_when_it_closes(spark, path, send):
@@ -245,7 +296,20 @@ def test_the_lateness_audit_keeps_late_rows_and_its_watermark_never_falls(spark,
         folders = (path("audit"), path("late"), path("checkpoint"))
         monitors.start_lateness_audit(spark, reviews, *folders, drain=True).awaitTermination()
         crash(path("checkpoint"))
-    audit = VersionedTable(spark, path("audit"), monitors.LATENESS).read().drop("next_watermark_time")
+    audit = BatchLog(spark, path("audit"), monitors.LATENESS).read().drop("next_watermark_time")
     assert rows_of(audit) == [(0, 2, None, 0, None), (2, 3, at(20), 2, at(5)), (3, 2, at(20), 1, at(19))]
-    late = VersionedTable(spark, path("late"), DELIVERED_REVIEW).read()
+    late = BatchLog(spark, path("late"), DELIVERED_REVIEW).read()
     assert rows_of(late.select("review_timestamp")) == [(at(5),), (at(19),), (at(20),)]
+
+
+def test_the_lateness_audit_tells_apart_the_deliveries_of_a_backlog_and_numbers_others_by_batch(spark, path):
+    backlog = [review(delivery_no=number, review_timestamp=at(s)) for number, s in ((7, 0), (7, 100), (8, 50), (9, 95))]
+    for schema, rows in ((DELIVERED_REVIEW, backlog), (BRONZE_REVIEW, [review(review_timestamp=at(90))])):
+        folders = (append(spark, path("bronze"), schema, rows), path("audit"), path("late"), path("checkpoint"))
+        monitors.start_lateness_audit(spark, *folders, drain=True).awaitTermination()
+    assert rows_of(BatchLog(spark, path("audit"), monitors.LATENESS).read().drop("next_watermark_time")) == [
+        (1, 1, at(90), 1, at(90)),
+        (7, 2, None, 0, None),
+        (8, 1, at(90), 1, at(50)),
+        (9, 1, at(90), 0, None),
+    ]
