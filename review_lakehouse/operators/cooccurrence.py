@@ -6,6 +6,10 @@ and ties go to the lowest item. So only the first ``k + 1`` items of a class can
 without also sharing a narrow basket with them. The wide baskets are cut down to those delegates, which
 leaves a much smaller problem of the same kind; a lone basket of any size shrinks to ``k + 1`` items.
 
+Two bounds prune that problem. An item in fewer than ``min_shared`` baskets has no partner at all. And an
+item whose k-th best partner through narrow baskets shares more with it than it has wide baskets has
+nothing left to *seek*, though others may still find it. Pairs in which neither item seeks are not made.
+
 The width allowed grows at each level of that recursion, so it always ends. Many wide baskets with
 irregular overlaps do not shrink; they are eventually paired up, in tiles of bounded size.
 """
@@ -30,7 +34,9 @@ def top_partners(links: DataFrame, k: int, min_shared: int = 2, narrow_items: in
 
     ``links`` is a stored table of distinct rows of two columns: a basket and an item.
     """
-    return _Search(k, min_shared, narrow_items).solve(links.toDF("basket", "item"), blocks=1)
+    search, links = _Search(k, min_shared, narrow_items), links.toDF("basket", "item")
+    items = links.groupBy("item").agg(F.count("*").alias("baskets"), F.lit(True).alias("seeks"))
+    return search.solve(search.links_among(links, items), blocks=1)
 
 
 @dataclass(frozen=True)
@@ -39,8 +45,16 @@ class _Search:
     min_shared: int
     narrow_items: int
 
+    def links_among(self, links: DataFrame, items: DataFrame) -> DataFrame:
+        """The links of those ``items`` that have enough baskets for a partner, and whether each seeks."""
+        able = materialize(items.filter(F.col("baskets") >= self.min_shared).select("item", "seeks"), "items")
+        return materialize(lookup_join(links.drop("seeks"), able, ["item"]), "links")
+
     def solve(self, links: DataFrame, blocks: int) -> DataFrame:
-        """One level of the recursion, at which a basket is narrow up to ``blocks`` times the basic width."""
+        """One level of the recursion, at which a basket is narrow up to ``blocks`` times the basic width.
+
+        Every count is right, but only the lists of items that seek are sure to be the best.
+        """
         oversized = links.groupBy("basket").count().filter(F.col("count") > blocks * self.narrow_items)
         wide_baskets = materialize(oversized.select("basket"), "wide-baskets")
         first_wide = [row.basket for row in wide_baskets.take(_MASK_BITS + 1)]
@@ -57,14 +71,22 @@ class _Search:
             classes = materialize(_digest_classes(wide), "classes")
             pairs = _add_by_walking(pairs, classes, wide, hot_items)
 
+        narrow_best = materialize(self._best(_both_ways(pairs)), "narrow-partners")
         delegates = materialize(top_per_group(classes, ["class"], ["item"], self.k + 1), "delegates")
-        reduced = materialize(lookup_join(wide, delegates, ["item"], "left_semi"), "reduced-links")
+        reduced = self.links_among(wide, self._with_seekers(delegates, classes, narrow_best))
         inherited = _inherited_partners(classes, delegates, self.solve(reduced, blocks * _WIDENING))
 
         # A pair found both ways has its full count on the narrow side.
-        candidates = self._best(_both_ways(pairs)).drop("place").unionByName(inherited)
+        candidates = narrow_best.drop("place").unionByName(inherited)
         return self._best(candidates.groupBy("item", "partner").agg(F.max("shared").alias("shared")))
 
+    def _with_seekers(self, delegates: DataFrame, classes: DataFrame, narrow_best: DataFrame) -> DataFrame:
+        """The first item of a class seeks for all of it, if wide baskets could still improve any one's list."""
+        last_counts = narrow_best.filter(F.col("place") == self.k).select("item", "shared")
+        unsettled = F.col("seeks") & (F.coalesce("shared", F.lit(0)) <= F.col("baskets"))
+        needs = classes.join(last_counts, "item", "left").groupBy("class").agg(F.max(unsettled).alias("unsettled"))
+        return delegates.join(needs, "class").withColumn("seeks", F.col("unsettled") & (F.col("place") == 1))
+
     def _best(self, candidates: DataFrame) -> DataFrame:
         eligible = candidates.filter(F.col("shared") >= self.min_shared)
         ranked = top_per_group(eligible, ["item"], [F.desc("shared"), "partner"], self.k)
@@ -72,7 +94,7 @@ class _Search:
 
 
 def _pair_counts(links: DataFrame, blocks: int) -> DataFrame:
-    """Shared baskets per pair with ``item < partner``, for baskets of at most ``blocks`` basic widths.
+    """Shared baskets of each pair whose ``item`` seeks, once, for baskets of at most ``blocks`` basic widths.
 
     Items are hashed into blocks. A tile holds the items of one basket from two blocks and yields only
     the pairs that span just those, so every pair comes from exactly one tile.
@@ -84,18 +106,19 @@ def _pair_counts(links: DataFrame, blocks: int) -> DataFrame:
     def tile(first: Column, second: Column) -> Column:
         return F.least(first, second).cast("long") * blocks + F.greatest(first, second)
 
+    seekers_first = F.struct(~F.col("seeks"), "item")
     tiles = (
         links.withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .select("basket", "item", tile(block("item"), F.col("facing")).alias("tile"))
+        .select("basket", "item", "seeks", tile(block("item"), F.col("facing")).alias("tile"))
         # The count is fixed because adaptive execution sizes tasks by their input, which is small here.
         .repartition(shuffle_partitions(links), "basket", "tile")
         .groupBy("basket", "tile")
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.sort_array(F.collect_list(seekers_first))["item"].alias("items"), F.count_if("seeks").alias("seekers"))
     )
     return (
-        tiles.withColumn("item", F.explode("items"))
-        .select("tile", "item", F.explode("items").alias("partner"))
-        .filter((F.col("item") < F.col("partner")) & (tile(block("item"), block("partner")) == F.col("tile")))
+        tiles.select("tile", "items", F.posexplode(F.slice("items", 1, F.col("seekers"))).alias("at", "item"))
+        .select("tile", "item", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("partner"))
+        .filter(tile(block("item"), block("partner")) == F.col("tile"))
         .groupBy("item", "partner")
         .agg(F.count("*").alias("shared"))
     )
@@ -110,13 +133,13 @@ def _mask_classes(wide: DataFrame, baskets: list) -> DataFrame:
     """Per item, its number of wide baskets and, as its class, one bit for each of them."""
     bit = F.array_position(F.lit(baskets), F.col("basket")).cast("int") - 1
     mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    return wide.groupBy("item").agg(F.count("*").alias("baskets"), mask.alias("class"))
+    return wide.groupBy("item", "seeks").agg(F.count("*").alias("baskets"), mask.alias("class"))
 
 
 def _digest_classes(wide: DataFrame) -> DataFrame:
     """Per item, its number of wide baskets and, as its class, a 128-bit digest of them."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("left", "right")]
-    return wide.groupBy("item").agg(F.count("*").alias("baskets"), F.struct(*halves).alias("class"))
+    return wide.groupBy("item", "seeks").agg(F.count("*").alias("baskets"), F.struct(*halves).alias("class"))
 
 
 def _at_both_ends(pairs: DataFrame, classes: DataFrame, column: str, hot_items: HotKeys, how: str) -> DataFrame:

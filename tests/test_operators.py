@@ -66,6 +66,14 @@ def test_a_key_with_a_third_of_the_facts_is_spread_over_tasks(spark, many_tasks,
     assert largest_task_share(lookup_join(facts, dimension, ["key"], "left")) < 0.1
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_identical_stored_rows_are_spread_by_their_position(spark, many_tasks, path, file_format):
+    a_third_on_one_key(spark, 0).coalesce(1 if file_format == "parquet" else 32).write.save(path("facts"), file_format)
+    joined = lookup_join(spark.read.load(path("facts"), file_format), spark.range(6_000).toDF("key"), ["key"])
+    assert joined.columns == ["key"] and "SPARK_PARTITION_ID" not in plan_of(joined)
+    assert joined.count() == 6_000 and largest_task_share(joined) < 0.1
+
+
 def test_a_key_with_a_third_of_the_other_side_is_spread_over_tasks(spark, many_tasks):
     joined = balanced_join(spark.range(6_000).toDF("key"), a_third_on_one_key(spark, 0), ["key"], "left")
     assert largest_task_share(joined) < 0.1
@@ -167,6 +175,21 @@ def test_top_partners_are_exact_with_baskets_of_every_width(spark, as_if_large,
     assert rows_of(found) == brute_force_partners(baskets, k, min_shared)
 
 
+def test_items_that_wide_baskets_cannot_help_are_not_paired_up(spark, monkeypatch):
+    """All but the last two items have a partner by more narrow baskets than they have wide ones."""
+    rng, pair_counts, pairs_made = random.Random(3), cooccurrence._pair_counts, []
+    baskets = [{item, item + 1} for item in range(0, 98, 2)] * 9
+    baskets += [{*rng.sample(range(100), 50), *range(1000 * wide, 1000 * wide + 50)} for wide in range(1, 9)]
+
+    def counting(links, blocks):
+        pairs_made.append(pair_counts(links, blocks).count())
+        return pair_counts(links, blocks)
+
+    monkeypatch.setattr(cooccurrence, "_pair_counts", counting)
+    found = cooccurrence.top_partners(links_of(spark, baskets), k=1, narrow_items=20)
+    assert rows_of(found) == brute_force_partners(baskets, 1, 2) and sum(pairs_made) <= 49 + 2 * 100
+
+
 def test_huge_baskets_are_not_paired_up(spark):
     # Pairing these baskets up would give five billion rows.
     size = 50_000
