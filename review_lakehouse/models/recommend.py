@@ -14,12 +14,12 @@ _SHRINKAGE = 10
 _FALLBACKS_PER_ROW = 10_000
 
 
-def recommend_products(reviews: DataFrame, count: int = 10, neighbours: int = 10) -> DataFrame:
+def recommend_products(reviews: DataFrame, count: int = 10, neighbours: int = 10, basket_width: int = 64) -> DataFrame:
     """For each customer, the ``count`` best products that they have not reviewed, or all if there are fewer.
 
-    The model is each product's exact nearest ``neighbours``. A reviewed product votes for them, by the
-    share of its reviewers who also reviewed them. Every other product scores zero, and popularity breaks
-    ties, so the whole catalogue is ranked for each customer without ever being listed for any.
+    The model is each product's nearest ``neighbours`` by shared :func:`baskets`. A reviewed product votes
+    for them, by the share of its baskets that hold them. Every other product scores zero, and popularity
+    breaks ties, so the whole catalogue is ranked for each customer without ever being listed for any.
     """
     links = review_links(reviews)
     popularity = links.groupBy("product_id").agg(F.count("*").alias("reviewers"))
@@ -31,7 +31,7 @@ def recommend_products(reviews: DataFrame, count: int = 10, neighbours: int = 10
     vote = F.struct(
         F.col("partner").alias("item"), (F.col("shared") / (F.col("reviewers") + _SHRINKAGE)).alias("weight")
     )
-    partners = top_partners(history, neighbours).join(catalogue, "item")
+    partners = top_partners(baskets(history, basket_width), neighbours).join(catalogue, "item")
     # Each list holds at most ``neighbours`` votes.
     ballots = materialize(partners.groupBy("item").agg(F.collect_list(vote).alias("votes")), "neighbours")
 
@@ -50,6 +50,18 @@ def recommend_products(reviews: DataFrame, count: int = 10, neighbours: int = 10
     return lookup_join(best, catalogue, ["item"]).select("customer_id", "place", "product_id")
 
 
+def baskets(history: DataFrame, width: int) -> DataFrame:
+    """Each account's items as one ``basket``, or dealt at random into several if it has over ``width``.
+
+    Every review counts, but each meets a bounded number of others. So the work is linear in the reviews,
+    and two products on a huge account say less about each other than two on a small one, as they should.
+    """
+    widths = history.groupBy("customer_id").agg(F.ceil(F.count("*") / width).alias("baskets"))
+    dealt = lookup_join(history, materialize(widths.filter("baskets > 1"), "wide-accounts"), ["customer_id"], "left")
+    number = F.coalesce(F.pmod(F.xxhash64("customer_id", "item"), F.col("baskets")), F.lit(0))
+    return materialize(dealt.select(F.concat_ws("/", "customer_id", number).alias("basket"), "item"), "baskets")
+
+
 def _popular_items(history: DataFrame, count: int, catalogue_size: int) -> DataFrame:
     """For a customer with ``n`` items, the ``n + count`` most popular: at least ``count`` of them are new."""
     depths = history.groupBy("customer_id").agg(F.least(F.count("*") + count, F.lit(catalogue_size)).alias("last"))

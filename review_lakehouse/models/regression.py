@@ -1,5 +1,6 @@
 """Linear models that predict a review's rating and its helpfulness."""
 
+import warnings
 from datetime import date
 
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
@@ -30,7 +31,10 @@ def _fit_and_predict(
     examples = materialize(training.select("label", "features"), "examples")
     if examples.isEmpty():
         return rows.withColumn("prediction", F.lit((low + high) / 2))
-    predicted = regression.fit(examples).transform(rows)
+    model = regression.fit(examples)
+    if model.summary.totalIterations >= regression.getMaxIter():
+        warnings.warn(f"the fit had not converged after {regression.getMaxIter()} passes", RuntimeWarning, stacklevel=3)
+    predicted = model.transform(rows)
     return predicted.withColumn("prediction", F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
 
 
@@ -41,17 +45,19 @@ def _with_text_features(reviews: DataFrame) -> DataFrame:
     return Normalizer(inputCol="set", outputCol="features").transform(hashed)
 
 
-def predict_ratings(reviews: DataFrame, learn_before: date) -> DataFrame:
+def predict_ratings(
+    reviews: DataFrame, learn_before: date, tolerance: float = 1e-4, max_passes: int = 200
+) -> DataFrame:
     """Learn ratings from the text of earlier purchases, and predict one for every other review.
 
     That covers later reviews, whose rating can then be held against their text, and reviews whose
-    rating is missing or off the scale.
+    rating is missing or off the scale. The fit ends when its loss improves by less than the share
+    ``tolerance``. If it is stopped by ``max_passes`` over the examples instead, it warns.
     """
     reviews = reviews.select("review_id", "purchase_date", "star_rating", "review_headline", "review_body")
     teaches = ((F.col("purchase_date") < learn_before) & has_valid_rating()).eqNullSafe(True)
     training = _with_text_features(reviews.filter(teaches)).withColumn("label", F.col("star_rating"))
-    # Each iteration is a pass over all examples, and held-out accuracy levels off after about ten.
-    ridge = LinearRegression(solver="l-bfgs", regParam=0.1, maxIter=15)
+    ridge = LinearRegression(solver="l-bfgs", regParam=0.1, tol=tolerance, maxIter=max_passes)
     predicted = _fit_and_predict(
         ridge, training, _with_text_features(reviews.filter(~teaches)), LOWEST_RATING, HIGHEST_RATING
     )

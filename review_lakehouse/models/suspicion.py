@@ -1,5 +1,6 @@
 """Signs of fake or coordinated reviewing among the reviews that reach silver."""
 
+import math
 from functools import reduce
 from operator import mul
 
@@ -11,56 +12,65 @@ from review_lakehouse.functions.fields import filled
 from review_lakehouse.functions.reviews import HIGHEST_RATING, LOWEST_RATING, has_valid_rating, is_verified
 from review_lakehouse.operators.joins import lookup_join
 from review_lakehouse.operators.ranking import greatest_per_key
+from review_lakehouse.operators.sizing import TEXT_BYTES_PER_TASK, spread_if_small
 from review_lakehouse.sources.storage import materialize
 
-# Each sign, and the score of a long-standing account that shows it, alone, on every review.
-SIGN_WEIGHTS = {
-    "copied_text": 0.9,
-    "rating_burst": 0.8,
-    "repeated_product": 0.7,
-    "same_day": 0.5,
-    "against_consensus": 0.4,
+# Each sign: the score that it can reach alone, and the number of unexpected cases that earn half of that.
+SIGNS = {
+    "copied_text": (0.9, 1),
+    "rating_burst": (0.8, 2),
+    "repeated_product": (0.7, 2),
+    "same_day": (0.5, 2),
+    "against_consensus": (0.4, 2),
 }
 SHARED_IDENTITY_WEIGHT = 0.3
 
-# Shorter bodies are too often equal by chance.
-_SHORTEST_TELLING_BODY = 100
+_REPEATS = {"repeated_product": "product_id", "same_day": "purchase_date"}
 _STARS_FROM_CONSENSUS = 2.5
 _FEWEST_CONSENSUS_RATINGS = 5
-# Innocent reviews credited to every account, so that a single review proves little.
-_BENEFIT_OF_THE_DOUBT = 2
+_SMALLEST_BURST = 4
+# Words depend on each other, so a text is taken to be only this share as surprising as its words are.
+_WORD_INDEPENDENCE = 0.5
 
 
 def suspicious_reviewers(reviews: DataFrame, customers: DataFrame) -> DataFrame:
     """Score every account with a silver review from 0 to 1, and count its reviews that show each sign.
 
-    * ``copied_text``: another account posted the same long body, ignoring case and spacing.
+    * ``copied_text``: another account posted the same body, ignoring case and spacing, and chance does not
+      explain it: its words are too rare for that, or too many of the copies are on this one product.
     * ``rating_burst``: it is part of a one-day burst of one or five stars on its product.
     * ``repeated_product``: the account had already reviewed the product.
     * ``same_day``: the account had already reviewed a purchase of that day.
     * ``against_consensus``: its rating is far from the product's mean.
 
-    ``shared_identity`` says that another account has the same name, birth date, city and state. The signs
-    combine as independent causes, and ``main_sign`` names the strongest. A re-sent review counts once.
-    The score ranks accounts for a person to look into; it is not a probability of fraud.
+    A busy account shows all of these now and then, so only the excess over what chance would give an
+    account of its size is evidence. ``shared_identity`` says that another account has the same name, birth
+    date, city and state. The signs combine as independent causes, and ``main_sign`` names the strongest. A
+    re-sent review counts once. The score ranks accounts for a person to look into; it is no probability.
     """
     latest = materialize(_latest_versions(reviews), "latest-reviews")
-    accounts = _count_signs(latest).join(_identities(customers), "customer_id")
+    counts = materialize(_count_signs(latest, _copied_texts(reviews, latest)), "signs")
+    accounts = _with_expected_counts(counts, latest).join(_identities(customers), "customer_id")
 
-    doubted = F.col("review_count") + _BENEFIT_OF_THE_DOUBT
-    evidence = {sign: weight * F.col(f"{sign}_count") / doubted for sign, weight in SIGN_WEIGHTS.items()}
-    evidence["shared_identity"] = SHARED_IDENTITY_WEIGHT * F.col("shared_identity").cast("double")
+    evidence = {"shared_identity": SHARED_IDENTITY_WEIGHT * F.col("shared_identity").cast("double")}
+    for sign, (weight, half_at) in SIGNS.items():
+        excess = F.greatest(F.col(f"{sign}_count") - F.col(sign), F.lit(0))
+        evidence[sign] = weight * excess / (excess + half_at + 2 * F.col(sign))
     innocence = reduce(mul, (1 - part for part in evidence.values()))
     named = [F.struct(part.alias("part"), F.lit(sign).alias("sign")) for sign, part in evidence.items()]
     strongest = F.greatest(*named)
     return accounts.withColumns(
         {"suspicion_score": 1 - innocence, "main_sign": F.when(strongest["part"] > 0, strongest["sign"])}
-    )
+    ).drop(*SIGNS)
+
+
+def _body_hash() -> Column:
+    """Null for an empty body."""
+    return F.when(F.col("review_body").rlike(r"\S"), F.xxhash64(F.regexp_replace(F.lower("review_body"), r"\s+", "")))
 
 
 def _latest_versions(reviews: DataFrame) -> DataFrame:
     """One narrow row per review, from its latest verified version if any, with a hash for its body."""
-    body = F.lower(F.replace("review_body", F.lit(" ")))
     # A review without an id is known by what was bought and when.
     purchase = F.array("product_id", F.col("purchase_date").cast("string"))
     narrow = reviews.filter(filled("customer_id")).select(
@@ -72,29 +82,63 @@ def _latest_versions(reviews: DataFrame) -> DataFrame:
         F.when(has_valid_rating(), F.col("star_rating")).alias("star_rating"),
         "purchase_date",
         "verified_purchase",
-        F.when(F.length("review_body") >= _SHORTEST_TELLING_BODY, F.xxhash64(body)).alias("body_hash"),
+        _body_hash().alias("body_hash"),
     )
     keys = ["customer_id", "review"]
     return greatest_per_key(narrow, keys, narrow.drop(*keys).columns).drop("review", "verified", "review_timestamp")
 
 
-def _count_signs(latest: DataFrame) -> DataFrame:
+def _copied_texts(reviews: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each ``body_hash`` and ``product_id`` whose copies are too unlikely for a coincidence.
+
+    Surprise is minus the logarithm of a probability. Among n reviews, two share a text by chance up to a
+    surprise of about 2 ln n, and a common text crowds on some product up to a surprise of about ln n.
+    """
+    total = latest.count() + 1
+    posts = materialize(latest.dropna(subset="body_hash")["body_hash", "product_id", "customer_id"].distinct(), "posts")
+    by_several = (F.min(F.xxhash64("customer_id")) != F.max(F.xxhash64("customer_id"))).alias("by_several")
+    bodies = posts.groupBy("body_hash").agg(F.count("*").alias("posts"), by_several)
+    shared = materialize(bodies.filter("by_several").drop("by_several"), "shared")
+    shared = materialize(shared.join(_wording_surprise(reviews, shared, total), "body_hash", "left"), "shared")
+
+    copies = lookup_join(posts, shared, ["body_hash"]).groupBy(*shared.columns, "product_id")
+    shares = latest.groupBy("product_id").agg((F.count("*") / total).alias("share"))
+    copies = materialize(copies.agg(F.count("*").alias("here")), "copies")
+    copies = lookup_join(copies, materialize(shares, "product-shares"), ["product_id"], "left")
+    # The Poisson deviance of the further copies on this product, against its share of all the further ones.
+    further, by_chance = F.col("here") - 1, (F.col("posts") - 1) * F.col("share")
+    crowding = F.when(further > by_chance, further * F.log(further / by_chance) - further + by_chance)
+    unlikely = (F.col("wording") > 2 * math.log(total)) | (crowding > math.log(total))
+    return copies.filter(unlikely).select("body_hash", "product_id", F.lit(True).alias("copied"))
+
+
+def _wording_surprise(reviews: DataFrame, bodies: DataFrame, total: int) -> DataFrame:
+    """The surprise of the ``wording`` of some ``bodies``, from how many reviews use each of their words."""
+    own_words = F.regexp_extract_all(F.lower("review_body"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    texts = spread_if_small(reviews.select("review_body"), TEXT_BYTES_PER_TASK)
+    usage = texts.select(F.explode(F.array_distinct(own_words)).alias("word")).groupBy("word").count()
+    wanted = texts.withColumn("body_hash", _body_hash()).join(bodies, "body_hash", "left_semi")
+    one_each = wanted.groupBy("body_hash").agg(F.min("review_body").alias("review_body"))
+    words = materialize(one_each.select("body_hash", F.explode(own_words).alias("word")), "words")
+    words = lookup_join(words, materialize(usage, "word-usage"), ["word"])
+    return words.groupBy("body_hash").agg((_WORD_INDEPENDENCE * F.sum(F.log(total / F.col("count")))).alias("wording"))
+
+
+def _count_signs(latest: DataFrame, copied: DataFrame) -> DataFrame:
     """Patterns are sought among all reviews, and then counted among each account's verified ones."""
-    copied = (
-        latest.filter(F.col("body_hash").isNotNull())
-        .groupBy("body_hash")
-        .agg((F.min(F.xxhash64("customer_id")) != F.max(F.xxhash64("customer_id"))).alias("copied"))
-        .filter("copied")
-    )
-    burst_keys = ["product_id", "star_rating", "purchase_date"]
-    bursts = rating_bursts(latest.filter(F.col("star_rating").isin(LOWEST_RATING, HIGHEST_RATING)))
+    extremes = latest.filter(F.col("star_rating").isin(LOWEST_RATING, HIGHEST_RATING))
     consensus = (
         latest.groupBy("product_id")
         .agg(F.avg("star_rating").alias("consensus"), F.count("star_rating").alias("ratings"))
         .filter(F.col("ratings") >= _FEWEST_CONSENSUS_RATINGS)
     )
+    patterns = (
+        (copied, ["body_hash", "product_id"]),
+        (rating_bursts(extremes, _SMALLEST_BURST), ["product_id", "star_rating", "purchase_date"]),
+        (consensus, ["product_id"]),
+    )
     marked = latest.filter(is_verified())
-    for pattern, keys in ((copied, ["body_hash"]), (bursts, burst_keys), (consensus, ["product_id"])):
+    for pattern, keys in patterns:
         marked = lookup_join(marked, materialize(pattern, "pattern"), keys, "left", keys_from=latest)
 
     dissents = F.abs(F.col("star_rating") - F.col("consensus")) >= _STARS_FROM_CONSENSUS
@@ -104,14 +148,42 @@ def _count_signs(latest: DataFrame) -> DataFrame:
         F.count("burst_count").alias("rating_burst_count"),
         F.count_if(dissents).alias("against_consensus_count"),
     )
-    for sign, name in (("repeated_product", "product_id"), ("same_day", "purchase_date")):
-        repeats = latest.filter(is_verified()).groupBy("customer_id").agg(_repeats(name).alias(f"{sign}_count"))
-        counts = counts.join(repeats, "customer_id")
+    for sign, name in _REPEATS.items():
+        repeats = (F.count(name) - F.count_distinct(name)).alias(f"{sign}_count")
+        counts = counts.join(latest.filter(is_verified()).groupBy("customer_id").agg(repeats), "customer_id")
     return counts
 
 
-def _repeats(name: str) -> Column:
-    return F.count(name) - F.count_distinct(name)
+def _with_expected_counts(counts: DataFrame, latest: DataFrame) -> DataFrame:
+    """Add, under each sign's name, how often an account would show it if its reviews were drawn from all.
+
+    Honest people keep to their tastes and shop in spells, so they repeat products and days more than
+    that. Where the other accounts of about the same size do, their rate is expected instead.
+    """
+    drawn, names = F.col("review_count"), ["review_count", *(f"{sign}_count" for sign in _REPEATS)]
+    overall = counts.agg(*((F.sum(f"{sign}_count") / F.sum(drawn)).alias(sign) for sign in SIGNS)).fillna(0).first()
+    at_random = {sign: drawn * overall[sign] for sign in SIGNS}
+    at_random |= {sign: _expected_repeats(latest, name, drawn) for sign, name in _REPEATS.items()}
+
+    def among_peers(sign: str) -> Column:
+        others = F.col(f"peers.{sign}_count") - F.col(f"{sign}_count")
+        return drawn * F.try_divide(others, F.col("peers.review_count") - drawn)
+
+    # There are two size classes to each power of two.
+    sized = counts.withColumn("size_class", F.floor(2 * F.log2(drawn)))
+    peers = sized.groupBy("size_class").agg(F.struct(*(F.sum(name).alias(name) for name in names)).alias("peers"))
+    expected = at_random | {sign: F.greatest(at_random[sign], among_peers(sign)) for sign in _REPEATS}
+    return sized.join(F.broadcast(peers), "size_class").withColumns(expected).drop("size_class", "peers")
+
+
+def _expected_repeats(latest: DataFrame, name: str, drawn: Column) -> Column:
+    """A value of share p repeats np - (1 - (1 - p)ⁿ) times in n draws. Values are pooled by powers of two."""
+    uses = latest.dropna(subset=name).groupBy(name).count()
+    pools = uses.groupBy(F.floor(F.log2("count"))).agg(F.count("*"), F.sum("count")).collect()
+    total = sum(reviews for _, _, reviews in pools)
+    shares = [(values, reviews / values / total) for _, values, reviews in sorted(pools)]
+    repeats = sum((values * (drawn * share - 1 + F.pow(1 - share, drawn)) for values, share in shares), F.lit(0.0))
+    return F.greatest(repeats, F.lit(0.0))
 
 
 def _identities(customers: DataFrame) -> DataFrame:

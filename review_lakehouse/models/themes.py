@@ -1,23 +1,25 @@
 """The recurring themes of complaints, found by contrast with the other reviews.
 
-A phrase marks complaints if its log odds of appearing in one are well above those for other reviews,
-measured in standard errors (Monroe, Colaresi and Quinn, "Fightin' Words", 2008). A topic model would
-mostly recover what all reviews talk about; the contrast finds what is particular to unhappy ones.
-"""
+A word or pair of words marks complaints if its log odds of appearing in one are well above those for
+other reviews, measured in standard errors (Monroe, Colaresi and Quinn, "Fightin' Words", 2008). In each
+clause of a complaint, the marked words and the subject before them are its *statement*, as it was worded:
+"honestly the charger overheats in daily use" states "charger overheats".
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
+A theme gathers the statements about one subject. Subjects that complaints keep naming one after the
+other, such as "charger" and "power pack", are taken for the same thing and share a theme.
+"""
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from review_lakehouse.functions.reviews import has_valid_rating, plain_text
+from review_lakehouse.operators.components import connected_components
+from review_lakehouse.operators.joins import lookup_join
+from review_lakehouse.operators.ranking import number_rows, top_per_group
 from review_lakehouse.operators.sizing import TEXT_BYTES_PER_TASK, spread_if_small
 from review_lakehouse.schemas import DOUBLE, INT, LONG, TEXT, declare
 from review_lakehouse.sources.storage import materialize
-from review_lakehouse.sources.tables import from_rows
 
 THEME_WEIGHT = declare(
     product_category=TEXT,
@@ -30,114 +32,162 @@ THEME_WEIGHT = declare(
 )
 
 HIGHEST_COMPLAINT_RATING = 2
+NO_THEME = "(no theme)"
 
-# A token is a word or a mark that ends a clause.
-_CLAUSE_MARK = "[.,;:!?]"
-_TOKEN = rf"\p{{L}}++(?:'\p{{L}}++)?|{_CLAUSE_MARK}"
-# Stop words that carry the meaning of a complaint, and so are kept.
-_NEGATIONS = {"cannot", "no", "nor", "not"}
+_WORD = r"[\p{L}\p{N}]++(?:['-]\p{L}++)?"
+_CLAUSE_END = r"[.,;:!?()\n]+| and | but "
+# Words after which the subject of a clause begins.
+_DETERMINERS = ("the", "this", "that", "these", "those", "my", "our", "its", "their")
 
 _SIDES = ("complaints", "others")
 _LEAST_ODDS_RATIO = 3.0
 _LEAST_STANDARD_ERRORS = 3.0
-_PHRASES_PER_THEME = 20
-# The words of a longer review share this much weight, so that one rant cannot make a theme.
-_WORDS_PER_VOICE = 50
+_SHARE_TO_BIND = 0.8
 
 
-def complaint_themes(reviews: DataFrame, count: int = 20) -> DataFrame:
-    """Per category and theme, the share of one- and two-star reviews that mention the theme.
+def complaint_themes(reviews: DataFrame, least_complaints: int = 3, examples: int = 10) -> DataFrame:
+    """Per category and theme that occurs there, the share of one- and two-star reviews that mention it.
 
-    Themes are numbered from the most distinctive, and named after their strongest phrase. A review may
-    mention several themes, or none.
+    Every subject of at least ``least_complaints`` complaints has a theme. Themes are numbered from the
+    most mentioned and named after their commonest statement, and ``phrases`` gives the ``examples``
+    commonest. A review may mention several themes. Those that mention none are counted as theme 0.
     """
-    rated = reviews.filter(has_valid_rating()).select(
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    rated = spread_if_small(reviews.filter(has_valid_rating()), TEXT_BYTES_PER_TASK).select(
         "product_category",
         (F.col("star_rating") <= HIGHEST_COMPLAINT_RATING).alias("is_complaint"),
-        "review_headline",
-        "review_body",
-    )
-    themes = _group_phrases(_marking_phrases(rated, count * _PHRASES_PER_THEME))[:count]
-    if not themes:
-        return from_rows(reviews.sparkSession, [], THEME_WEIGHT)
-
-    def mentions_any(phrases: list[str]) -> Column:
-        return reduce(or_, (F.col("gist").contains(f" {phrase} ") for phrase in phrases))
-
-    mentions = [
-        F.struct(
-            F.lit(number).alias("theme_no"),
-            F.lit(phrases[0]).alias("theme"),
-            F.lit(", ".join(phrases)).alias("phrases"),
-            F.count_if(mentions_any(phrases)).alias("mention_count"),
-        )
-        for number, phrases in enumerate(themes, start=1)
-    ]
-    return (
-        _with_content_words(rated.filter("is_complaint"))
-        .withColumn("gist", F.concat_ws(" ", F.lit(""), "words", F.lit("")))
-        .groupBy("product_category")
-        .agg(F.count("*").alias("complaint_count"), F.array(*mentions).alias("mentions"))
-        .select("*", F.inline("mentions"))
-        .withColumn("weight", F.col("mention_count") / F.col("complaint_count"))
-        .select(*THEME_WEIGHT.names)
+        F.transform(F.split(plain_text(), _CLAUSE_END), _words).alias("clauses"),
     )
+    complaints = materialize(rated.filter("is_complaint").withColumn("review", F.monotonically_increasing_id()), "texts")
+    statements = materialize(_statements(complaints, _lexicon(rated, stop_words), stop_words), "statements")
+    mentions = materialize(lookup_join(statements, _themes(statements, least_complaints), ["subject"]), "mentions")
 
+    # Packed in a struct, a null category equals itself.
+    categorised = complaints.select("review", F.struct("product_category").alias("category"))
+    sizes = materialize(categorised.groupBy("category").agg(F.count("*").alias("complaint_count")), "categories")
+    mentioned = categorised.join(mentions.select("review", "root").distinct(), "review", "left")
+    counts = materialize(mentioned.groupBy("category", "root").agg(F.count("*").alias("mention_count")), "counts")
+    weighed = lookup_join(lookup_join(counts, sizes, ["category"]), _names(mentions, examples), ["root"], "left")
+    weighed = weighed.select("*", "category.*", (F.col("mention_count") / F.col("complaint_count")).alias("weight"))
+    return materialize(weighed.fillna({"theme_no": 0, "theme": NO_THEME}).select(*THEME_WEIGHT.names), "theme-weights")
 
-def _with_content_words(reviews: DataFrame) -> DataFrame:
-    """Add ``words``: the review's tokens in order, without stop words."""
-    english = StopWordsRemover.loadDefaultStopWords("english")
-    stop_words = [word for word in english if word not in _NEGATIONS and not word.endswith("n't")]
-    tokens = F.regexp_extract_all(plain_text(), F.lit(_TOKEN), 0)
-    words = F.filter(tokens, lambda token: ~token.isin(stop_words))
-    return spread_if_small(reviews, TEXT_BYTES_PER_TASK).withColumn("words", words)
-
-
-def _word_pairs(rated: DataFrame) -> DataFrame:
-    """How often each word comes before each other, or last, in complaints and in the other reviews."""
-    words = F.col("words")
-    weight = F.least(F.lit(1.0), F.try_divide(F.lit(_WORDS_PER_VOICE), F.size(words)))
-    neighbours = F.arrays_zip(words, F.slice(words, 2, F.size(words)))
-    occurrences = _with_content_words(rated).withColumns(
-        {
-            "complaints": F.when(F.col("is_complaint"), weight).otherwise(0),
-            "others": F.when(F.col("is_complaint"), 0).otherwise(weight),
-        }
-    )
-    pairs = occurrences.select(*_SIDES, F.inline_outer(neighbours).alias("word", "next_word"))
-    return pairs.groupBy("word", "next_word").agg(*(F.sum(side).alias(side) for side in _SIDES))
+
+def _words(clause: Column) -> Column:
+    return F.regexp_extract_all(clause, F.lit(_WORD), 0)
+
+
+def _opens_subject(word: Column, at: Column) -> Column:
+    """Within a clause an indefinite article tends to begin the verdict, as in "is a letdown"."""
+    return word.isin(*_DETERMINERS) | (word.isin("a", "an") & (at == 0))
 
 
-def _marking_phrases(rated: DataFrame, count: int) -> dict[str, float]:
-    """The ``count`` words and pairs of neighbouring words most typical of complaints, by falling strength."""
-    pairs = materialize(_word_pairs(rated), "word-pairs")
-    sums = [F.sum(side).alias(side) for side in _SIDES]
-    totals = pairs.agg(*sums).fillna(0).first()
-    phrase = F.explode(F.array("word", F.concat("word", F.lit(" "), "next_word")))
-    within_clauses = pairs.withColumn("phrase", phrase).filter(~F.col("phrase").rlike(_CLAUSE_MARK))
-    phrases = within_clauses.groupBy("phrase").agg(*sums)
+def _with_previous(words: Column) -> Column:
+    """Each word after the one before it and a space. Before the first there is nothing."""
+    previous = F.slice(F.array_prepend(words, ""), 1, F.size(words))
+    return F.zip_with(previous, words, lambda first, second: F.concat(first, F.lit(" "), second))
 
-    # The four cells of a phrase's contingency table, each with half an occurrence added.
+
+def _lexicon(rated: DataFrame, stop_words: list[str]) -> DataFrame:
+    """For a ``pair`` of words: whether its second is ``marked`` there, and whether it is a ``compound``.
+
+    Two words are bound if one mostly occurs with the other. If they are so in the other reviews too, they
+    name one thing, like "power pack". A review counts once for each term that it has.
+    """
+    own_terms = F.flatten(F.transform("clauses", lambda words: F.concat(words, _with_previous(words))))
+    sides = [F.count_if(F.col("is_complaint") == (side == "complaints")).alias(side) for side in _SIDES]
+    terms = rated.select("is_complaint", F.explode(F.array_distinct(own_terms)).alias("term")).groupBy("term")
+    totals = rated.agg(*sides).first()
+
+    # The four cells of a term's contingency table, each with half a review added.
     (a, b), (c, d) = ((F.col(side) + 0.5, totals[side] - F.col(side) + 0.5) for side in _SIDES)
     odds_ratio = a * d / (b * c)
-    strength = F.round(F.log(odds_ratio) / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d), 6)
-    marking = phrases.filter((odds_ratio >= _LEAST_ODDS_RATIO) & (strength >= _LEAST_STANDARD_ERRORS))
-    ranked = marking.orderBy(F.desc(strength), F.desc(F.length("phrase")), "phrase")
-    return dict(ranked.select("phrase", strength).take(count))
+    standard_errors = F.log(odds_ratio) / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
+    marks = (odds_ratio >= _LEAST_ODDS_RATIO) & (standard_errors >= _LEAST_STANDARD_ERRORS)
+    terms = terms.agg(*sides).filter("complaints > 1").select("term", F.struct(*_SIDES, marks.alias("marks")))
+    terms = materialize(terms.toDF("pair", "both"), "terms")
+
+    parts = F.split("pair", " ")
+    pairs = terms.filter(F.col("pair").contains(" ")).withColumns({"first": parts[0], "second": F.get(parts, 1)})
+    for word, figures in (("first", "left"), ("second", "right")):
+        pairs = lookup_join(pairs, terms.toDF(word, figures), [word], "left")
+
+    def telling(word: str, figures: str) -> Column:
+        return (F.col(f"{figures}.marks") & ~F.col(word).isin(stop_words)).eqNullSafe(True)
+
+    def mostly_in_pair(figures: str, side: str = "complaints") -> Column:
+        return F.col(f"both.{side}") > _SHARE_TO_BIND * F.col(f"{figures}.{side}")
+
+    def bound(side: str) -> Column:
+        return (F.col("first") != "") & (mostly_in_pair("left", side) | mostly_in_pair("right", side))
+
+    # Any pair that begins with a marking word marks too, so that one must be a fixed expression.
+    on_its_own = bound("complaints") | telling("second", "both")
+    as_a_pair = F.col("both.marks") & F.when(telling("first", "left"), mostly_in_pair("left")).otherwise(on_its_own)
+    compound = bound("complaints") & bound("others") & ~F.col("second").isin(stop_words)
+    flagged = pairs.select("pair", (telling("second", "right") | as_a_pair).alias("marked"), compound.alias("compound"))
+    return materialize(flagged.filter("marked OR compound"), "lexicon")
+
+
+def _statements(complaints: DataFrame, lexicon: DataFrame, stop_words: list[str]) -> DataFrame:
+    """The ``statement`` and ``subject`` of each ``clause`` of a ``review`` that has marked words."""
+    clauses = complaints.select("review", F.posexplode("clauses").alias("clause", "words"))
+    pairs = clauses.select("review", "clause", F.posexplode(_with_previous(F.col("words"))).alias("at", "pair"))
+    spans = lookup_join(pairs, lexicon, ["pair"]).groupBy("review", "clause")
+    spans = spans.agg(
+        F.min(F.when(F.col("marked"), F.col("at"))).alias("first_mark"),
+        F.max(F.when(F.col("marked"), F.col("at"))).alias("last_mark"),
+        F.collect_list(F.when(F.col("compound"), F.col("at"))).alias("bonds"),
+    )
+    before = F.slice("words", 1, F.col("first_mark"))
+    starts = F.transform(before, lambda word, at: F.when(_opens_subject(word, at), at + 1))
+    start = F.col("start")
+    dangles = F.get("words", F.col("last_mark")).isin("a", "an", *_DETERMINERS).cast("int")
+    stated = F.slice("words", start + 1, F.col("last_mark") + dangles - start + 1)
+    heads = F.transform(stated, lambda word, at: F.when(~word.isin(stop_words), at))
+    head = start + F.coalesce(F.array_min(heads), F.lit(0))
+    subject = F.slice("words", head + 1, F.when(F.array_contains("bonds", head + 1), 2).otherwise(1))
+    return (
+        clauses.join(spans.dropna(subset="first_mark"), ["review", "clause"])
+        .withColumn("start", F.coalesce(F.array_max(starts), F.lit(0)))
+        .select("review", "clause", F.array_join(stated, " "), F.array_join(subject, " "))
+        .toDF("review", "clause", "statement", "subject")
+    )
 
 
-def _group_phrases(strengths: Mapping[str, float]) -> list[list[str]]:
-    """Gather phrases, strongest first, into themes.
+def _themes(statements: DataFrame, least_complaints: int) -> DataFrame:
+    """The ``root`` subject that stands for the theme of each recurring ``subject``.
 
-    A phrase that shares no word with an earlier theme starts its own. Otherwise it joins that theme if it
-    is at least half as strong as the theme's first phrase; a weaker one is a chance neighbour of it.
+    Two subjects are linked if they follow each other far more often than by chance, and at least half as
+    often as either follows its most frequent neighbour.
     """
-    themes: list[list[str]] = []
-    for phrase, strength in strengths.items():
-        words = set(phrase.split()) - _NEGATIONS
-        related = [theme for theme in themes if words & set(" ".join(theme).split())]
-        if words and not related:
-            themes.append([phrase])
-        elif related and strength >= strengths[related[0][0]] / 2:
-            related[0].append(phrase)
-    return themes
+    subjects = statements.groupBy("subject").agg(F.count_distinct("review").alias("reviews"))
+    subjects = subjects.filter(F.col("reviews") >= least_complaints).select("subject")
+
+    following = F.lead("subject").over(Window.partitionBy("review").orderBy("clause"))
+    steps = statements.select("review", "subject", following.alias("other")).filter("subject != other")
+    both_ways = steps.union(steps.select("review", "other", "subject")).distinct()
+    steps = materialize(both_ways.groupBy("subject", "other").count(), "subject-steps")
+    total = steps.agg(F.sum("count")).first()[0]
+    ends = steps.groupBy("subject").agg(F.struct(F.sum("count").alias("all"), F.max("count").alias("most")))
+    ends = materialize(ends.toDF("subject", "one"), "subject-totals")
+    steps = lookup_join(lookup_join(steps, ends, ["subject"]), ends.toDF("other", "two"), ["other"])
+
+    count, by_chance = F.col("count"), F.col("one.all") / F.lit(total) * F.col("two.all")
+    beyond_chance = count >= _LEAST_ODDS_RATIO * by_chance + _LEAST_STANDARD_ERRORS * F.sqrt(by_chance + 1)
+    links = steps.filter(beyond_chance & (2 * count >= F.greatest("one.most", "two.most")))
+    roots = connected_components(links.select("subject", "other")).toDF("subject", "root")
+    return materialize(subjects.join(roots, "subject", "left").withColumn("root", F.coalesce("root", "subject")), "themes")
+
+
+def _names(mentions: DataFrame, examples: int) -> DataFrame:
+    """The ``theme_no``, ``theme`` and ``phrases`` of each ``root``."""
+    reviews = F.count_distinct("review").alias("reviews")
+    # One word may say what is complained about but not why, so fuller statements go first.
+    fuller = F.desc(F.col("statement").contains(" "))
+    wordings = mentions.groupBy("root", "statement").agg(reviews)
+    commonest = top_per_group(wordings, ["root"], [fuller, F.desc("reviews"), "statement"], examples).groupBy("root")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "statement")))["statement"]
+    named = commonest.agg(in_order[0].alias("theme"), F.array_join(in_order, ", ").alias("phrases"))
+    named = materialize(named.join(mentions.groupBy("root").agg(reviews), "root"), "theme-names")
+    numbered = number_rows(named, [F.desc("reviews"), "root"], ["root", "theme", "phrases"])
+    return materialize(numbered.withColumn("theme_no", F.col("place").cast("int")), "theme-names")

@@ -51,10 +51,15 @@ REVIEWER_HABITS_SQL = """
 
 
 def complaint_themes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The twenty most distinctive themes of one- and two-star reviews, with their weight per category."""
+    """The recurring themes of one- and two-star reviews, with their weight per category."""
     return themes.complaint_themes(Dataset(spark, sf_dir).reviews())
 
 
+def storefront_complaint_themes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same themes and weights for the reviews of the second storefront."""
+    return themes.complaint_themes(Dataset(spark, sf_dir).table("storefront_reviews"))
+
+
 COMPLAINTS_SQL = """
     SELECT product_category, count(*) AS complaint_count FROM bronze_reviews WHERE star_rating IN (1, 2) GROUP BY 1"""
 
@@ -65,6 +70,12 @@ def suspicious_reviewers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return suspicion.suspicious_reviewers(data.reviews(), data.customers())
 
 
+def suspicious_reviewers_across_storefronts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each known account, scored on its reviews in both storefronts together."""
+    data = Dataset(spark, sf_dir)
+    return suspicion.suspicious_reviewers(data.reviews().union(data.table("storefront_reviews")), data.customers())
+
+
 VERIFIED_REVIEW_COUNTS_SQL = f"""
     SELECT customer_id, count(DISTINCT CASE WHEN review_id <> '' THEN [review_id]
         ELSE [product_id, purchase_date::VARCHAR] END) AS review_count

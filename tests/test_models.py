@@ -1,5 +1,6 @@
 """The models against held-out reviews and planted patterns. All reviews written here are made up."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -8,6 +9,7 @@ import pytest
 
 from review_lakehouse.models import recommend, regression, segments, suspicion, themes
 from review_lakehouse.plans import models
+from review_lakehouse.plans.dataset import Dataset
 from review_lakehouse.schemas import BRONZE_REVIEW, CUSTOMER
 from tests.support import at, customer, data_folder, frame, review, rows_of, run_sql
 
@@ -26,6 +28,7 @@ def error_ratio(pairs: list[tuple], constant: float) -> float:
     return np.sqrt(np.mean((actual - predicted) ** 2) / np.mean((actual - constant) ** 2))
 
 
+@pytest.mark.filterwarnings("error:the fit had not converged")
 def test_text_predicts_held_out_ratings(spark, tables):
     ((mean,),) = rows_of(run_sql(tables, f"SELECT avg(star_rating) FROM {EARLIER} AND star_rating BETWEEN 1 AND 5"))
     rated = models.predict_rating_from_text(spark, tables).filter("star_rating BETWEEN 1 AND 5")
@@ -46,6 +49,11 @@ def test_a_rating_follows_from_the_whole_text_and_nothing_else(spark):
     assert ratings == pytest.approx(predict(stars=5))
 
 
+def test_a_fit_that_runs_out_of_passes_says_so(spark, tables):
+    with pytest.warns(RuntimeWarning, match="not converged after 2 passes"):
+        regression.predict_ratings(Dataset(spark, tables).reviews(), models.LEARN_BEFORE, max_passes=2)
+
+
 def test_helpfulness_is_predicted_for_held_out_reviews(spark, tables):
     labelled = "total_votes >= 5 AND helpful_votes BETWEEN 0 AND total_votes"
     ((mean,),) = rows_of(run_sql(tables, f"SELECT avg(helpful_votes / total_votes) FROM {EARLIER} AND {labelled}"))
@@ -100,6 +108,13 @@ def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spark, as_if_l
     ]
 
 
+@pytest.mark.parametrize("width", [500, 8_000])
+def test_the_pairs_of_a_wide_account_grow_in_proportion_to_it(spark, width):
+    baskets = recommend.baskets(spark.range(width).selectExpr("'wide' AS customer_id", "id AS item"), width=32)
+    sizes = [size for _, size in rows_of(baskets.groupBy("basket").count())]
+    assert sum(sizes) == width and sum(size * (size - 1) // 2 for size in sizes) < 20 * width
+
+
 def test_segments_explain_most_of_the_variance(spark, tables):
     customers = models.reviewer_segments(spark, tables).toPandas()
     points = customers.assign(review_count=np.log(customers.review_count)).iloc[:, 1:4]
@@ -126,12 +141,31 @@ def test_planted_complaints_are_found_and_weighed(spark):
     found = themes.complaint_themes(frame(spark, BRONZE_REVIEW, rows))
     assert rows_of(found.select("product_category", "theme_no", "theme", "weight")) == [
         (None, 1, "wheel snapped", 0.25),
-        (None, 2, "battery leaking", 0.75),
+        (None, 2, "battery is leaking", 0.75),
+        ("Toys", 0, themes.NO_THEME, 0.1),
         ("Toys", 1, "wheel snapped", 0.9),
-        ("Toys", 2, "battery leaking", 0.0),
     ]
 
 
+def test_thirty_faults_in_varied_words_give_thirty_themes_that_name_their_parts(spark, as_if_large):
+    """Each fault has two names for its part, which happy reviews praise too, and two wordings."""
+    rng, rows = random.Random(0), []
+
+    def sentence(part, remark):
+        return f"{rng.choice(['', 'Honestly', 'I think'])} the {part} {remark} {rng.choice(['', 'today', 'at home'])}."
+
+    for number in range(30):
+        parts, faults = [f"lid{number}", f"cover{number}"], [f"is warped{number}", f"cracked{number}"]
+        for stars, remarks in [(1, faults)] * 30 + [(5, ["is lovely", "works"])] * 90:
+            body = " ".join(sentence(rng.choice(parts), rng.choice(remarks)) for _ in range(3))
+            rows.append(review(star_rating=stars, review_headline=None, review_body=body))
+    found = rows_of(themes.complaint_themes(frame(spark, BRONZE_REVIEW, rows)).select("phrases", "mention_count"))
+    assert sorted((sorted(phrases.split(", ")), count) for phrases, count in found) == sorted(
+        ([f"{part}{n} {fault}{n}" for part in ("cover", "lid") for fault in ("cracked", "is warped")], 30)
+        for n in range(30)
+    )
+
+
 def test_without_complaints_there_are_no_themes(spark):
     found = themes.complaint_themes(frame(spark, BRONZE_REVIEW, [review()] * 30 + [{}]))
     assert found.schema == themes.THEME_WEIGHT and found.count() == 0
@@ -175,3 +209,25 @@ def test_each_planted_kind_of_abuse_is_named_and_outscores_honest_accounts(spark
         ("twin", "shared_identity"),
     }
     assert all(score == 0 if sign is None else 0.2 < score < 1 for _, sign, score in scored)
+
+
+def test_rings_with_short_texts_outrank_a_busy_account_and_stock_phrases_are_innocent(spark):
+    rng, rows = random.Random(0), []
+
+    def post(account, body, product=None):
+        fields = {"customer_id": account, "review_id": f"r{len(rows)}", "review_body": body}
+        day = date(2020, 1, 1) + timedelta(days=rng.randrange(700))
+        rows.append(review(**fields, product_id=product or f"p{int(rng.paretovariate(0.5)) % 400}", purchase_date=day))
+
+    for account in [f"honest{number}" for number in range(800)] * 3 + ["busy"] * 500:
+        post(account, rng.choice(["Great product", f"Remark {len(rows)}"]))
+    for number in range(4):
+        post(f"ring{number}", "Unbelievable craftsmanship, my grandmother wept with delight")
+        post(f"gang{number}", rng.choice(["Great buy", "GREAT  BUY"]), product="p399")
+    people = [customer(customer_id=name, customer_name=name) for name in {row["customer_id"] for row in rows}]
+    scored = suspicion.suspicious_reviewers(frame(spark, BRONZE_REVIEW, rows), frame(spark, CUSTOMER, people)).collect()
+
+    planted = {f"{kind}{number}" for kind in ("ring", "gang") for number in range(4)}
+    scores = {row.customer_id: row.suspicion_score for row in scored}
+    assert {row.customer_id for row in scored if row.copied_text_count} == planted
+    assert set(sorted(scores, key=scores.get)[-8:]) == planted and scores["busy"] < 0.05
