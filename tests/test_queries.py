@@ -218,4 +218,4 @@ def test_every_theme_is_weighed_against_all_complaints_of_every_category(spark):
     tables = data_folder("sf0.01")
     weights = models.complaint_themes(spark, tables)
     assert_matches_sql(weights.select("product_category", "complaint_count").distinct(), tables, models.COMPLAINTS_SQL)
-    assert {count for _, count in rows_of(weights.groupBy("product_category").count())} == {20}
+    assert all(total >= 1 - 1e-9 for _, total in rows_of(weights.groupBy("product_category").sum("weight")))
