@@ -12,7 +12,8 @@ from review_lakehouse.llm.chat_template import ChatTemplate
 
 TEMPLATE = ChatTemplate()
 SCHEMA = "conv_id long, turn long, role string, text string"
-HOSTILE = st.lists(st.sampled_from([*TEMPLATE.markers, "[", "<", "\\", "INST]", "/INST]", "/s>", "\n", "é"])).map("".join)
+FRAGMENTS = [*TEMPLATE.markers, "[", "<", "\\", "INST]", "/INST]", "/s>", "\n", "é"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def as_rows(conversations):

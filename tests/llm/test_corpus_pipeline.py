@@ -21,7 +21,11 @@ def write_tables(spark, folder, documents, labels, benchmark):
 @pytest.fixture
 def stage_results(monkeypatch):
     results = {}
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda docs, name: results.setdefault(name, materialize(docs, name)))
+
+    def recording(docs, name):
+        return results.setdefault(name, materialize(docs, name))
+
+    monkeypatch.setattr(corpus_pipeline, "materialize", recording)
     return results
 
 

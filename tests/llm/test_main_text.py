@@ -55,8 +55,8 @@ def test_the_article_is_found(layout):
     "page, text",
     [
         ("<p>a &amp;amp; b&nbsp;&#233;&#x41; &lt;p&gt;\n\t c", "a &amp; b éA <p> c"),
-        ("<p>un<b>bro</b>ken <a href=x>link</a><!-- no --><br>next<p><b>open<p>last", "unbroken link\nnext\nopen\nlast"),
-        ("<article><p>Text here<ul><li>one<li>two</ul><p><a href=x>Source</a></article>", "Text here\none\ntwo\nSource"),
+        ("<p>un<b>bro</b>ken <a href=x>link</a><!-- no --><br>next<p><b>open<p>end", "unbroken link\nnext\nopen\nend"),
+        ("<article><p>Text here<ul><li>one<li>two</ul><p><a href=x>Link</a></article>", "Text here\none\ntwo\nLink"),
         ("<p>shown<span hidden>no</span> <button>no</button>too<p style='display: none'>no<p>end", "shown too\nend"),
         ("<pre>x = 1 <span class=comment># kept</span></pre>", "x = 1 # kept"),
         ("<nav>only a menu</nav><footer>and a footer</footer>", ""),

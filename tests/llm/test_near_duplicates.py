@@ -71,7 +71,8 @@ def test_classes_equal_those_from_every_pair(spark, similarity, as_if_large):
     quoting = [passage + " " + prose(rng, 45) for _ in range(60)]
     for _ in range(12):
         chain.append(with_changes(rng, chain[-1], 3))
-    texts = [*cloud, *quoting, *chain, *[base] * 20, *(with_changes(rng, text, 3) for text in cloud[:20] + quoting[:20])]
+    twins = [with_changes(rng, text, 3) for text in cloud[:20] + quoting[:20]]
+    texts = [*cloud, *quoting, *chain, *[base] * 20, *twins]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     found = near_duplicate_classes(spark.createDataFrame(rows, SCHEMA), similarity=similarity)
     assert dict(found.collect()) == classes_by_every_pair(rows)
@@ -99,7 +100,8 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "!!"), (4, "??"), (5, "!!"), (6, "Tiny text"), (7, "tiny, TEXT"), (None, "no id")]
     rows += [(8, "twice"), (8, "twice"), (9, long_text), (10, with_changes(rng, long_text, 100))]
     rows += [(11, long_text[:20_000] + prose(rng, 20_000)), (12, " ".join(parts[:14])), (13, " ".join(parts[:12]))]
-    documents = spark.createDataFrame(rows, SCHEMA).selectExpr("0 AS class_id", "text", "1 AS id", "doc_id", "2 AS count")
+    documents = spark.createDataFrame(rows, SCHEMA)
+    documents = documents.selectExpr("0 AS class_id", "text", "1 AS id", "doc_id", "2 AS count")
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 4, 6, 8, 9, 11, 12]
