@@ -34,7 +34,8 @@ class _Layer:
         self.versions = VersionedTable(spark, f"{path.rstrip('/')}_erased" if self.is_plain else path, schema)
 
     def rows(self) -> DataFrame:
-        return read_current(self.spark, self.versions.path if self.versions.folders else self.path, self.versions.schema)
+        path = self.versions.path if self.versions.folders else self.path
+        return read_current(self.spark, path, self.versions.schema)
 
     def rows_of(self, ids: DataFrame) -> int:
         return lookup_join(self.rows().select(_KEY), ids, _KEY, "left_semi").count()
@@ -63,9 +64,7 @@ def departed_customers(stored: DataFrame, export: DataFrame) -> DataFrame:
     return known.join(listed, _KEY, "left_anti")
 
 
-def erase_customers(
-    spark: SparkSession, ids: str, customers: str, reviews: str, silver: str, gold: str
-) -> DataFrame:
+def erase_customers(spark: SparkSession, ids: str, customers: str, reviews: str, silver: str, gold: str) -> DataFrame:
     """Erase the customers of a Parquet table of ids from bronze, silver and gold, and report the losses.
 
     Gold is rebuilt from the remaining silver, with no group held back. A table that holds none of the ids

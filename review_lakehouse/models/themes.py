@@ -58,7 +58,8 @@ def complaint_themes(reviews: DataFrame, least_complaints: int = 3, examples: in
         (F.col("star_rating") <= HIGHEST_COMPLAINT_RATING).alias("is_complaint"),
         F.transform(F.split(plain_text(), _CLAUSE_END), _words).alias("clauses"),
     )
-    complaints = materialize(rated.filter("is_complaint").withColumn("review", F.monotonically_increasing_id()), "texts")
+    numbered = rated.filter("is_complaint").withColumn("review", F.monotonically_increasing_id())
+    complaints = materialize(numbered, "complaints")
     statements = materialize(_statements(complaints, _lexicon(rated, stop_words), stop_words), "statements")
     mentions = materialize(lookup_join(statements, _themes(statements, least_complaints), ["subject"]), "mentions")
 
@@ -176,7 +177,8 @@ def _themes(statements: DataFrame, least_complaints: int) -> DataFrame:
     beyond_chance = count >= _LEAST_ODDS_RATIO * by_chance + _LEAST_STANDARD_ERRORS * F.sqrt(by_chance + 1)
     links = steps.filter(beyond_chance & (2 * count >= F.greatest("one.most", "two.most")))
     roots = connected_components(links.select("subject", "other")).toDF("subject", "root")
-    return materialize(subjects.join(roots, "subject", "left").withColumn("root", F.coalesce("root", "subject")), "themes")
+    rooted = subjects.join(roots, "subject", "left").withColumn("root", F.coalesce("root", "subject"))
+    return materialize(rooted, "themes")
 
 
 def _names(mentions: DataFrame, examples: int) -> DataFrame:

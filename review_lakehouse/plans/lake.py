@@ -82,7 +82,8 @@ def register_gold_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 _MARK = sql.watermark("max(review_timestamp)")
 REGISTER_GOLD_TABLE_SQL = f"""
     WITH silver AS (SELECT *, if(delivery_no <= {LAST_DELIVERY_OF_FIRST_RUN}, 1, 2) AS arrival FROM {sql.SILVER}),
-    marks AS (SELECT 1 AS run_no, {_MARK} AS mark FROM silver WHERE arrival = 1 UNION ALL SELECT 2, {_MARK} FROM silver),
+    marks AS (
+        SELECT 1 AS run_no, {_MARK} AS mark FROM silver WHERE arrival = 1 UNION ALL SELECT 2, {_MARK} FROM silver),
     gold AS (
         SELECT run_no, {sql.GOLD_COLUMNS} FROM silver JOIN marks ON arrival <= run_no AND review_timestamp <= mark
         WHERE (arrival = 2 AND review_timestamp <= (SELECT mark FROM marks WHERE run_no = 1)) IS NOT TRUE GROUP BY ALL)
@@ -121,7 +122,8 @@ def erase_departed_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
         table.commit(rows)
         return table
 
-    customers, reviews = store(data.customers(), lake.bronze("customers")), store(data.reviews(), lake.bronze("reviews"))
+    customers = store(data.customers(), lake.bronze("customers"))
+    reviews = store(data.reviews(), lake.bronze("reviews"))
     silver = store(silver_reviews(reviews.latest(), customers.latest()), lake.silver("reviews"))
     gold = store(average_rating_by(silver.latest()), lake.gold("fact_review"))
     write_table(departed_customers(customers.latest(), data.exported_customers()), lake.exchange("departed"))

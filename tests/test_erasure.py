@@ -14,7 +14,8 @@ from tests.support import append, customer, data_files, frame, review, rows_of
 def layers(spark):
     """The two customers share a gold group, whose mean has to change."""
     customers = frame(spark, CUSTOMER, [customer(), customer(customer_id="gone", customer_name="Departed Person")])
-    reviews = frame(spark, BRONZE_REVIEW, [review(), review(customer_id="gone", star_rating=1), review(customer_id=None)])
+    rows = [review(), review(customer_id="gone", star_rating=1), review(customer_id=None)]
+    reviews = frame(spark, BRONZE_REVIEW, rows)
     silver = silver_reviews(reviews, customers)
     return {"customers": customers, "reviews": reviews, "silver": silver, "gold": average_rating_by(silver)}
 
@@ -45,7 +46,8 @@ def test_a_failed_run_is_completed_and_no_file_keeps_an_erased_row(spark, path,
         ("silver.reviews", 2, 1, 5.0, []),
     ]
     on_disk = spark.read.option("mergeSchema", True).parquet(*data_files(path("lake")))
-    assert set(rows_of(on_disk.select("customer_id", "average_star_rating"))) == {("c1", None), (None, None), (None, 5.0)}
+    traces = set(rows_of(on_disk.select("customer_id", "average_star_rating")))
+    assert traces == {("c1", None), (None, None), (None, 5.0)}
 
 
 def test_given_folders_are_succeeded_and_reported_but_never_deleted(path, layers, erase):
