@@ -4,11 +4,9 @@ The unlabelled texts are a mixture of good and bad. Their share of good ones, th
 by best-bin estimation (Garg et al., 2021). Given the prior, the risk on bad texts is the risk on the
 mixture less the good texts' part of it. That estimate is unbiased, but it turns negative once a model
 overfits, so the non-negative form of Kiryo et al. (2017) is minimised.
-
-A text is described by statistics of its form, which hold across languages and topics.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,32 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from review_lakehouse.llm import codepoints as cp
 from review_lakehouse.llm.expressions import text_of, uniform_draw
+from review_lakehouse.llm.text_profiles import Profile, Vocabulary, WordUsage, profile_of
 from review_lakehouse.llm.workers import prepare_workers, strings
+from review_lakehouse.sources.storage import materialize
 
 SAMPLE_ROWS = 10_000
 
-STATISTICS = (
-    "log_chars",
-    "capital_share",
-    "digit_share",
-    "space_share",
-    "punctuation_share",
-    "symbol_share",
-    "log_word_length",
-    "short_word_share",
-    "log_words_per_line",
-    "repeated_word_share",
-    "commonest_word_share",
-    "repeated_phrase_share",
-)
-
 _KNOT_QUANTILES = (0.01, 0.1, 0.5, 0.9, 0.99)
 _STEPS = 400
 _LEARNING_RATE = 0.1
-# Weights are penalised by this much over the number of trusted texts.
-_PENALTY = 0.1
+# Weights are penalised by this much over the number of unlabelled texts.
+_PENALTY = 0.8
 # Best-bin estimation bounds the sampling error of a bin with this chance of being wrong.
 _BIN_RISK = 0.1
 
@@ -66,7 +50,7 @@ class Deviations:
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class Classifier:
     """``prior`` is the share of good texts among the unlabelled ones."""
 
     deviations: Deviations
@@ -77,26 +61,18 @@ class QualityModel:
         return _sigmoid(self.deviations.features(statistics) @ self.weights).round(6)
 
 
-def text_statistics(text: str) -> list[float]:
-    """The values of ``STATISTICS``. A phrase is three words, and a short word has up to three characters."""
-    points = cp.code_points(text)
-    classes = cp.classes_of(points)
-    shares = np.bincount(classes, minlength=cp.SYMBOL + 1) / max(1, len(points))
-    in_word = classes <= cp.DIGIT
-    lengths, words = cp.run_lengths(in_word), cp.run_hashes(points, in_word)
-    word_repeats = np.unique(words, return_counts=True)[1] - 1
-    phrase_repeats = np.unique(cp.window_hashes(words, 3), return_counts=True)[1] - 1
-    per_word = 1 / max(1, len(words))
-    return [
-        np.log1p(len(points)),
-        *shares[[cp.CAPITAL, cp.DIGIT, cp.SPACE, cp.PUNCTUATION, cp.SYMBOL]],
-        np.log1p(lengths.sum() * per_word),
-        np.count_nonzero(lengths <= 3) * per_word,
-        np.log1p(len(words) / (1 + text.count("\n"))),
-        word_repeats.sum() * per_word,
-        word_repeats.max(initial=0) * per_word,
-        phrase_repeats.sum() * per_word,
-    ]
+@dataclass(frozen=True)
+class QualityModel:
+    vocabulary: Vocabulary
+    classifier: Classifier
+
+    @classmethod
+    def of(cls, trusted: Sequence[Profile], unlabelled: Sequence[Profile], prior: float | None) -> "QualityModel":
+        vocabulary = Vocabulary(WordUsage.of(trusted), WordUsage.of(unlabelled))
+        return cls(vocabulary, fit_on_statistics(*map(vocabulary.statistics, (trusted, unlabelled)), prior))
+
+    def scores(self, texts: Sequence[Profile]) -> np.ndarray:
+        return self.classifier.scores(self.vocabulary.statistics(texts))
 
 
 def documents_among(documents: DataFrame, ids: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -114,24 +90,23 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from a repeatable sample of at most ``sample_rows`` texts from each side.
 
-    ``prior`` is estimated unless it is given. Repeated texts count once, and only the statistics of the
+    ``prior`` is estimated unless it is given. Repeated texts count once, and only the profiles of the
     samples leave the executors. If either side is empty there is no evidence, and the model scores 0.5.
     """
     prepare_workers(trusted.sparkSession)
-    positives, mixture = (_sampled_statistics(side, text, sample_rows) for side in (trusted, unlabelled))
-    return fit_on_statistics(positives, mixture, prior)
+    return QualityModel.of(*(_sampled_profiles(side, text, sample_rows) for side in (trusted, unlabelled)), prior)
 
 
-def fit_on_statistics(trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
+def fit_on_statistics(trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> Classifier:
     """Fit on two matrices with a row of statistics per text, in random order."""
     if not len(trusted) or not len(unlabelled):
         blank = np.zeros((1, trusted.shape[1]))
         deviations = Deviations.of(blank, blank)
-        return QualityModel(deviations, np.zeros_like(deviations.features(blank)[0]), 0.5)
+        return Classifier(deviations, np.zeros_like(deviations.features(blank)[0]), 0.5)
     deviations = Deviations.of(trusted, unlabelled)
     positives, mixture = deviations.features(trusted), deviations.features(unlabelled)
     prior = _estimate_prior(positives, mixture) if prior is None else prior
-    return QualityModel(deviations, _minimise_risk(positives, mixture, prior), prior)
+    return Classifier(deviations, _minimise_risk(positives, mixture, prior), prior)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -143,25 +118,25 @@ def score_quality(documents: DataFrame, model: QualityModel, text: str = "text")
 
     @F.arrow_udf("double")
     def model_score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(_statistics_of(texts)))
+        return pa.array(model.scores([profile_of(text) for text in strings(texts)]))
 
     score = F.when(text_of(text).rlike(r"[\p{L}\p{N}]"), model_score(text_of(text))).otherwise(0.0)
     return documents.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
 
-def _statistics_of(texts: pa.Array) -> np.ndarray:
-    return np.array([text_statistics(text) for text in strings(texts)]).reshape(-1, len(STATISTICS))
-
-
-def _sampled_statistics(documents: DataFrame, text: str, rows: int) -> np.ndarray:
-    @F.arrow_udf("array<double>")
-    def statistics(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_statistics_of(texts)), pa.list_(pa.float64()))
+def _sampled_profiles(documents: DataFrame, text: str, rows: int) -> list[Profile]:
+    @F.arrow_udf("identity bigint, form array<double>, words binary")
+    def profile(texts: pa.Array) -> pa.Array:
+        found = [(identity, form, words.tobytes()) for identity, form, words in map(profile_of, strings(texts))]
+        fields = {"identity": pa.int64(), "form": pa.list_(pa.float64()), "words": pa.binary()}
+        return pa.array(found, pa.struct(fields))
 
     texts = documents.select(text_of(text).alias("text")).withColumn("draw", uniform_draw("text"))
-    drawn = texts.filter(F.col("draw") * documents.count() < rows).select("draw", statistics("text").alias("values"))
-    sample = drawn.distinct().orderBy("draw").take(rows)
-    return np.array([row["values"] for row in sample]).reshape(-1, len(STATISTICS))
+    drawn = texts.filter(F.col("draw") * documents.count() < rows).select("draw", profile("text").alias("profile"))
+    drawn = materialize(drawn.dropDuplicates(["draw"]), "quality-sample")
+    last_draw = drawn.select("draw").orderBy("draw").limit(rows).agg(F.max("draw")).scalar()
+    sample = sorted(drawn.filter(F.col("draw") <= last_draw).collect())
+    return [Profile(identity, form, np.frombuffer(words, dtype=np.int32)) for _, (identity, form, words) in sample]
 
 
 def _estimate_prior(positives: np.ndarray, mixture: np.ndarray) -> float:
@@ -191,7 +166,7 @@ def _tell_apart(positives: np.ndarray, mixture: np.ndarray) -> np.ndarray:
         on_mixture = _sigmoid(mixture @ weights) @ mixture / len(mixture)
         return on_mixture - _sigmoid(-(positives @ weights)) @ positives / len(positives)
 
-    return _descend(gradient, np.zeros(positives.shape[1]), _PENALTY / len(positives))
+    return _descend(gradient, np.zeros(positives.shape[1]), _PENALTY / len(mixture))
 
 
 def _minimise_risk(positives: np.ndarray, mixture: np.ndarray, prior: float) -> np.ndarray:
@@ -209,7 +184,7 @@ def _minimise_risk(positives: np.ndarray, mixture: np.ndarray, prior: float) ->
         risk_on_bad, slope_on_bad = mixed - prior * trusted, mixed_slope - prior * trusted_slope
         return -prior * trusted_slope + (slope_on_bad if risk_on_bad > 0 else 0)
 
-    return _descend(gradient, _tell_apart(positives, mixture), _PENALTY / len(positives))
+    return _descend(gradient, _tell_apart(positives, mixture), _PENALTY / len(mixture))
 
 
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, penalty: float) -> np.ndarray:

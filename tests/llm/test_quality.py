@@ -7,14 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from review_lakehouse.llm import queries
-from review_lakehouse.llm.quality import (
-    STATISTICS,
-    documents_among,
-    fit_on_statistics,
-    fit_quality_model,
-    score_quality,
-    text_statistics,
-)
+from review_lakehouse.llm.quality import documents_among, fit_on_statistics, fit_quality_model, score_quality
+from review_lakehouse.llm.text_profiles import FORM_STATISTICS, profile_of
 from tests.llm.prose import prose, words
 from tests.support import data_folder
 
@@ -42,7 +36,7 @@ def model(spark):
 
 
 def test_the_statistics_of_a_small_text():
-    found = dict(zip(STATISTICS, text_statistics("Abcd 1 x y\n1 x y #!")))
+    found = dict(zip(FORM_STATISTICS, profile_of("Abcd 1 x y\n1 x y #!").form))
     assert found["capital_share"] == found["symbol_share"] == found["punctuation_share"] == 1 / 19
     shares = [found[f"{name}_share"] for name in ("short_word", "repeated_word", "commonest_word", "repeated_phrase")]
     assert shares == pytest.approx([6 / 7, 3 / 7, 1 / 7, 1 / 7])
@@ -63,10 +57,21 @@ def test_unseen_texts(spark, model):
     rng = random.Random(1)
     bad = [make(rng) for make in JUNK for _ in range(10)] + [prose(rng, 300) + " buy now" * 50_000]
     predicted = [row.predicted for row in score_quality(texts(spark, good(rng, 100) + bad), model).collect()]
-    assert model.prior == pytest.approx(0.6, abs=0.06)
+    assert model.classifier.prior == pytest.approx(0.6, abs=0.06)
     assert sum(predicted[:100]) >= 98 and not any(predicted[100:])
 
 
+def test_well_formed_spam_is_told_by_its_words(spark):
+    rng = random.Random(2)
+
+    def spam(count):
+        return [text.replace(" ", f" {rng.choice(['casino', 'jackpot'])} ", 1) for text in good(rng, count)]
+
+    model = fit_quality_model(texts(spark, good(rng, 400)), texts(spark, good(rng, 600) + spam(200)))
+    predicted = [row.predicted for row in score_quality(texts(spark, good(rng, 100) + spam(100)), model).collect()]
+    assert sum(predicted[:100]) >= 98 and sum(predicted[100:]) <= 2
+
+
 def test_odd_rows(spark, model):
     documents = texts(spark, [None, "", "?!", "?!"])
     assert score_quality(documents, model).select("score", "predicted").collect() == [(0, 0)] * 4
