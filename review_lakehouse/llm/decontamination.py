@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_lakehouse.llm.expressions import indices, text_of, window_hash
+from review_lakehouse.llm.narrow_joins import join_narrow
 from review_lakehouse.operators.joins import lookup_join
 from review_lakehouse.sources.storage import materialize
 
@@ -108,7 +109,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, of the documents that hold no item."""
     found = find_contamination(documents, benchmark, id_column, text, matching).select(id_column).distinct()
-    return documents.join(materialize(found, "contaminated"), id_column, "left_anti").select(documents["*"])
+    return join_narrow(documents, found, [id_column], "left_anti").select(documents["*"])
 
 
 def _slot_type(token: Column, word: Column) -> Column:

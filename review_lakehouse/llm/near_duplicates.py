@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from review_lakehouse.llm import probminhash
 from review_lakehouse.llm.expressions import indices, text_of
+from review_lakehouse.llm.narrow_joins import join_narrow
 from review_lakehouse.llm.workers import prepare_workers, strings
 from review_lakehouse.operators.components import connected_components
 from review_lakehouse.operators.joins import lookup_join
@@ -65,7 +66,7 @@ def near_duplicate_classes(
 
     copies = _with_lowest_id(sketches.select("id", "digest"), "digest").filter(F.col("id") != F.col("lowest"))
     copies = materialize(copies, "copies")
-    originals = sketches.join(copies, ["id", "digest"], "left_anti")
+    originals = join_narrow(sketches, copies.drop("lowest"), ["id", "digest"], "left_anti")
     links = copies.select("id", "lowest").union(_near_links(texts, originals, similarity))
     return _labelled(sketches.select("id").distinct(), links).toDF(id_column, "class_id")
 
@@ -75,8 +76,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class, with all its columns: that of the lowest id. Rows without an id go."""
     classes = near_duplicate_classes(documents, id_column, text, similarity)
-    kept_ids = materialize(classes.filter(F.col(id_column) == F.col("class_id")).select(id_column), "kept-ids")
-    kept = documents.join(kept_ids, id_column, "left_semi").select(documents["*"])
+    surplus = classes.filter(F.col(id_column) != F.col("class_id"))
+    surplus = surplus.select(F.col(id_column).cast(documents.schema[id_column].dataType))
+    kept = join_narrow(documents.dropna(subset=id_column), surplus, [id_column], "left_anti").select(documents["*"])
     repeated_ids = documents.groupBy(F.col(id_column).alias("id")).count().filter(F.col("count") > 1)
     return kept if repeated_ids.isEmpty() else kept.dropDuplicates([id_column])
 
@@ -99,7 +101,8 @@ def _near_links(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     members = _with_lowest_id(banded, "bucket").select(F.col("lowest").alias("anchor"), "id", "load")
     members = materialize(members.distinct(), "neighbours")
     sizes = materialize(members.groupBy("anchor").agg(_blocks(F.col("load"), similarity).alias("blocks")), "sizes")
-    candidates = materialize(texts.join(members.select("id"), "id", "left_semi").distinct(), "candidate-texts")
+    candidates = join_narrow(texts, members.select("id").distinct(), ["id"], "left_semi")
+    candidates = materialize(candidates.distinct(), "candidate-texts")
 
     members = lookup_join(members, sizes, ["anchor"])
     own_block = F.array(_block_among(F.col("blocks")))
@@ -185,7 +188,7 @@ def _with_lowest_id(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs with several ids, each with the ``lowest`` of those."""
     extremes = rows.groupBy(key).agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
     shared = extremes.filter(F.col("lowest") < F.col("highest")).select(key, "lowest")
-    return lookup_join(rows, materialize(shared, "shared-keys"), [key])
+    return join_narrow(rows, shared, [key])
 
 
 def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
