@@ -78,12 +78,16 @@ class Block:
 
 @dataclass(slots=True)
 class Line:
-    """``tags`` counts the start tags in the line and since the line before it."""
+    """``tags`` counts the start tags in the line and since the line before it.
+
+    A title is a top heading, or another heading that the page's ``<title>`` repeats.
+    """
 
     text: str
     linked_share: float
     tags: int
     block: Block
+    is_title: bool
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
@@ -110,6 +114,7 @@ class _Reader(HTMLParser):
         self._open = [_Open("", self.blocks[0], False, False)]
         self._open_tags = Counter()
         self._parts: list[str] = []
+        self._title = ""
         self._tags = self._chars = self._linked_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -143,6 +148,8 @@ class _Reader(HTMLParser):
             chars = len(data.strip())
             self._chars += chars
             self._linked_chars += chars * self._open[-1].linked
+        elif self._open[-1].tag == "title" and not self._title:
+            self._title = " ".join(data.split())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do, where the base class may raise an error."""
@@ -173,8 +180,9 @@ class _Reader(HTMLParser):
 
     def _end_line(self) -> None:
         if self._chars:
-            text = " ".join("".join(self._parts).split())
-            self.lines.append(Line(text, self._linked_chars / self._chars, self._tags, self._open[-1].block))
+            text, block = " ".join("".join(self._parts).split()), self._open[-1].block
+            is_title = block.tag == "h1" or (block.tag in HEADINGS and text in self._title)
+            self.lines.append(Line(text, self._linked_chars / self._chars, self._tags, block, is_title))
             self._tags = self._chars = self._linked_chars = 0
         self._parts.clear()
 

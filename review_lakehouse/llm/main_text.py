@@ -12,6 +12,7 @@ declares to be something else enter with a ratio of zero, and are never returned
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", smoothing: float = 1
 def main_text(html: str, smoothing: float = 1.0) -> str:
     lines, blocks = read_lines(html)
     chars = np.array([len(line.text) * (1 - line.linked_share) for line in lines])
-    titles = np.array([line.block.tag == "h1" for line in lines], dtype=bool)
+    titles = np.array([line.is_title for line in lines], dtype=bool)
     eligible = ~_declared_furniture(lines, blocks, chars, titles)
     in_header = _lines_of((block for block in blocks if block.mark is Mark.HEADER), len(lines))
     chars *= eligible & ~in_header
@@ -63,7 +64,7 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     smoothed = gaussian_smooth(ratios, smoothing) * (ratios > 0)
     dense_chars = chars * (smoothed >= two_means_threshold(smoothed))
     region = _region(lines, blocks, dense_chars, titles & eligible & ~in_header, in_header)
-    return "\n".join(line.text for line, kept in zip(lines, region & eligible) if kept)
+    return "\n".join(line.text for line in _without_fringes(list(compress(lines, region & eligible))))
 
 
 def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -129,11 +130,22 @@ def _region(
         region |= [line.block.tag in PROSE and line.block.container() is best.parent for line in lines]
     own_headings = np.array([line.block.tag in HEADINGS and not parts[0].is_page() for line in lines])
     region &= ~in_header | own_headings
-    if not any(line.block.tag == "h1" for line, kept in zip(lines, region) if kept):
+    if not any(line.is_title for line in compress(lines, region)):
         region[np.flatnonzero(titles[: best.start])[-1:]] = True
     return region
 
 
+def _without_fringes(lines: Sequence[Line]) -> Sequence[Line]:
+    """Where the text is set in paragraphs, bare boxes before and after it are notices, unless in its article."""
+    own = [
+        number
+        for number, line in enumerate(lines)
+        if line.block.tag != "div" or Mark.ARTICLE in (line.block.mark, line.block.parent.mark)
+    ]
+    in_paragraphs = sum(len(line.text) if line.block.tag in PROSE else -len(line.text) for line in lines) > 0
+    return lines[own[0] : own[-1] + 1] if in_paragraphs and any(line.block.tag == "p" for line in lines) else lines
+
+
 def _are_parts(one: Block, other: Block) -> bool:
     """Whether two blocks are sections of one text: siblings, with the same telling tag or class."""
     alike = (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)

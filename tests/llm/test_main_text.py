@@ -41,6 +41,7 @@ LAYOUTS = {
     "inside a form": "<form>{menu}<div>{title}{first}{second}</div></form>",
     "captions": "<article>{title}{first}{second}<div><h3>Comments (2)</h3><div>{rant}</div>{rant}</div></article>",
     "marked wrapper": "<div class='post with-comments'>{title}{first}{second}</div><ol id=comments>{rant}</ol>",
+    "loose boxes": "<div>{noise}</div>{menu}{title}{first}{second}<div>{noise}</div>",
     "teasers": "<div>{title}{first}{second}</div><div><article><h2>More</h2><p>{noise}</p></article></div>",
 }
 
@@ -51,6 +52,11 @@ def test_the_article_is_found(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout].format(**PARTS)}</body></html>") == ARTICLE
 
 
+def test_the_heading_that_the_title_repeats_leads_to_the_article():
+    page = "<title>The title - Site</title><div><h2>The title</h2>{first}{second}</div><div><h2>Said</h2>{said}</div>"
+    assert main_text(page.format(**PARTS, said=PARTS["first"] * 4)) == ARTICLE
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
