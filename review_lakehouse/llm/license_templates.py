@@ -20,12 +20,18 @@ _NAMES = {
     "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"],
     "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-2.0": ["Eclipse Public License v. 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPLv3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
     "Unlicense": ["Unlicense"],
 }

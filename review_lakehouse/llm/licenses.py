@@ -20,7 +20,18 @@ UNRECOGNISED = "NOASSERTION"
 
 # The names of licence files, and the word stems that make a line part of a notice.
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
-_CUES = ("licen", "copyright", "rights reserved", "released under", "permi", "warrant", "distribut", "liab", "software")
+_CUES = (
+    "licen",
+    "copyright",
+    "rights reserved",
+    "released under",
+    "creative commons",
+    "permi",
+    "warrant",
+    "distribut",
+    "liab",
+    "software",
+)
 # The weight of a term that no template has. Such terms only make a passage less like all of them.
 _FOREIGN_TERM_IDF = 1.0
 _WHOLE_NOTICE = -1
@@ -44,7 +55,8 @@ def scan_licenses(
 
     Paths use ``/``. A file with a null path neither inherits nor passes on, and a null text states nothing.
     Rows with the same id and path get the same result. ``templates`` has a ``license`` and a ``text``,
-    any number per licence, and defaults to :func:`standard_templates`.
+    any number per licence, and defaults to :func:`standard_templates`. A licence that has no template may
+    be taken for a close relative, with a lower similarity.
     """
     templates = standard_templates(files.sparkSession) if templates is None else templates
     file = F.struct(F.col(id_column).alias("id"), F.col(path).alias("path")).alias("file")
