@@ -13,6 +13,7 @@ import os
 from array import array
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, lru_cache
+from itertools import islice
 from math import inf
 
 import ahocorasick
@@ -48,7 +49,7 @@ class BytePairCodec:
         self.size = max(ranks.values()) + 1
         self.longest = max(map(len, ranks))
         self.may_follow = lru_cache(_CACHE_ENTRIES)(self._may_follow)
-        self._packed_ids = lru_cache(_CACHE_ENTRIES)(self._encode_piece)
+        self._packed_ids: dict[str, bytes] = {}
         self._table = PrefixTable(self)
 
     def __reduce__(self):
@@ -67,7 +68,17 @@ class BytePairCodec:
         return spark.sparkContext.broadcast(self)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._packed_ids, _PIECE.findall(text))), dtype=np.int32)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of each text. New pieces are taken in sorted order, so each builds on the last one's table."""
+        if len(self._packed_ids) > 2 * _CACHE_ENTRIES:
+            # The pieces seen first are mostly the common ones.
+            self._packed_ids = dict(islice(self._packed_ids.items(), _CACHE_ENTRIES))
+        known, splits = self._packed_ids, [_PIECE.findall(text, concurrent=False) for text in texts]
+        for piece in sorted(set().union(*splits).difference(known)):
+            known[piece] = self._encode_piece(piece)
+        return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype=np.int32) for pieces in splits]
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.spellings.__getitem__, ids))
@@ -153,7 +164,7 @@ def encode_texts(documents: DataFrame, codec: BytePairCodec, text: str = "text")
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _id_lists([shared.value.encode(text) for text in strings(texts)])
+        return _id_lists(shared.value.encode_all(strings(texts)))
 
     return documents.withColumn("token_ids", encode(text_of(text)))
 
@@ -164,13 +175,24 @@ def decode_tokens(encoded: DataFrame, codec: BytePairCodec, token_ids: str = "to
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        ids = lists.values.fill_null(-1).to_numpy().view(np.uint32).clip(max=shared.value.size)
-        spelled = pa.ListArray.from_arrays(lists.offsets, pa.array(shared.value.spellings, pa.binary()).take(ids))
-        return pc.binary_join(spelled, b"")
+        return _spelled(lists, shared.value)
 
     return encoded.withColumn("decoded", decode(_ids_of(token_ids)))
 
 
+def encode_and_decode(documents: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_tokens`, in one Python worker instead of two."""
+    shared = codec.share(documents.sparkSession)
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        lists = _id_lists(shared.value.encode_all(strings(texts)))
+        return pa.StructArray.from_arrays([lists, _spelled(lists, shared.value)], ["token_ids", "decoded"])
+
+    both = encode(text_of(text))
+    return documents.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
+
+
 def apply_edits(
     encoded: DataFrame, codec: BytePairCodec, edits: str = "edits", token_ids: str = "token_ids"
 ) -> DataFrame:
@@ -199,6 +221,12 @@ def _ids_of(column: str) -> Column:
     return F.coalesce(F.col(column), F.array()).cast("array<int>")
 
 
+def _spelled(lists: pa.ListArray, codec: BytePairCodec) -> pa.Array:
+    ids = lists.values.fill_null(-1).to_numpy().view(np.uint32).clip(max=codec.size)
+    spellings = pa.array(codec.spellings, pa.binary()).take(ids)
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, spellings), b"")
+
+
 def _id_lists(lists: Sequence[np.ndarray]) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, lists)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *lists]))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_lakehouse.llm import quality
-from review_lakehouse.llm.byte_bpe import BytePairCodec, decode_tokens, encode_texts
+from review_lakehouse.llm.byte_bpe import BytePairCodec, encode_and_decode
 from review_lakehouse.llm.decontamination import flag_contamination
 from review_lakehouse.llm.language import fit_language_model, identify_languages
 from review_lakehouse.llm.main_text import extract_main_text
@@ -98,7 +98,7 @@ def with_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def tokenised(documents: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """``doc_id`` and ``token_ids``, with their number and the digests that let a reader check them."""
     codec = BytePairCodec.load(ranks_file)
-    return decode_tokens(encode_texts(documents.select("doc_id", "text"), codec), codec).select(
+    return encode_and_decode(documents.select("doc_id", "text"), codec).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
