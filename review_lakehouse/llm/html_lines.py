@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from enum import Enum, auto
 from html.parser import HTMLParser
+from itertools import takewhile
 
 # Elements of HTML, by what they mean for the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -138,7 +139,7 @@ class _Reader(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._open_tags[tag]:
+        if self._open_tags[tag] and not self._is_misnested(tag):
             while self._close_innermost() != tag:
                 pass
 
@@ -166,6 +167,14 @@ class _Reader(HTMLParser):
         current = self._open[-1].block.tag
         return current in _ENDS.get(tag, ()) or (current == "p" and tag != "br" and not self._is_embedded())
 
+    def _is_misnested(self, tag: str) -> bool:
+        """The end of mere formatting, as in ``<b><p>text</b>``, does not end the blocks that began within it."""
+        current = self._open[-1]
+        if tag in _BLOCKS or tag == "a" or current.unread:
+            return False
+        within_block = takewhile(lambda element: element.block is current.block, reversed(self._open))
+        return all(element.tag != tag for element in within_block)
+
     def _is_embedded(self) -> bool:
         return self._open[-1].unread and any(self._open_tags[tag] for tag in _UNREAD)
 

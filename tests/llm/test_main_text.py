@@ -65,11 +65,12 @@ def test_the_heading_that_the_title_repeats_leads_to_the_article():
         ("<article><p>Text here<ul><li>one<li>two</ul><p><a href=x>Link</a></article>", "Text here\none\ntwo\nLink"),
         ("<p>shown<span hidden>no</span> <button>no</button>too<p style='display: none'>no<p>end", "shown too\nend"),
         ("<pre>x = 1 <span class=comment># kept</span></pre>", "x = 1 # kept"),
+        ("<b><p>bold</b> and plain</p>", "bold and plain"),
         ("<nav>only a menu</nav><footer>and a footer</footer>", ""),
         ("</div></p>plain <![odd]> text &#" + "9" * 5000 + ";", "plain text �"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup(page, text):
     assert main_text(page) == text
