@@ -109,7 +109,7 @@ def audit_partitions(records: DataFrame) -> DataFrame:
     sized = records.select(*partition, "msg_offset", "msg_timestamp", F.octet_length("msg_value").alias("bytes"))
     first, last, count = F.min("msg_offset"), F.max("msg_offset"), F.count("*")
     return (
-        with_earlier(sized, "max", "msg_timestamp", partition, "msg_offset")
+        with_earlier(sized, "max", "msg_timestamp", partition, "msg_offset", levels=3)
         .groupBy(*partition)
         .agg(
             count.alias("record_count"),

@@ -58,22 +58,26 @@ def with_earlier(
     keys: Sequence[str],
     position: str,
     block_bits: int = 14,
+    levels: int = 1,
 ) -> DataFrame:
     """Add ``earlier``: the maximum or sum of ``value`` at lower positions of the group; null at the first.
 
     Positions are integers, unique within a group. A group is cut into blocks of ``2 ** block_bits``
     positions, which are scanned apart; one figure per block carries the history from each to the next.
+    Sparse positions make nearly as many blocks as rows, so further ``levels`` treat the blocks likewise.
     """
     fold = {"max": F.max, "sum": F.sum}[aggregate]
     before = (Window.unboundedPreceding, -1)
     # Packed in a struct, a null key joins with itself.
     blocked = frame.withColumns({"_group": F.struct(*keys), "_block": F.shiftright(position, block_bits)})
-    earlier_blocks = Window.partitionBy("_group").orderBy("_block").rowsBetween(*before)
-    carries = (
-        blocked.groupBy("_group", "_block")
-        .agg(fold(value).alias("_total"))
-        .select("_group", "_block", fold("_total").over(earlier_blocks).alias("_carried"))
-    )
+    totals = blocked.groupBy("_group", "_block").agg(fold(value)).toDF("group", "block", "total")
+    if levels > 1:
+        totals = materialize(totals, "block-totals")
+        totals = with_earlier(totals, aggregate, "total", ["group"], "block", block_bits, levels - 1)
+    else:
+        earlier_blocks = Window.partitionBy("group").orderBy("block").rowsBetween(*before)
+        totals = totals.withColumn("earlier", fold("total").over(earlier_blocks))
+    carries = totals.drop("total").toDF("_group", "_block", "_carried")
     carried = F.col("_carried")
     within = fold(value).over(Window.partitionBy("_group", "_block").orderBy(position).rowsBetween(*before))
     earlier = F.greatest(carried, within) if aggregate == "max" else F.coalesce(carried + within, carried, within)

@@ -97,14 +97,15 @@ def test_rows_are_numbered_across_slices_and_through_long_ties(spark, many_tasks
     assert slices.agg(F.max("count")).first()[0] < len(values) / 6
 
 
+@pytest.mark.parametrize("levels", [1, 3])
 @pytest.mark.parametrize("fold", [max, sum])
-def test_what_came_earlier_is_carried_across_blocks(spark, fold):
+def test_what_came_earlier_is_carried_across_blocks(spark, fold, levels):
     rng = random.Random(6)
     rows = [(group, place, rng.randrange(900)) for group in (1, None) for place in rng.sample(range(-99, 400), 150)]
     earlier = [[value for group, place, value in rows if group == row[0] and place < row[1]] for row in rows]
     expected = [(*row, fold(values) if values else None) for row, values in zip(rows, earlier)]
     table = numbers(spark, rows, "group", "position", "value")
-    scanned = ranking.with_earlier(table, fold.__name__, "value", ["group"], "position", block_bits=3)
+    scanned = ranking.with_earlier(table, fold.__name__, "value", ["group"], "position", block_bits=3, levels=levels)
     assert rows_of(scanned) == in_order(expected)
 
 

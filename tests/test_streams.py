@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from review_lakehouse.jobs.statements import run_sql, start_sql_streams
 from review_lakehouse.layers.silver import bucket_customers, enrich
+from review_lakehouse.plans.quality import STREAM_LATENESS_AUDIT_SQL
 from review_lakehouse.schemas import (
     BRONZE_REVIEW,
     CUSTOMER,
@@ -25,7 +26,20 @@ from review_lakehouse.sources.versions import BatchLog, VersionedTable, read_cur
 from review_lakehouse.streaming import ingest, monitors, refine, upserts
 from review_lakehouse.streaming.replay import backlog_deliveries
 from review_lakehouse.streaming.sinks import await_all, start_append
-from tests.support import append, assert_same_rows, at, customer, data_files, frame, line, record, review, rows_of
+from tests.support import (
+    append,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    customer,
+    data_files,
+    data_folder,
+    frame,
+    line,
+    record,
+    review,
+    rows_of,
+)
 
 
 def crash(checkpoint: str) -> None:
@@ -313,3 +327,10 @@ def test_the_lateness_audit_tells_apart_the_deliveries_of_a_backlog_and_numbers_
         (8, 1, at(90), 1, at(50)),
         (9, 1, at(90), 0, None),
     ]
+
+
+def test_one_drained_run_of_the_lateness_audit_equals_a_run_per_delivery(spark, path):
+    tables, folders = data_folder("sf0.01"), (path("audit"), path("late"), path("checkpoint"))
+    monitors.start_lateness_audit(spark, f"{tables}/bronze_reviews.parquet", *folders, drain=True).awaitTermination()
+    audit = BatchLog(spark, path("audit"), monitors.LATENESS).read().drop("next_watermark_time")
+    assert_matches_sql(audit, tables, STREAM_LATENESS_AUDIT_SQL)
