@@ -36,7 +36,8 @@ _PIECE = regex.compile(SPLIT_PATTERN)
 # That pattern always cuts between these two characters, whatever surrounds them.
 _NEXT_CUT, _PREVIOUS_CUT = regex.compile(r"\S\s"), regex.compile(r"(?r)\S\s")
 _LARGEST_VOCABULARY = 1 << 20
-_CACHE_ENTRIES = 1 << 18
+_PIECES_AT_ONCE = 100_000
+_CACHE_ENTRIES = 150_000
 
 
 class BytePairCodec:
@@ -71,14 +72,15 @@ class BytePairCodec:
         return self.encode_all([text])[0]
 
     def encode_all(self, texts: Iterable[str]) -> list[np.ndarray]:
-        """The ids of each text. New pieces are taken in sorted order, so each builds on the last one's table."""
-        if len(self._packed_ids) > 2 * _CACHE_ENTRIES:
-            # The pieces seen first are mostly the common ones.
-            self._packed_ids = dict(islice(self._packed_ids.items(), _CACHE_ENTRIES))
-        known, splits = self._packed_ids, [_PIECE.findall(text, concurrent=False) for text in texts]
-        for piece in sorted(set().union(*splits).difference(known)):
-            known[piece] = self._encode_piece(piece)
-        return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype=np.int32) for pieces in splits]
+        """The ids of each text. Pieces take far more memory than their text, so only so many are held at once."""
+        encoded, splits, held = [], [], 0
+        for text in texts:
+            splits.append(_PIECE.findall(text, concurrent=False))
+            held += len(splits[-1])
+            if held >= _PIECES_AT_ONCE:
+                encoded += self._encode_splits(splits)
+                splits, held = [], 0
+        return encoded + self._encode_splits(splits)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.spellings.__getitem__, ids))
@@ -111,6 +113,16 @@ class BytePairCodec:
         matcher.make_automaton()
         return matcher
 
+    def _encode_splits(self, splits: Sequence[Sequence[str]]) -> list[np.ndarray]:
+        """New pieces are taken in sorted order, so that each builds on the table of the one before."""
+        if len(self._packed_ids) > _CACHE_ENTRIES:
+            # The pieces seen first are mostly the common ones.
+            self._packed_ids = dict(islice(self._packed_ids.items(), _CACHE_ENTRIES * 3 // 4))
+        known = self._packed_ids
+        for piece in sorted(set().union(*splits).difference(known)):
+            known[piece] = self._encode_piece(piece)
+        return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype=np.int32) for pieces in splits]
+
     def _encode_piece(self, piece: str) -> bytes:
         """A piece that is itself a token is taken as it is, even if no merges lead to it."""
         piece = piece.encode().decode("latin-1")
