@@ -5,8 +5,8 @@ that one call verifies by matrix products and answers with at most one link per
 
 1. Exact copies are linked by a digest, and only one of them goes on.
 2. The documents of all buckets with the same lowest id, their anchor, form a neighbourhood. Most are one
-   tile. A crowded one is dealt into many tiles that each hold the anchor, which unites a large group of
-   near copies at linear cost.
+   tile. A crowded one is dealt into many tiles. Each also holds its hubs, the few members found in most
+   of its buckets, such as the original of many edited copies. That unites a large group at linear cost.
 3. What remains is to compare, across the tiles of a crowded neighbourhood, documents of different
    classes. A document can reach another class only if that much of its weight occurs in other classes,
    which rules out those that merely share a passage. The few others meet everyone, block by block.
@@ -25,6 +25,7 @@ from review_lakehouse.llm.narrow_joins import join_narrow
 from review_lakehouse.llm.workers import prepare_workers, strings
 from review_lakehouse.operators.components import connected_components
 from review_lakehouse.operators.joins import lookup_join
+from review_lakehouse.operators.ranking import top_per_group
 from review_lakehouse.operators.sizing import shuffle_partitions
 from review_lakehouse.sources.storage import materialize
 
@@ -32,6 +33,7 @@ from review_lakehouse.sources.storage import materialize
 _BOUND_SLACK, _EXACT_SLACK = 1e-3, 1e-9
 # A document takes at least this much of a block, which bounds the number of documents in it.
 _LEAST_LOAD = 2_048
+_HUBS = 4
 
 
 @dataclass(frozen=True)
@@ -98,23 +100,30 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _near_links(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     banded = sketches.select("id", "load", F.explode("buckets").alias("bucket"))
-    members = _with_lowest_id(banded, "bucket").select(F.col("lowest").alias("anchor"), "id", "load")
-    members = materialize(members.distinct(), "neighbours")
+    members = _with_lowest_id(banded, "bucket").groupBy(F.col("lowest").alias("anchor"), "id", "load")
+    members = materialize(members.agg(F.count("*").alias("buckets")), "neighbours")
     sizes = materialize(members.groupBy("anchor").agg(_blocks(F.col("load"), similarity).alias("blocks")), "sizes")
     candidates = join_narrow(texts, members.select("id").distinct(), ["id"], "left_semi")
     candidates = materialize(candidates.distinct(), "candidate-texts")
 
     members = lookup_join(members, sizes, ["anchor"])
-    own_block = F.array(_block_among(F.col("blocks")))
-    tiles = F.when(F.col("id") == F.col("anchor"), indices(F.col("blocks"))).otherwise(own_block)
-    seats = members.select("anchor", F.explode(tiles).alias("tile"), "id", F.col("id").alias("label"))
-    links = materialize(_verify(seats, candidates, similarity), "links")
+    links = materialize(_verify(_seats_within_blocks(members), candidates, similarity), "links")
     if sizes.filter(F.col("blocks") > 1).isEmpty():
         return links
     crowd = materialize(_labelled(members.filter(F.col("blocks") > 1), links), "crowd")
     return links.union(_verify(_seats_across_blocks(crowd, candidates, similarity), candidates, similarity))
 
 
+def _seats_within_blocks(members: DataFrame) -> DataFrame:
+    """A tile per block. Of its crowded neighbourhoods a document sits in the largest; the rest come later."""
+    crowded = members.filter(F.col("blocks") > 1)
+    hubs = top_per_group(crowded, ["anchor"], [F.desc("buckets"), "id"], _HUBS)
+    once_each = top_per_group(crowded, ["id"], [F.desc("blocks"), "anchor"], 1).drop("place")
+    seated = members.filter(F.col("blocks") == 1).union(once_each).withColumn("tile", _block_among(F.col("blocks")))
+    visiting = hubs.drop("place").withColumn("tile", F.explode(indices(F.col("blocks"))))
+    return seated.union(visiting).select("anchor", "tile", "id", F.col("id").alias("label"))
+
+
 def _seats_across_blocks(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles of two blocks each, in which everyone outside a neighbourhood's largest class meets everyone.
 

@@ -78,10 +78,12 @@ def test_classes_equal_those_from_every_pair(spark, similarity, as_if_large):
     assert dict(found.collect()) == classes_by_every_pair(rows)
 
 
-def test_a_large_group_of_near_copies_takes_linear_work_in_small_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("changes", [1, 4], ids=["near each other", "near only their original"])
+def test_a_large_group_of_near_copies_takes_linear_work_in_small_tiles(spark, monkeypatch, changes):
     rng, verify, tile_sizes = random.Random(2), near_duplicates._verify, []
     base = prose(rng, 200)
-    texts = [with_changes(rng, base, 1) for _ in range(1200)] + [base + " " + prose(rng, 90) for _ in range(300)]
+    texts = [with_changes(rng, base, changes) for _ in range(1199)] + [base]
+    texts += [base + " " + prose(rng, 90) for _ in range(300)]
 
     def measuring(seats, *rest):
         tile_sizes.extend(row[-1] for row in seats.groupBy("anchor", "tile").count().collect())
