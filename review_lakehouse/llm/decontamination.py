@@ -26,7 +26,8 @@ _TOKEN = r"\p{L}[\p{L}\p{M}]*|[0-9]+(?:[.,:/][0-9]+)*+|[%°\p{Sc}]"
 
 # English words that fill a slot, and words that are no names although they often open a sentence.
 _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"""
+    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
+    billion"""
 _UNIT_SIGNS = "% ° $ € £ ¥ mm cm km mg kg ml lb lbs oz ft mph kph percent inch inches foot feet"
 _UNIT_WORDS = """second minute hour day week month year millimeter centimeter meter kilometer millimetre centimetre
     metre kilometre yard mile gram kilogram ounce pound ton tonne liter litre milliliter cup pint quart gallon
