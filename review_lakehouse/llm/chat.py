@@ -125,24 +125,31 @@ def format_as_trees(
     Turns are ordered by ``turn``, nulls last, then by role and text. A repeated row is a repeated turn. A
     null role or text is empty, and a row without a ``conv_id`` belongs to no conversation. The trees do
     not depend on how the input is partitioned.
+
+    Texts are shuffled once, to put conversations together. Only those conversations that share their first
+    turn with another are shuffled again.
     """
     shared = codec.share(turns.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(TREE_SCHEMA))
-    rows = turns.dropna(subset="conv_id").select(
+    rows = turns.select(
         F.col("conv_id").cast("bigint"),
         F.struct(F.col("turn").isNull().alias("unnumbered"), "turn").alias("place"),
         F.struct(text_of("role").alias("role"), text_of("text").alias("text")).alias("said"),
     )
+    rows = rows.filter(F.col("conv_id").isNotNull())
     in_order = F.sort_array(F.collect_list(F.struct("place", "said")))["said"]
     conversations = rows.groupBy("conv_id").agg(in_order.alias("turns"))
-    grouped = conversations.join(_groups(rows, max_tokens * _GROUP_BYTES_PER_TOKEN), "conv_id").repartition("group")
+    # Not an anti join, which Spark would move ahead of the shuffle that both branches read.
+    placed = conversations.join(_groups(rows, max_tokens * _GROUP_BYTES_PER_TOKEN), "conv_id", "left")
+    alone = placed.filter(F.col("group").isNull()).withColumn("group", F.col("conv_id"))
+    grouped = placed.filter(F.col("group").isNotNull()).repartition("group")
     depth_first = grouped.sortWithinPartitions("group", F.transform("turns", lambda said: F.xxhash64(said)), "conv_id")
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = _grow_trees((row for batch in batches for row in batch.to_pylist()), shared.value, template, max_tokens)
         return _as_batches((tree.as_row(loss_role, loss_on_turn_end) for tree in trees), schema)
 
-    return depth_first.mapInArrow(grow, TREE_SCHEMA)
+    return alone.unionByName(depth_first).mapInArrow(grow, TREE_SCHEMA)
 
 
 def read_conversations(trees: DataFrame, codec: BytePairCodec, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -164,7 +171,7 @@ def read_conversations(trees: DataFrame, codec: BytePairCodec, template: ChatTem
 
 
 def _groups(rows: DataFrame, group_bytes: int) -> DataFrame:
-    """A ``group`` of bounded size for each ``conv_id``, worked out from hashes and lengths alone.
+    """A ``group`` of bounded size for each ``conv_id`` that shares its first turn, from hashes and lengths alone.
 
     Conversations with the same first turn form a group. A prefix shared by more than ``group_bytes`` of
     conversations, such as a common system prompt, is dealt into lanes by the turn that follows it, so
@@ -181,19 +188,20 @@ def _groups(rows: DataFrame, group_bytes: int) -> DataFrame:
         F.sum("bytes").over(whole).alias("bytes"),
     )
     prefixes = materialize(prefixes, "chat-prefixes")
-    lanes = prefixes.groupBy("prefix").agg(F.ceil(F.sum("bytes") / group_bytes).alias("lanes"))
-    crowded = materialize(lanes.filter(F.col("lanes") > 1), "crowded-prefixes")
+    lanes = F.ceil(F.sum("bytes") / group_bytes).alias("lanes")
+    shared = prefixes.groupBy("prefix", "depth").agg(lanes, F.count("*").alias("count")).filter(F.col("count") > 1)
+    trunks = materialize(shared.filter((F.col("depth") == 1) | (F.col("lanes") > 1)).drop("count"), "chat-trunks")
 
-    is_crowded = F.col("lanes").isNotNull()
-    forks = lookup_join(prefixes, crowded, ["prefix"], "left").groupBy("conv_id")
+    in_trunk = F.col("lanes").isNotNull()
+    forks = lookup_join(prefixes, trunks, ["prefix", "depth"], "left").groupBy("conv_id")
     forks = forks.agg(
-        F.max_by("prefix", F.when(is_crowded, F.col("depth"))).alias("trunk"),
-        F.min_by("prefix", F.when(~is_crowded, F.col("depth"))).alias("branch"),
+        F.max_by("prefix", F.when(in_trunk, F.col("depth"))).alias("trunk"),
+        F.min_by("prefix", F.when(~in_trunk, F.col("depth"))).alias("branch"),
         F.min("lanes").alias("lanes"),
     )
     lane = F.pmod(F.coalesce("branch", F.xxhash64("conv_id")), F.col("lanes"))
-    group = F.when(is_crowded, F.xxhash64("trunk", lane)).otherwise(F.col("branch"))
-    return forks.select("conv_id", group.alias("group"))
+    groups = forks.filter(in_trunk).select("conv_id", F.xxhash64("trunk", lane).alias("group"))
+    return materialize(groups, "chat-groups")
 
 
 def _grow_trees(rows: Iterable[dict], codec: BytePairCodec, template: ChatTemplate, max_tokens: int) -> Iterator[_Tree]:
