@@ -76,13 +76,24 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: Similarity = Similarity()
 ) -> DataFrame:
-    """One row of each class, with all its columns: that of the lowest id. Rows without an id go."""
+    """One row of each class, with all its columns: that of the lowest id. Rows without an id go.
+
+    Of rows that share an id, the one with the longest text stays, and in a tie the first by its JSON form.
+    """
     classes = near_duplicate_classes(documents, id_column, text, similarity)
     surplus = classes.filter(F.col(id_column) != F.col("class_id"))
     surplus = surplus.select(F.col(id_column).cast(documents.schema[id_column].dataType))
     kept = join_narrow(documents.dropna(subset=id_column), surplus, [id_column], "left_anti").select(documents["*"])
-    repeated_ids = documents.groupBy(F.col(id_column).alias("id")).count().filter(F.col("count") > 1)
-    return kept if repeated_ids.isEmpty() else kept.dropDuplicates([id_column])
+    repeated = documents.groupBy(F.col(id_column).alias("id")).count().filter(F.col("count") > 1)
+    if repeated.isEmpty():
+        return kept
+
+    repeated = repeated.select(F.col("id").alias(id_column))
+    single = join_narrow(kept, repeated, [id_column], "left_anti").select(kept["*"])
+    several = join_narrow(kept, repeated, [id_column], "left_semi").select(kept["*"])
+    rivals = several.select(id_column, -F.length(text_of(text)), F.struct("*")).toDF("id", "brevity", "row")
+    chosen = rivals.groupBy("id").agg(F.min_by("row", F.struct("brevity", F.to_json("row"))).alias("row"))
+    return single.union(chosen.select("row.*"))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:

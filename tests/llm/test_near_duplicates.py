@@ -110,6 +110,15 @@ def test_odd_rows(spark):
     assert near_duplicate_classes(documents.limit(0)).collect() == []
 
 
+def test_the_row_that_stays_for_a_repeated_id_does_not_depend_on_the_order_of_rows(spark):
+    rows = [("a", 1, "short"), ("c", 1, "the longer text"), ("b", 1, "the longer text"), ("a", 3, "only once")]
+    rows += [("b", 2, "another long text"), ("c", 2, "another long text"), ("a", 2, None)]
+    documents = spark.createDataFrame(rows, f"row string, {SCHEMA}").selectExpr("*", "map('k', 1) AS id").coalesce(1)
+    kept = drop_near_duplicates(documents)
+    assert kept.dtypes == documents.dtypes
+    assert [row[:3] for row in kept.orderBy("doc_id").collect()] == [rows[2], rows[4], rows[3]]
+
+
 def test_the_classes_of_the_documents(spark):
     rows = queries.corpus_table(spark, data_folder("sf0.001"), "documents").select("doc_id", "text").collect()
     assert dict(queries.duplicate_classes(spark, data_folder("sf0.001")).collect()) == classes_by_every_pair(rows)
